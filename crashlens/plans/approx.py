@@ -47,3 +47,11 @@ def approx_top_makes(units: DataFrame, k: int = 10) -> DataFrame:
     counts = (units.where(F.col("VEH_MAKE_ID").isNotNull())
               .groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).cast("double").alias("rows_estimate")))
     return top_k(counts, k, "rows_estimate", "VEH_MAKE_ID")
+
+
+# approx_top_makes counts exactly, so its result can be stated in SQL.
+APPROX_TOP_MAKES_SQL = """
+SELECT VEH_MAKE_ID, CAST(COUNT(*) AS DOUBLE) AS rows_estimate FROM crash_units
+WHERE VEH_MAKE_ID IS NOT NULL GROUP BY VEH_MAKE_ID
+ORDER BY rows_estimate DESC, VEH_MAKE_ID LIMIT 10
+"""

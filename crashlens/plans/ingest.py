@@ -57,3 +57,12 @@ def ingest_csv_tables(spark: SparkSession, folder_by_table: dict[str, str],
                            quarantine=spark.read.parquet(f"{out_root}/quarantine/{table}"))
         loads[table] = load
     return loads
+
+
+LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST({len(s.fields)} AS INTEGER) AS column_count FROM {t}" for t, s in SCHEMAS.items())
+
+CHARGES_CSV_ROUND_TRIP_SQL = """
+SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE, CITATION_NBR, LOAD_TS FROM unit_charges
+"""

@@ -166,3 +166,19 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# What run_all reports: the row count of every analysis, stated with the
+# analyses' own SQL.
+RUN_ALL_ANALYSES_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS analysis_id, 'Analysis {i}' AS folder, "
+    f"CAST((SELECT COUNT(*) FROM ({sql})) AS BIGINT) AS row_count"
+    for i, sql in enumerate([
+        A.MALE_FATALITY_CRASHES_SQL, A.TWO_WHEELER_COUNT_SQL, A.FATAL_NO_AIRBAG_MAKES_SQL,
+        A.LICENSED_HIT_AND_RUN_COUNT_SQL, A.TOP_NON_FEMALE_STATE_SQL,
+        A.INJURY_MAKES_RANK_3_TO_5_SQL, A.TOP_ETHNICITY_BY_BODY_STYLE_SQL,
+        A.TOP_ALCOHOL_ZIPS_SQL, A.INSURED_SEVERE_DAMAGE_COUNT_SQL, A.TOP_SPEEDING_MAKES_SQL],
+        start=1))
+
+# The configured analysis is analysis 10, read back from its CSV file as text.
+RUN_CONFIGURED_ANALYSIS_SQL = A.TOP_SPEEDING_MAKES_SQL

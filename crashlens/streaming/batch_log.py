@@ -1,0 +1,57 @@
+"""An append-only table of micro-batch outputs, safe under replays.
+
+``foreachBatch`` may run a micro-batch again after a restart. Each batch is
+written to its own folder ``batch_<id>_<attempt>``; Spark writes ``_SUCCESS``
+only after the write commits, so readers use exactly one committed attempt
+per batch id and ignore unfinished ones. A replay of a batch that already
+committed is a no-op. Nothing is ever deleted or rewritten in place.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crashlens.sources.files import list_subdirs, path_exists
+
+_NAME = re.compile(r"^batch_(\d{12})_([0-9a-f]+)$")
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> dict[int, str]:
+        chosen: dict[int, str] = {}
+        for name in sorted(list_subdirs(self.spark, self.path)):
+            m = _NAME.match(name)
+            if not m:
+                continue
+            batch = int(m.group(1))
+            if batch in chosen:
+                continue
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                chosen[batch] = f"{self.path}/{name}"
+        return chosen
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if batch_id in self._committed():
+            return
+        target = f"{self.path}/batch_{batch_id:012d}_{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(target)
+
+    def read(self) -> DataFrame:
+        """All committed rows with their micro-batch id in column ``_batch``."""
+        paths = list(self._committed().values())
+        if not paths:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("_batch", F.lit(None).cast("long"))
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_(\d{12})_", 1).cast("long")
+        return df.select(*self.schema.fieldNames(), batch.alias("_batch"))
