@@ -5,8 +5,9 @@ leading and trailing spaces, writes NULL as an empty field and the empty
 string as ``""`` so the two stay apart, and keeps timestamps to the
 microsecond. Reading binds columns by header name, never by position: every
 field is first read as text and then converted to its declared type with
-``try_cast``. A field that holds text but does not convert is kept as NULL and
-the row is reported in a quarantine, so a bad export never aborts a load.
+``try_cast``. A blank field of a non-text column is missing (NULL). A field
+that holds text but does not convert is kept as NULL and the row is reported
+in a quarantine, so a bad export never aborts a load.
 """
 
 from __future__ import annotations
@@ -100,9 +101,10 @@ def bind_text_columns(raw: DataFrame, table: str) -> CsvLoad:
         if isinstance(f.dataType, T.StringType):
             typed_cols.append(src.alias(f.name))
             continue
-        conv = _convert(src, f.dataType)
+        blank = F.trim(src) == ""
+        conv = F.when(~blank, _convert(src, f.dataType))
         typed_cols.append(conv.alias(f.name))
-        failed.append(F.when(src.isNotNull() & conv.isNull(), F.lit(f.name)))
+        failed.append(F.when(src.isNotNull() & ~blank & conv.isNull(), F.lit(f.name)))
     bad = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
     flagged = raw.select(*[F.col(c) for c in declared.fieldNames()], bad.alias("bad_columns"))
     typed = flagged.select(*typed_cols)
