@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,23 +43,34 @@ def ingest_csv_table(spark: SparkSession, path: str, table: str) -> CsvLoad:
     return read_csv_table(spark, path, table)
 
 
+@dataclass
+class IngestedTable:
+    typed: DataFrame
+    quarantine: DataFrame
+
+
 def ingest_csv_tables(spark: SparkSession, folder_by_table: dict[str, str],
-                      out_root: str | None = None) -> dict[str, CsvLoad]:
+                      out_root: str | None = None) -> dict[str, IngestedTable]:
     """Ingest several CSV exports; with ``out_root`` write typed tables and quarantines.
 
     Typed rows go to ``<out_root>/<table>.parquet`` and quarantined rows to
-    ``<out_root>/quarantine/<table>``.
+    ``<out_root>/quarantine/<table>``; the text is parsed once, persisted for
+    the two writes and released afterwards, and the result reads the written
+    tables. Without ``out_root`` the result is lazy.
     """
-    loads = {}
+    result = {}
     for table, folder in folder_by_table.items():
         load = ingest_csv_table(spark, folder, table)
-        if out_root is not None:
-            load.typed.write.mode("errorifexists").parquet(f"{out_root}/{table}.parquet")
-            load.quarantine.write.mode("errorifexists").parquet(f"{out_root}/quarantine/{table}")
-            load = CsvLoad(typed=spark.read.parquet(f"{out_root}/{table}.parquet"),
-                           quarantine=spark.read.parquet(f"{out_root}/quarantine/{table}"))
-        loads[table] = load
-    return loads
+        if out_root is None:
+            result[table] = IngestedTable(load.typed, load.quarantine)
+            continue
+        typed_path, quarantine_path = f"{out_root}/{table}.parquet", f"{out_root}/quarantine/{table}"
+        parsed = CsvLoad(table, load.flagged.persist(StorageLevel.MEMORY_AND_DISK))
+        parsed.typed.write.mode("errorifexists").parquet(typed_path)
+        parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
+        parsed.flagged.unpersist()
+        result[table] = IngestedTable(spark.read.parquet(typed_path), spark.read.parquet(quarantine_path))
+    return result
 
 
 LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(

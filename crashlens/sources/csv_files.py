@@ -69,13 +69,25 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 class CsvLoad:
     """A CSV table bound to its declared schema.
 
+    ``flagged``: the declared columns converted to their types, plus the raw
+    text of every column (``<name>__text``) and ``bad_columns`` naming the
+    fields that held text but did not convert.
     ``typed``: declared columns with declared types, in declared order.
-    ``quarantine``: rows with at least one field that held text but failed to
-    convert, as the raw text columns plus ``bad_columns`` naming them.
+    ``quarantine``: rows with at least one bad field, as raw text plus ``bad_columns``.
     """
 
-    typed: DataFrame
-    quarantine: DataFrame
+    table: str
+    flagged: DataFrame
+
+    @property
+    def typed(self) -> DataFrame:
+        return self.flagged.select(*schema_of(self.table).fieldNames())
+
+    @property
+    def quarantine(self) -> DataFrame:
+        names = schema_of(self.table).fieldNames()
+        return (self.flagged.where(F.size("bad_columns") > 0)
+                .select(*[F.col(f"{n}__text").alias(n) for n in names], "bad_columns"))
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> CsvLoad:
@@ -106,10 +118,8 @@ def bind_text_columns(raw: DataFrame, table: str) -> CsvLoad:
         typed_cols.append(conv.alias(f.name))
         failed.append(F.when(src.isNotNull() & ~blank & conv.isNull(), F.lit(f.name)))
     bad = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
-    flagged = raw.select(*[F.col(c) for c in declared.fieldNames()], bad.alias("bad_columns"))
-    typed = flagged.select(*typed_cols)
-    quarantine = flagged.where(F.size("bad_columns") > 0)
-    return CsvLoad(typed=typed, quarantine=quarantine)
+    texts = [F.col(n).alias(f"{n}__text") for n in declared.fieldNames()]
+    return CsvLoad(table=table, flagged=raw.select(*typed_cols, *texts, bad.alias("bad_columns")))
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
