@@ -1,10 +1,10 @@
 """The ten configured crash analyses (analysis ids 1 to 10).
 
 Each function takes the tables it needs as DataFrames and returns a lazy
-result; nothing is collected. The semantics are those of the original job,
-which in places differ from the question its name suggests (for example,
-analysis 4 counts person rows, not vehicles); the question-as-worded variants
-live in ``crashlens.plans.questions``.
+result; nothing is collected. Their definitions are fixed and in places
+differ from the question a name suggests (for example, analysis 4 counts
+person rows, not vehicles); variants that answer the questions as worded live
+in ``crashlens.plans.questions``.
 
 Scale notes. Joins that multiply rows (analyses 3, 7 and 10 count pairs or
 triples of rows) are computed from per-key counts: each side is first
@@ -227,7 +227,7 @@ def top_alcohol_zips(persons: DataFrame, k: int = 5) -> DataFrame:
     """Driver postal codes with the most person rows whose alcohol result is 'Positive'.
 
     Codes are compared as stored text. Needs crash_persons: PRSN_ALC_RSLT_ID,
-    DRVR_ZIP. Columns: DRVR_ZIP, Crashes (person rows, as in the original job).
+    DRVR_ZIP. Columns: DRVR_ZIP, Crashes (the number of person rows).
     """
     counts = (persons.where((F.col("PRSN_ALC_RSLT_ID") == "Positive") & F.col("DRVR_ZIP").isNotNull())
               .groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("Crashes")))
@@ -323,7 +323,7 @@ def top_speeding_makes_with_counts(charges: DataFrame, units: DataFrame, persons
 
 def top_speeding_makes(charges: DataFrame, units: DataFrame, persons: DataFrame,
                        k: int = 5) -> DataFrame:
-    """The k makes with most speeding triples (names only, as the original job).
+    """The k makes with most speeding triples (names only; the count is dropped).
 
     Needs unit_charges: CRASH_ID, UNIT_NBR, CHARGE; crash_units: CRASH_ID,
     UNIT_NBR, VEH_MAKE_ID, VEH_COLOR_ID, VEH_LIC_STATE_ID; crash_persons:

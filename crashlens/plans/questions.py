@@ -1,7 +1,7 @@
 """The analysis questions answered as worded.
 
-The configured analyses reproduce the original job, which counts person rows
-where a question asks about vehicles or crashes. These variants answer the
+The configured analyses count person rows where a question asks about
+vehicles or crashes. These variants answer the
 questions themselves; they count distinct vehicles (CRASH_ID, UNIT_NBR) or
 distinct crashes, so repeated rows and later versions never add.
 """

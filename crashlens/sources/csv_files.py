@@ -45,21 +45,26 @@ _READ = {**_COMMON, "emptyValue": EMPTY_MARK, "ignoreLeadingWhiteSpace": "false"
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header.
 
-    ``single_file`` coalesces to one part file, as result folders are expected
-    to hold one file; the last stage then runs in one task, so use it for
-    small results only and pass False for tables that grow with the input.
-    ``mode`` is a Spark save mode: overwrite, append, ignore or error.
+    ``single_file`` writes one part file, as result folders are expected to
+    hold one file. It shuffles the finished rows into one partition
+    (``repartition(1)``) rather than coalescing, so the stages computing the
+    result keep their parallelism and only the final write is one task; pass
+    False for tables that grow with the input. ``mode`` is a Spark save mode:
+    overwrite, append, ignore or error.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**_WRITE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header as all-text columns named by the header.
 
-    NULL comes back as NULL and the empty string as the empty string.
+    NULL comes back as NULL and the empty string as the empty string. With
+    ``multi_line`` a quoted value may span lines, and each file is read by one
+    task; exports known to hold no line breaks in values can pass False so
+    that large files are split across tasks.
     """
-    raw = spark.read.options(**_READ).csv(path)
+    raw = spark.read.options(**{**_READ, "multiLine": str(multi_line).lower()}).csv(path)
     return raw.select(*[
         F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns
     ])
@@ -90,13 +95,13 @@ class CsvLoad:
                 .select(*[F.col(f"{n}__text").alias(n) for n in names], "bad_columns"))
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> CsvLoad:
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> CsvLoad:
     """Read a CSV export of ``table``, binding columns by header name.
 
     Extra columns are ignored and column order does not matter. A declared
     column absent from the header raises MissingColumnError.
     """
-    raw = read_csv_text(spark, path)
+    raw = read_csv_text(spark, path, multi_line)
     return bind_text_columns(raw, table)
 
 
