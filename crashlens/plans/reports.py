@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import flag, has_valid_licence
-from crashlens.functions.time import seconds_between, utc_month
+from crashlens.functions.time import seconds_between, utc_date, utc_month
 from crashlens.plans.analyses import hit_and_run_crashes
 from crashlens.plans.versions import LATEST_UNIT_VERSIONS_SQL, latest_unit_versions
 from crashlens.schema import UNIT_KEY
@@ -292,3 +292,64 @@ SELECT strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS month,
        CAST(COALESCE(SUM(DEATH_CNT), 0) AS BIGINT) AS deaths
 FROM latest GROUP BY 1
 """
+
+
+def crash_severity_by_hour(units: DataFrame) -> DataFrame:
+    """Per UTC weekday (1 = Sunday) and hour of the crash: crashes, units, injuries, deaths.
+
+    Uses the latest version of every unit, so repeats and superseded versions
+    do not add. Shows when crashes with injuries and deaths happen.
+    """
+    latest = latest_unit_versions(units)
+    day = utc_date("CRASH_TS")
+    hour = F.floor(F.pmod(F.unix_seconds("CRASH_TS"), F.lit(86_400)) / 3600).cast("int")
+    per_crash = (latest.groupBy(F.dayofweek(day).alias("weekday"), hour.alias("hour"), "CRASH_ID")
+                 .agg(F.count(F.lit(1)).alias("_u"), F.sum("TOT_INJRY_CNT").alias("_i"),
+                      F.sum("DEATH_CNT").alias("_d")))
+    return (per_crash.groupBy("weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("crashes"), F.sum("_u").cast("bigint").alias("units"),
+                 F.coalesce(F.sum("_i"), F.lit(0)).cast("bigint").alias("injuries"),
+                 F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("deaths")))
+
+
+CRASH_SEVERITY_BY_HOUR_SQL = f"""
+WITH latest AS ({LATEST_UNIT_VERSIONS_SQL})
+SELECT CAST(dayofweek(CAST(CRASH_TS AT TIME ZONE 'UTC' AS DATE)) + 1 AS INTEGER) AS weekday,
+       CAST(hour(CRASH_TS AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       COUNT(DISTINCT CRASH_ID) AS crashes, CAST(COUNT(*) AS BIGINT) AS units,
+       CAST(COALESCE(SUM(TOT_INJRY_CNT), 0) AS BIGINT) AS injuries,
+       CAST(COALESCE(SUM(DEATH_CNT), 0) AS BIGINT) AS deaths
+FROM latest GROUP BY 1, 2
+"""
+
+
+def repeat_vin_charges(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """For VINs found in two or more crashes: those crashes, the ones in which
+    the VIN's unit was charged, and the charge rows written against its units.
+
+    Per (VIN, crash) the unit rows are reduced to their keys first, charges are
+    counted per unit key, and the two are joined on the unit key.
+    """
+    vin_units = (units.where(F.col("VIN").isNotNull())
+                 .select("VIN", *UNIT_KEY).distinct())
+    per_unit = charges.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_c"))
+    per_crash = (vin_units.join(per_unit, UNIT_KEY, "left")
+                 .groupBy("VIN", "CRASH_ID")
+                 .agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_c")))
+    return (per_crash.groupBy("VIN")
+            .agg(F.count(F.lit(1)).alias("crashes"),
+                 F.sum(flag(F.col("_c") > 0)).cast("bigint").alias("charged_crashes"),
+                 F.sum("_c").cast("bigint").alias("charges"))
+            .where(F.col("crashes") >= 2))
+
+
+REPEAT_VIN_CHARGES_SQL = """
+WITH vu AS (SELECT DISTINCT VIN, CRASH_ID, UNIT_NBR FROM crash_units WHERE VIN IS NOT NULL),
+pu AS (SELECT CRASH_ID, UNIT_NBR, COUNT(*) AS c FROM unit_charges GROUP BY CRASH_ID, UNIT_NBR),
+pc AS (SELECT vu.VIN, vu.CRASH_ID, COALESCE(SUM(pu.c), 0) AS c FROM vu
+       LEFT JOIN pu ON pu.CRASH_ID = vu.CRASH_ID AND pu.UNIT_NBR = vu.UNIT_NBR
+       GROUP BY vu.VIN, vu.CRASH_ID)
+SELECT VIN, COUNT(*) AS crashes, CAST(COUNT(*) FILTER (WHERE c > 0) AS BIGINT) AS charged_crashes,
+       CAST(SUM(c) AS BIGINT) AS charges
+FROM pc GROUP BY VIN HAVING COUNT(*) >= 2
+"""

@@ -293,3 +293,11 @@ def run_configured_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 TABLE_NAMES = list(SCHEMAS)
+
+
+def crash_severity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return R.crash_severity_by_hour(_t(spark, root, _U))
+
+
+def repeat_vin_charges(spark: SparkSession, root: str) -> DataFrame:
+    return R.repeat_vin_charges(_t(spark, root, _U, *UNIT_KEY, "VIN"), _t(spark, root, _C, *UNIT_KEY))

@@ -64,6 +64,8 @@ CASES = {
     "late_report_counts": (q.late_report_counts, R.LATE_REPORT_COUNTS_SQL),
     "monthly_crash_counts": (q.monthly_crash_counts, R.MONTHLY_CRASH_COUNTS_SQL),
     "approx_top_makes": (q.approx_top_makes, X.APPROX_TOP_MAKES_SQL),
+    "crash_severity_by_hour": (q.crash_severity_by_hour, R.CRASH_SEVERITY_BY_HOUR_SQL),
+    "repeat_vin_charges": (q.repeat_vin_charges, R.REPEAT_VIN_CHARGES_SQL),
     "validate_crash_tables": (q.validate_crash_tables, Q.VALIDATE_CRASH_TABLES_SQL),
     "unit_key_conflicts": (q.unit_key_conflicts, Q.UNIT_KEY_CONFLICTS_SQL),
     "placeholder_profile": (q.placeholder_profile, Q.PLACEHOLDER_PROFILE_SQL),
