@@ -15,13 +15,9 @@ when read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashlens.functions.labels import has_valid_licence, is_motorcycle
 from crashlens.functions.time import utc_date
@@ -130,63 +126,30 @@ def two_wheeler_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ analysis 4
 
-_HNR_STATE = "fled boolean, pending long"
-_HNR_OUT = "CRASH_ID long, delta long"
-
-
-def hit_and_run_matcher():
-    """The per-crash step of the streaming analysis 4.
-
-    Per crash it counts licensed persons once a fleeing unit has been seen.
-    Persons seen before the crash's first fleeing unit wait in ``pending``;
-    when it arrives they are released, and later persons count at once. Each
-    call emits the change of the crash's count in this micro-batch. Built by
-    a factory so that the step is shipped to executors by value.
-    """
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        fled, pending = (state.get if state.exists else (False, 0))
-        licensed, any_fled = 0, False
-        for pdf in batches:
-            licensed += int(pdf["licensed"].sum())
-            any_fled = any_fled or bool(pdf["fled"].any())
-        delta = 0
-        if fled:
-            delta = licensed
-        elif any_fled:
-            delta, fled, pending = pending + licensed, True, 0
-        else:
-            pending += licensed
-        state.update((fled, int(pending)))
-        if delta:
-            yield pd.DataFrame({"CRASH_ID": [key[0]], "delta": [delta]})
-
-    return step
-
 
 def run_licensed_hit_and_run_count(persons: DataFrame, units: DataFrame, state_dir: str) -> None:
     """Analysis 4 over two streams arriving in any order, without a time limit.
 
-    Both streams become events keyed by crash; a custom stateful operator
-    (applyInPandasWithState) keeps per crash whether a unit fled and how many
-    licensed persons wait for that. Changes of the count are appended to a
-    file sink, exactly once per micro-batch.
+    Fleeing units are reduced to their distinct crashes (state: crashes seen
+    fleeing), so several fleeing units never multiply a person. A stream-stream
+    inner join without a watermark keeps both sides in the state store, so a
+    licensed person row is matched whenever its crash's first fleeing unit
+    arrives, before or after it, once. Each match (the person row's crash) is
+    appended to a file sink exactly once per micro-batch.
     """
-    events = (persons.where(has_valid_licence())
-              .select("CRASH_ID", F.lit(False).alias("fled"), F.lit(1).alias("licensed"))
-              .unionByName(units.where(F.col("VEH_HNR_FL") == "Y")
-                           .select("CRASH_ID", F.lit(True).alias("fled"), F.lit(0).alias("licensed"))))
-    deltas = events.groupBy("CRASH_ID").applyInPandasWithState(
-        hit_and_run_matcher(), _HNR_OUT, _HNR_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{state_dir}/deltas"))
+    fled = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").dropDuplicates(["CRASH_ID"])
+    licensed = persons.where(has_valid_licence()).select("CRASH_ID")
+    matches = licensed.join(fled, "CRASH_ID", "inner")
+    writer = (matches.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{state_dir}/matches"))
     run_available(writer, f"{state_dir}/checkpoint")
 
 
 def licensed_hit_and_run_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    deltas = spark.read.schema(_HNR_OUT).parquet(f"{state_dir}/deltas")
-    return deltas.agg(F.coalesce(F.sum("delta"), F.lit(0)).cast("bigint").alias("count"))
+    """The count so far: one stored row per matched person row."""
+    matches = spark.read.schema("CRASH_ID long").parquet(f"{state_dir}/matches")
+    return matches.agg(F.count(F.lit(1)).alias("count"))
+
 
 # ------------------------------------------------------------------ daily counts
 
