@@ -5,12 +5,18 @@ written to its own folder ``batch_<id>_<attempt>``; Spark writes ``_SUCCESS``
 only after the write commits, so readers use exactly one committed attempt
 per batch id and ignore unfinished ones. A replay of a batch that already
 committed is a no-op. Nothing is ever deleted or rewritten in place.
+
+``compact`` folds everything up to the newest batch into a snapshot folder
+``snapshot_<id>_<attempt>``; readers then take the newest committed snapshot
+and only the batches after it, so the cost of a read stops growing with the
+number of micro-batches.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +24,7 @@ from pyspark.sql import types as T
 
 from crashlens.sources.files import list_subdirs, path_exists
 
-_NAME = re.compile(r"^batch_(\d{12})_([0-9a-f]+)$")
+_NAME = re.compile(r"^(batch|snapshot)_(\d{12})_([0-9a-f]+)$")
 
 
 class BatchLog:
@@ -27,31 +33,61 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _committed(self) -> dict[int, str]:
+    def _committed(self, kind: str) -> dict[int, str]:
         chosen: dict[int, str] = {}
         for name in sorted(list_subdirs(self.spark, self.path)):
             m = _NAME.match(name)
-            if not m:
-                continue
-            batch = int(m.group(1))
-            if batch in chosen:
+            if not m or m.group(1) != kind:
                 continue
-            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            batch = int(m.group(2))
+            if batch not in chosen and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 chosen[batch] = f"{self.path}/{name}"
         return chosen
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed():
+        if batch_id in self._committed("batch"):
             return
         target = f"{self.path}/batch_{batch_id:012d}_{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)
 
+    def _empty(self) -> DataFrame:
+        return (self.spark.createDataFrame([], self.schema)
+                .withColumn("_batch", F.lit(None).cast("long")))
+
     def read(self) -> DataFrame:
-        """All committed rows with their micro-batch id in column ``_batch``."""
-        paths = list(self._committed().values())
-        if not paths:
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn("_batch", F.lit(None).cast("long"))
-        df = self.spark.read.schema(self.schema).parquet(*paths)
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_(\d{12})_", 1).cast("long")
-        return df.select(*self.schema.fieldNames(), batch.alias("_batch"))
+        """All committed rows with their micro-batch id in column ``_batch``.
+
+        After a compaction, the snapshot's rows stand for every batch up to it.
+        """
+        snapshots = self._committed("snapshot")
+        upto = max(snapshots, default=-1)
+        paths = [p for b, p in self._committed("batch").items() if b > upto]
+        parts = []
+        if paths:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+            batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_(\d{12})_", 1).cast("long")
+            parts.append(df.select(*self.schema.fieldNames(), batch.alias("_batch")))
+        if snapshots:
+            with_batch = T.StructType(self.schema.fields + [T.StructField("_batch", T.LongType())])
+            parts.append(self.spark.read.schema(with_batch).parquet(snapshots[upto]))
+        if not parts:
+            return self._empty()
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Write ``resolve(read())`` (keeping ``_batch``) as a snapshot of the newest batch.
+
+        ``resolve`` must return the rows that reading the whole log would
+        resolve to, e.g. the latest row per key. Returns the batch id the
+        snapshot stands for, or None when there is nothing to fold.
+        """
+        batches = self._committed("batch")
+        if not batches:
+            return None
+        newest = max(batches)
+        if newest in self._committed("snapshot"):
+            return newest
+        folded = resolve(self.read().where(F.col("_batch") <= newest))
+        target = f"{self.path}/snapshot_{newest:012d}_{uuid.uuid4().hex[:12]}"
+        folded.write.mode("errorifexists").parquet(target)
+        return newest

@@ -47,6 +47,17 @@ def _current(spark: SparkSession, state_dir: str, schema: T.StructType, keys: li
     rows = _log(spark, state_dir, name, schema).read()
     return latest_by_key(rows, keys, "_batch").drop("_batch")
 
+
+def compact_current(spark: SparkSession, state_dir: str, schema: T.StructType,
+                    keys: list[str], name: str = "log") -> int | None:
+    """Fold a running aggregate's log into a snapshot of its latest row per key.
+
+    A maintenance step to run between triggers (or from a scheduler); reads
+    after it touch the snapshot and the micro-batches that follow it only.
+    """
+    log = _log(spark, state_dir, name, schema)
+    return log.compact(lambda rows: latest_by_key(rows, keys, "_batch"))
+
 # ------------------------------------------------------------------ ingest
 
 
@@ -85,10 +96,20 @@ def run_latest_unit_versions(units: DataFrame, state_dir: str) -> None:
     run_available(writer, f"{state_dir}/checkpoint")
 
 
+def _resolve_unit_upserts(rows: DataFrame) -> DataFrame:
+    """Latest LOAD_TS per unit key; on a tie the row stored first stays."""
+    ranked = rows.withColumn("_first", -F.col("_batch"))
+    return latest_by_key(ranked, UNIT_KEY, "LOAD_TS", prefer="_first").drop("_first")
+
+
 def latest_unit_versions_result(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = _log(spark, state_dir, "log", schema_of("crash_units")).read()
-    ranked = rows.withColumn("_first", -F.col("_batch")).drop("_batch")
-    return latest_by_key(ranked, UNIT_KEY, "LOAD_TS", prefer="_first").select(*UNIT_COLUMNS)
+    return _resolve_unit_upserts(rows).select(*UNIT_COLUMNS)
+
+
+def compact_latest_unit_versions(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the upsert log into a snapshot of the current units table."""
+    return _log(spark, state_dir, "log", schema_of("crash_units")).compact(_resolve_unit_upserts)
 
 # ------------------------------------------------------------------ analysis 1
 

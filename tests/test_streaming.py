@@ -55,6 +55,8 @@ def test_upsert_ignores_older_late_rows(spark, scratch):
     got = S.latest_unit_versions_result(spark, state)
     assert rows_of(got) == rows_of(V.latest_unit_versions(w1.unionByName(w2)))
     assert rows_of(got.select("CRASH_ID", "VEH_MAKE_ID")) == [(1, "NEW"), (2, "B"), (3, "C")]
+    assert S.compact_latest_unit_versions(spark, state) is not None
+    assert rows_of(S.latest_unit_versions_result(spark, state)) == rows_of(got)
 
 
 def test_male_fatalities_count_late_rows(spark, scratch):
@@ -133,3 +135,18 @@ def test_validate_persons_routes_against_stored_units(spark, scratch):
     state = _waves(spark, scratch, "crash_persons", [[persons]],
                    lambda p, st: S.run_validate_persons(p, units, st))
     assert rows_of(S.validate_persons_result(spark, state)) == [("accepted", 2), ("quarantined", 3)]
+
+
+def test_compaction_keeps_the_current_result(spark, scratch):
+    w1 = table(spark, "crash_persons", [_person(1, PRSN_GNDR_ID="MALE", DEATH_CNT=1),
+                                        _person(2, PRSN_GNDR_ID="MALE", DEATH_CNT=2)])
+    w2 = table(spark, "crash_persons", [_person(1, 2, PRSN_GNDR_ID="MALE", DEATH_CNT=1)])
+    w3 = table(spark, "crash_persons", [_person(3, PRSN_GNDR_ID="MALE", DEATH_CNT=5)])
+    state = _waves(spark, scratch, "crash_persons", [[w1], [w2]], S.run_male_fatality_crashes)
+    before = rows_of(S.male_fatality_crashes_result(spark, state))
+    assert S.compact_current(spark, state, S._MALE_SCHEMA, ["CRASH_ID"]) is not None
+    assert rows_of(S.male_fatality_crashes_result(spark, state)) == before == [(1, 2), (2, 2)]
+    w3.write.mode("append").parquet(os.path.join(scratch, "land", "crash_persons"))
+    S.run_male_fatality_crashes(table_stream(spark, os.path.join(scratch, "land", "crash_persons"),
+                                             "crash_persons", 1), state)
+    assert rows_of(S.male_fatality_crashes_result(spark, state)) == [(1, 2), (2, 2), (3, 5)]
