@@ -54,3 +54,15 @@ def test_only_bounded_sets_are_broadcast_without_size_estimates(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_calendar_results_do_not_depend_on_session_time_zone(spark):
+    root = sf_dir("sf0.001")
+    jobs = (q.late_report_counts, q.monthly_crash_counts, q.crash_severity_by_hour)
+    utc = [sorted(fn(spark, root).collect()) for fn in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = [sorted(fn(spark, root).collect()) for fn in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
