@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,25 +50,22 @@ class IngestedTable:
 
 def ingest_csv_tables(spark: SparkSession, folder_by_table: dict[str, str],
                       out_root: str | None = None) -> dict[str, IngestedTable]:
-    """Ingest several CSV exports; with ``out_root`` write typed tables and quarantines.
+    """Ingest several CSV exports; with ``out_root`` write the typed tables.
 
-    Typed rows go to ``<out_root>/<table>.parquet`` and quarantined rows to
-    ``<out_root>/quarantine/<table>``; the text is parsed once, persisted for
-    the two writes and released afterwards, and the result reads the written
-    tables. Without ``out_root`` the result is lazy.
+    Each table is parsed once and written once, to ``<out_root>/<table>.parquet``:
+    the declared columns plus ``rejected``, the raw text of the fields that did
+    not convert. The typed table is that table's declared columns, and the
+    quarantine is its rows with a ``rejected`` entry, so no second pass over
+    the text and no cached copy is needed. Without ``out_root`` the result is lazy.
     """
     result = {}
     for table, folder in folder_by_table.items():
         load = ingest_csv_table(spark, folder, table)
-        if out_root is None:
-            result[table] = IngestedTable(load.typed, load.quarantine)
-            continue
-        typed_path, quarantine_path = f"{out_root}/{table}.parquet", f"{out_root}/quarantine/{table}"
-        parsed = CsvLoad(table, load.flagged.persist(StorageLevel.MEMORY_AND_DISK))
-        parsed.typed.write.mode("errorifexists").parquet(typed_path)
-        parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
-        parsed.flagged.unpersist()
-        result[table] = IngestedTable(spark.read.parquet(typed_path), spark.read.parquet(quarantine_path))
+        if out_root is not None:
+            path = f"{out_root}/{table}.parquet"
+            load.flagged.write.mode("errorifexists").parquet(path)
+            load = CsvLoad(table, spark.read.parquet(path))
+        result[table] = IngestedTable(load.typed, load.quarantine)
     return result
 
 

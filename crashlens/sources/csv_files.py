@@ -74,11 +74,11 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 class CsvLoad:
     """A CSV table bound to its declared schema.
 
-    ``flagged``: the declared columns converted to their types, plus the raw
-    text of every column (``<name>__text``) and ``bad_columns`` naming the
-    fields that held text but did not convert.
+    ``flagged``: the declared columns converted to their types, plus
+    ``rejected``, a map from column name to raw text for every field that held
+    text but did not convert (NULL when every field converted).
     ``typed``: declared columns with declared types, in declared order.
-    ``quarantine``: rows with at least one bad field, as raw text plus ``bad_columns``.
+    ``quarantine``: the rows with a rejected field, typed columns plus ``rejected``.
     """
 
     table: str
@@ -90,9 +90,7 @@ class CsvLoad:
 
     @property
     def quarantine(self) -> DataFrame:
-        names = schema_of(self.table).fieldNames()
-        return (self.flagged.where(F.size("bad_columns") > 0)
-                .select(*[F.col(f"{n}__text").alias(n) for n in names], "bad_columns"))
+        return self.flagged.where(F.col("rejected").isNotNull())
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> CsvLoad:
@@ -121,10 +119,14 @@ def bind_text_columns(raw: DataFrame, table: str) -> CsvLoad:
         blank = F.trim(src) == ""
         conv = F.when(~blank, _convert(src, f.dataType))
         typed_cols.append(conv.alias(f.name))
-        failed.append(F.when(src.isNotNull() & ~blank & conv.isNull(), F.lit(f.name)))
-    bad = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
-    texts = [F.col(n).alias(f"{n}__text") for n in declared.fieldNames()]
-    return CsvLoad(table=table, flagged=raw.select(*typed_cols, *texts, bad.alias("bad_columns")))
+        entry = F.struct(F.lit(f.name).alias("key"), src.alias("value"))
+        failed.append(F.when(src.isNotNull() & ~blank & conv.isNull(), entry))
+    if failed:
+        entries = F.map_from_entries(F.array_compact(F.array(*failed)))
+        rejected = F.when(F.size(entries) > 0, entries)
+    else:
+        rejected = F.lit(None).cast("map<string,string>")
+    return CsvLoad(table=table, flagged=raw.select(*typed_cols, rejected.alias("rejected")))
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:

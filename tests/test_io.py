@@ -47,8 +47,8 @@ def test_bad_numbers_are_quarantined_not_raised(spark, scratch):
     write_csv(df, os.path.join(scratch, "d"))
     load = read_csv_table(spark, os.path.join(scratch, "d"), "crash_damages")
     assert rows_of(load.typed.select("CRASH_ID", "DAMAGED_PROPERTY")) == [(12, "NONE"), (None, "FENCE")]
-    bad = rows_of(load.quarantine.select("DAMAGED_PROPERTY", "bad_columns"))
-    assert bad == [("FENCE", ["CRASH_ID", "LOAD_TS"])]
+    bad = rows_of(load.quarantine.select("DAMAGED_PROPERTY", "rejected"))
+    assert bad == [("FENCE", {"CRASH_ID": "abc", "LOAD_TS": "not a time"})]
 
 
 def test_missing_csv_column_is_named(spark, scratch):
