@@ -46,6 +46,9 @@ class AnalysisSpec:
     inputs: dict[str, list[str]]
     compute: Callable[..., DataFrame]
     params: dict = field(default_factory=dict)
+    # True when the result has a fixed bound (a count or a top-k); results
+    # that grow with the input are written through a shuffle to one file.
+    small_result: bool = True
 
 
 _PERSONS, _UNITS, _CHARGES, _DAMAGES = "crash_persons", "crash_units", "unit_charges", "crash_damages"
@@ -53,7 +56,7 @@ _PERSONS, _UNITS, _CHARGES, _DAMAGES = "crash_persons", "crash_units", "unit_cha
 ANALYSES: dict[int, AnalysisSpec] = {s.analysis_id: s for s in [
     AnalysisSpec(1, "male_fatality_crashes", "Analysis_1_male_fatality_crashes",
                  {_PERSONS: ["CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT"]},
-                 A.male_fatality_crashes, {"threshold": 1}),
+                 A.male_fatality_crashes, {"threshold": 1}, small_result=False),
     AnalysisSpec(2, "two_wheeler_count", "Analysis_2_two_wheeler_count",
                  {_UNITS: ["VIN", "VEH_BODY_STYL_ID"]}, A.two_wheeler_count),
     AnalysisSpec(3, "fatal_no_airbag_makes", "Analysis_3_fatal_no_airbag_makes",
@@ -69,7 +72,7 @@ ANALYSES: dict[int, AnalysisSpec] = {s.analysis_id: s for s in [
     AnalysisSpec(7, "top_ethnicity_by_body_style", "Analysis_7_top_ethnicity_by_body_style",
                  {_PERSONS: ["CRASH_ID", "UNIT_NBR", "PRSN_ETHNICITY_ID"],
                   _UNITS: ["CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID"]},
-                 A.top_ethnicity_by_body_style),
+                 A.top_ethnicity_by_body_style, small_result=False),
     AnalysisSpec(8, "top_alcohol_zips", "Analysis_8_top_alcohol_zips",
                  {_PERSONS: ["PRSN_ALC_RSLT_ID", "DRVR_ZIP"]}, A.top_alcohol_zips),
     AnalysisSpec(9, "insured_severe_damage_count", "Analysis_9_insured_severe_damage_count",
@@ -104,7 +107,8 @@ def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
     result = compute_analysis(spark, config["source_path"], analysis_id,
                               config.get("source_format", "parquet"), params)
     folder = result_folder(config["destination_path"], analysis_id)
-    write_csv(result, folder, mode=config.get("mode", "overwrite"), single_file=True)
+    write_csv(result, folder, mode=config.get("mode", "overwrite"), single_file=True,
+              small_result=ANALYSES[int(analysis_id)].small_result)
     log.info("analysis %s written to %s", analysis_id, folder)
     return folder
 

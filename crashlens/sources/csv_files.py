@@ -42,17 +42,23 @@ _READ = {**_COMMON, "emptyValue": EMPTY_MARK, "ignoreLeadingWhiteSpace": "false"
          "enforceSchema": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True,
+              small_result: bool = False) -> None:
     """Write ``df`` as CSV with a header.
 
     ``single_file`` writes one part file, as result folders are expected to
-    hold one file. It shuffles the finished rows into one partition
-    (``repartition(1)``) rather than coalescing, so the stages computing the
-    result keep their parallelism and only the final write is one task; pass
-    False for tables that grow with the input. ``mode`` is a Spark save mode:
-    overwrite, append, ignore or error.
+    hold one file. By default the finished rows are shuffled into one
+    partition (``repartition(1)``), so the stages computing the result keep
+    their parallelism and only the final write is one task. ``small_result``
+    declares a result of bounded size that already ends in a single partition
+    (a count or a top-k); it is then coalesced without a shuffle. Pass
+    ``single_file=False`` for tables that grow with the input. ``mode`` is a
+    Spark save mode: overwrite, append, ignore or error.
     """
-    out = df.repartition(1) if single_file else df
+    if single_file:
+        out = df.coalesce(1) if small_result else df.repartition(1)
+    else:
+        out = df
     out.write.mode(mode).options(**_WRITE).csv(path)
 
 
