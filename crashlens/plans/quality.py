@@ -25,14 +25,18 @@ DEPENDENT_KEYS: dict[str, list[str]] = {
 }
 
 
-def route_by_unit(rows: DataFrame, units: DataFrame, keys: list[str]) -> DataFrame:
+def route_by_unit(rows: DataFrame, units: DataFrame, keys: list[str],
+                  known: DataFrame | None = None) -> DataFrame:
     """``rows`` with a boolean ``accepted``: some crash_units row has the same ``keys``.
 
-    The distinct unit keys are hash-partitioned on ``keys``; the left join on
-    the same keys reuses that partitioning, and a NULL key never matches.
+    ``known`` may give the distinct ``keys`` of crash_units already computed.
+    The distinct keys are hash-partitioned on ``keys``; the left join on the
+    same keys reuses that partitioning, and a NULL key never matches.
     """
-    known = units.select(*keys).distinct().withColumn("_known", F.lit(True))
-    return (rows.join(known, keys, "left")
+    if known is None:
+        known = units.select(*keys).distinct()
+    flagged = known.withColumn("_known", F.lit(True))
+    return (rows.join(flagged, keys, "left")
             .withColumn("accepted", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
 
 
@@ -52,10 +56,14 @@ def validate_crash_tables(spark: SparkSession, root: str, out_dir: str | None =
     written tables. Without ``out_dir`` only the counts are computed.
     """
     units = read_table(spark, root, "crash_units", UNIT_KEY, fmt)
+    # The distinct unit keys serve every table: computed once and checkpointed
+    # to the shared checkpoint folder, which also cuts their lineage.
+    known_units = units.select(*UNIT_KEY).distinct().checkpoint()
+    known = {2: known_units, 1: known_units.select("CRASH_ID").distinct()}
     results = []
     for table, keys in DEPENDENT_KEYS.items():
         rows = read_table(spark, root, table, None, fmt)
-        routed = route_by_unit(rows, units, keys)
+        routed = route_by_unit(rows, units, keys, known[len(keys)])
         if out_dir is not None:
             reason = ("no crash_units row with this CRASH_ID and UNIT_NBR" if len(keys) == 2
                       else "no crash_units row with this CRASH_ID")
