@@ -42,6 +42,7 @@ def test_binds_by_header_name_with_extra_and_reordered_columns(spark, scratch):
 
 
 def test_bad_numbers_are_quarantined_not_raised(spark, scratch):
+    # Deliberately broken numeric and timestamp fields, made up for the test.
     df = spark.createDataFrame([("12", "NONE", ""), ("abc", "FENCE", "not a time")],
                                "CRASH_ID string, DAMAGED_PROPERTY string, LOAD_TS string")
     write_csv(df, os.path.join(scratch, "d"))

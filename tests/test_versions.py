@@ -1,8 +1,11 @@
-"""Repeated rows, latest versions and the atomic upsert of stored units."""
+"""Repeated rows, latest versions and the atomic upsert of stored units.
+Unit rows here are made up for the tests."""
 
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from crashlens.operators.snapshots import SnapshotTable
@@ -54,8 +57,9 @@ def test_stored_upsert_equals_latest_over_everything(spark, scratch):
 def test_unfinished_version_is_never_read(spark, scratch):
     store = SnapshotTable(spark, scratch)
     store.commit(spark.range(3))
-    spark.range(10).write.parquet(os.path.join(scratch, "v=2"))
-    os.remove(os.path.join(scratch, "v=2", "_SUCCESS"))
+    # A version folder whose write never committed: data files but no _SUCCESS marker.
+    os.makedirs(os.path.join(scratch, "v=2"))
+    pq.write_table(pa.table({"id": list(range(10))}), os.path.join(scratch, "v=2", "part-0.parquet"))
     assert store.current().count() == 3
     assert store.commit(spark.range(4)) == 3
     assert store.current().count() == 4
