@@ -258,10 +258,12 @@ def run_validate_persons(persons: DataFrame, units: DataFrame, state_dir: str) -
     """Route arriving person rows against the stored units table.
 
     A stream-static left join with the distinct unit keys; each micro-batch
-    appends its accepted and its quarantined rows to two separate tables.
+    appends its accepted and its quarantined rows to two separate tables. The
+    units table is complete before the stream starts, so its distinct keys are
+    computed once and checkpointed instead of being derived in every micro-batch.
     """
     spark = persons.sparkSession
-    known = units.select(*UNIT_KEY).distinct().withColumn("_known", F.lit(True))
+    known = units.select(*UNIT_KEY).distinct().checkpoint().withColumn("_known", F.lit(True))
     routed = persons.join(known, UNIT_KEY, "left")
     person_schema = schema_of("crash_persons")
     accepted = _log(spark, state_dir, "accepted", person_schema)
