@@ -20,10 +20,11 @@ from crashlens.plans import quality as Q
 from crashlens.plans import questions as W
 from crashlens.plans import reports as R
 from crashlens.plans import versions as V
-from crashlens.schema import SCHEMAS, UNIT_KEY
+from crashlens.schema import UNIT_KEY
 from crashlens.session import fresh_dir
 from crashlens.sources.csv_files import read_csv_table
-from crashlens.sources.tables import read_table
+from crashlens.operators.snapshots import SnapshotTable
+from crashlens.sources.tables import read_table, write_table
 
 _P, _U, _C, _D = "crash_persons", "crash_units", "unit_charges", "crash_damages"
 
@@ -32,6 +33,13 @@ def _t(spark: SparkSession, root: str, table: str, *cols: str) -> DataFrame:
     return read_table(spark, root, table, list(cols) if cols else None)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write a derived table below the shared folder and return it as stored."""
+    path = fresh_dir(spark, name)
+    write_table(df, path, keys)
+    return spark.read.parquet(path)
+
+
 def _configured(spark: SparkSession, analysis_id: int, root: str) -> DataFrame:
     return J.compute_analysis(spark, root, analysis_id)
 
@@ -153,15 +161,19 @@ def fatal_crash_makes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crash_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.crash_summary(
+    """The per-crash summary, written as a table keyed by CRASH_ID."""
+    summary = R.crash_summary(
         _t(spark, root, _U, *UNIT_KEY, "DEATH_CNT", "TOT_INJRY_CNT", "VEH_HNR_FL", "CRASH_TS"),
         _t(spark, root, _P, "CRASH_ID"), _t(spark, root, _C, "CRASH_ID"),
         _t(spark, root, _D, "CRASH_ID"))
+    return _written(spark, summary, "crash_summary", ["CRASH_ID"])
 
 
 def person_vehicle_facts(spark: SparkSession, root: str) -> DataFrame:
-    return R.person_vehicle_facts(_t(spark, root, _P, *R.PERSON_COLUMNS),
-                                  _t(spark, root, _U, *UNIT_KEY, *R.VEHICLE_COLUMNS))
+    """The person-vehicle fact table, written keyed by the unit key."""
+    facts = R.person_vehicle_facts(_t(spark, root, _P, *R.PERSON_COLUMNS),
+                                   _t(spark, root, _U, *UNIT_KEY, *R.VEHICLE_COLUMNS))
+    return _written(spark, facts, "person_vehicle_facts", UNIT_KEY)
 
 
 def make_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -258,11 +270,15 @@ def invalid_vins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_units(spark: SparkSession, root: str) -> DataFrame:
-    return V.dedupe_units(_t(spark, root, _U))
+    """crash_units without exact repeats, written as a table."""
+    return _written(spark, V.dedupe_units(_t(spark, root, _U)), "units_deduplicated", UNIT_KEY)
 
 
 def latest_unit_versions(spark: SparkSession, root: str) -> DataFrame:
-    return V.latest_unit_versions(_t(spark, root, _U))
+    """The current-state units table, one row per unit key, committed atomically."""
+    table = SnapshotTable(spark, fresh_dir(spark, "units_current"))
+    table.commit(V.latest_unit_versions(_t(spark, root, _U)).sortWithinPartitions(*UNIT_KEY))
+    return table.current()
 
 # ------------------------------------------------------------- loading and jobs
 
@@ -292,8 +308,6 @@ def run_configured_analysis(spark: SparkSession, root: str) -> DataFrame:
     return J.run_configured(spark, _job_config(spark, root, analysis_id=10))
 
 
-TABLE_NAMES = list(SCHEMAS)
-
 
 def crash_severity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return R.crash_severity_by_hour(_t(spark, root, _U))

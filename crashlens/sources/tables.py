@@ -30,3 +30,16 @@ def read_table(spark: SparkSession, root: str, table: str,
     if fmt == "csv":
         return conform(read_csv_table(spark, path, table).typed, table, columns, strict_types)
     raise ValueError(f"unsupported format {fmt!r}; use parquet or csv")
+
+
+def write_table(df: DataFrame, path: str, keys: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a derived table as Parquet, rows sorted by ``keys`` within each file.
+
+    Derived tables produced by an aggregation or join on ``keys`` are already
+    hash-partitioned on them, so sorting within partitions clusters every key
+    in one file and keeps Parquet min/max statistics tight for key lookups,
+    without another shuffle.
+    """
+    out = df.sortWithinPartitions(*keys) if keys else df
+    out.write.mode(mode).parquet(path)
