@@ -4,7 +4,9 @@
 written to its own folder ``batch_<id>_<attempt>``; Spark writes ``_SUCCESS``
 only after the write commits, so readers use exactly one committed attempt
 per batch id and ignore unfinished ones. A replay of a batch that already
-committed is a no-op. Nothing is ever deleted or rewritten in place.
+committed stores nothing new, but still runs the batch (into Spark's ``noop``
+sink) so that stateful operators upstream commit their state for it. Nothing
+is ever deleted or rewritten in place.
 
 ``compact`` folds everything up to the newest batch into a snapshot folder
 ``snapshot_<id>_<attempt>``; readers then take the newest committed snapshot
@@ -46,6 +48,7 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         if batch_id in self._committed("batch"):
+            df.write.format("noop").mode("overwrite").save()
             return
         target = f"{self.path}/batch_{batch_id:012d}_{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(target)

@@ -150,3 +150,38 @@ def test_compaction_keeps_the_current_result(spark, scratch):
     S.run_male_fatality_crashes(table_stream(spark, os.path.join(scratch, "land", "crash_persons"),
                                              "crash_persons", 1), state)
     assert rows_of(S.male_fatality_crashes_result(spark, state)) == [(1, 2), (2, 2), (3, 5)]
+
+
+def test_replayed_micro_batch_is_applied_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from crashlens.streaming.batch_log import BatchLog
+    from crashlens.streaming.sources import run_available
+
+    rows = [_person(i % 4, PRSN_GNDR_ID="MALE", DEATH_CNT=1) for i in range(12)]
+    land = os.path.join(scratch, "land")
+    for i in range(3):
+        table(spark, "crash_persons", rows[i * 4:(i + 1) * 4]).write.mode("append").parquet(land)
+    sums = (table_stream(spark, land, "crash_persons", 1).groupBy("CRASH_ID")
+            .agg(F.sum("DEATH_CNT").cast("bigint").alias("total_deaths")))
+    log = BatchLog(spark, os.path.join(scratch, "state", "log"), S._MALE_SCHEMA)
+    stopped = []
+
+    def write_then_stop_once(df, batch_id):
+        log.write(df, batch_id)
+        if batch_id == 1 and not stopped:
+            stopped.append(batch_id)
+            raise RuntimeError("stopped after the output was written")
+
+    def run():
+        writer = sums.writeStream.outputMode("update").foreachBatch(write_then_stop_once)
+        run_available(writer, os.path.join(scratch, "state", "checkpoint"))
+
+    try:
+        run()
+    except Exception:
+        pass
+    assert stopped == [1]
+    run()
+    got = rows_of(S.male_fatality_crashes_result(spark, os.path.join(scratch, "state"), threshold=0))
+    assert got == [(0, 3), (1, 3), (2, 3), (3, 3)]
