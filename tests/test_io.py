@@ -112,3 +112,28 @@ def test_load_checks_declared_types(spark, scratch):
         os.path.join(scratch, "crash_units.parquet"))
     with pytest.raises(MissingColumnError, match="crash_units.*UNIT_NBR"):
         load_crash_tables(spark, scratch).collect()
+
+
+def test_command_line_job_writes_results_and_fails_loudly(scratch):
+    import json
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    good = os.path.join(scratch, "good.json")
+    with open(good, "w", encoding="utf-8") as fh:
+        json.dump({"source_path": sf_dir("sf0.001"), "destination_path": os.path.join(scratch, "out"),
+                   "analysis_id": 9}, fh)
+    bad = os.path.join(scratch, "bad.json")
+    with open(bad, "w", encoding="utf-8") as fh:
+        json.dump({"source_path": os.path.join(scratch, "no tables here"),
+                   "destination_path": os.path.join(scratch, "out2"), "analysis_id": 9}, fh)
+    env = {**os.environ, "PYTHONPATH": repo}
+    ok = subprocess.run([sys.executable, "-m", "crashlens.plans.jobs", good], cwd=repo, env=env,
+                        capture_output=True, timeout=600)
+    assert ok.returncode == 0
+    lines = open(glob.glob(os.path.join(scratch, "out", "Analysis 9", "*.csv"))[0]).read().split()
+    assert lines[0] == "count" and lines[1].isdigit()
+    failed = subprocess.run([sys.executable, "-m", "crashlens.plans.jobs", bad], cwd=repo, env=env,
+                            capture_output=True, timeout=600)
+    assert failed.returncode == 1
