@@ -25,6 +25,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,11 +118,19 @@ def written_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_text(spark, folder).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def run_all(spark: SparkSession, config: dict, ids: list[int] | None = None) -> DataFrame:
-    """Run analyses 1 to 10 (or ``ids``) and report the rows each one wrote."""
+def run_all(spark: SparkSession, config: dict, ids: list[int] | None = None,
+            parallel: int = 4) -> DataFrame:
+    """Run analyses 1 to 10 (or ``ids``) and report the rows each one wrote.
+
+    The analyses are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads; Spark schedules their jobs side by side. If
+    any analysis fails, the run fails with its error.
+    """
+    chosen = ids or sorted(ANALYSES)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        folders = list(pool.map(lambda i: run_analysis(spark, config, i), chosen))
     rows = []
-    for analysis_id in ids or sorted(ANALYSES):
-        folder = run_analysis(spark, config, analysis_id)
+    for analysis_id, folder in zip(chosen, folders):
         rows.append(written_row_count(spark, folder).select(
             F.lit(analysis_id).cast("int").alias("analysis_id"),
             F.lit(f"Analysis {analysis_id}").alias("folder"), "row_count"))
