@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.plans.concurrency import map_concurrently
 from crashlens.schema import SCHEMAS, schema_of
 from crashlens.sources.csv_files import CsvLoad, read_csv_table, union_all, write_csv
 from crashlens.sources.tables import read_table
@@ -58,15 +59,18 @@ def ingest_csv_tables(spark: SparkSession, folder_by_table: dict[str, str],
     quarantine is its rows with a ``rejected`` entry, so no second pass over
     the text and no cached copy is needed. Without ``out_root`` the result is lazy.
     """
-    result = {}
-    for table, folder in folder_by_table.items():
+
+    def ingest(item: tuple[str, str]) -> IngestedTable:
+        table, folder = item
         load = ingest_csv_table(spark, folder, table)
         if out_root is not None:
             path = f"{out_root}/{table}.parquet"
             load.flagged.write.mode("errorifexists").parquet(path)
             load = CsvLoad(table, spark.read.parquet(path))
-        result[table] = IngestedTable(load.typed, load.quarantine)
-    return result
+        return IngestedTable(load.typed, load.quarantine)
+
+    items = list(folder_by_table.items())
+    return dict(zip([t for t, _ in items], map_concurrently(ingest, items)))
 
 
 LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(

@@ -25,13 +25,13 @@ import json
 import logging
 import sys
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.plans.concurrency import map_concurrently
 from crashlens.sources.csv_files import read_csv_text, union_all, write_csv
 from crashlens.sources.tables import read_table
 
@@ -127,8 +127,7 @@ def run_all(spark: SparkSession, config: dict, ids: list[int] | None = None,
     any analysis fails, the run fails with its error.
     """
     chosen = ids or sorted(ANALYSES)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        folders = list(pool.map(lambda i: run_analysis(spark, config, i), chosen))
+    folders = map_concurrently(lambda i: run_analysis(spark, config, i), chosen, parallel)
     rows = []
     for analysis_id, folder in zip(chosen, folders):
         rows.append(written_row_count(spark, folder).select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import PLACEHOLDERS, flag, is_valid_vin
+from crashlens.plans.concurrency import map_concurrently
 from crashlens.schema import UNIT_KEY, schema_of, text_columns
 from crashlens.sources.csv_files import union_all
 from crashlens.sources.tables import read_table
@@ -60,8 +61,9 @@ def validate_crash_tables(spark: SparkSession, root: str, out_dir: str | None =
     # to the shared checkpoint folder, which also cuts their lineage.
     known_units = units.select(*UNIT_KEY).distinct().checkpoint()
     known = {2: known_units, 1: known_units.select("CRASH_ID").distinct()}
-    results = []
-    for table, keys in DEPENDENT_KEYS.items():
+
+    def check(item: tuple[str, list[str]]) -> DataFrame:
+        table, keys = item
         rows = read_table(spark, root, table, None, fmt)
         routed = route_by_unit(rows, units, keys, known[len(keys)])
         if out_dir is not None:
@@ -75,7 +77,10 @@ def validate_crash_tables(spark: SparkSession, root: str, out_dir: str | None =
             tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{table}")
             written = spark.read.parquet(f"{out_dir}/{table}")
             routed = written.withColumn("accepted", F.col("outcome") == "accepted")
-        results.append(validation_counts(table, routed))
+        return validation_counts(table, routed)
+
+    # The tables are written independently, so their jobs are submitted side by side.
+    results = map_concurrently(check, list(DEPENDENT_KEYS.items()))
     return union_all(results)
 
 
