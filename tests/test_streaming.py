@@ -28,13 +28,17 @@ def _person(crash, unit=1, **kw):
 
 
 def _waves(spark, scratch, name, waves, run, tables=None):
-    """Land each wave (one DataFrame per table) and run the job after it."""
+    """Land each wave (one DataFrame per table, one file each) and run the job after it.
+
+    One file per wave keeps the arrival order of rows fixed: rows of a wave
+    arrive together, and waves arrive in order.
+    """
     tables = tables or [name]
     state = os.path.join(scratch, "state")
     for wave in waves:
         for t, df in zip(tables, wave):
             if df is not None:
-                df.write.mode("append").parquet(os.path.join(scratch, "land", t))
+                df.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "land", t))
         streams = [table_stream(spark, os.path.join(scratch, "land", t), t, 1) for t in tables]
         run(*streams, state)
     return state
