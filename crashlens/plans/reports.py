@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.labels import flag, has_valid_licence
 from crashlens.functions.time import seconds_between, utc_date, utc_month
 from crashlens.plans.analyses import hit_and_run_crashes
-from crashlens.plans.versions import LATEST_UNIT_VERSIONS_SQL, latest_unit_versions
+from crashlens.plans.versions import latest_by_key
 from crashlens.schema import UNIT_KEY
 
 
@@ -272,9 +272,29 @@ FROM crash_units GROUP BY 1
 """
 
 
+# The columns the calendar reports need from each unit's latest version.
+CALENDAR_COLUMNS = [*UNIT_KEY, "LOAD_TS", "CRASH_TS", "TOT_INJRY_CNT", "DEATH_CNT"]
+
+
+def _latest_calendar_rows(units: DataFrame) -> DataFrame:
+    """Latest version per unit key, reading only the columns the reports use.
+
+    Rows tied on the greatest LOAD_TS are told apart by the remaining listed
+    columns, so the scan reads five columns instead of the whole table.
+    """
+    return latest_by_key(units.select(*CALENDAR_COLUMNS), UNIT_KEY, "LOAD_TS")
+
+
+LATEST_CALENDAR_ROWS_SQL = """
+SELECT CRASH_ID, UNIT_NBR, LOAD_TS, CRASH_TS, TOT_INJRY_CNT, DEATH_CNT FROM crash_units
+QUALIFY ROW_NUMBER() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY LOAD_TS DESC, CRASH_TS DESC,
+                           TOT_INJRY_CNT DESC NULLS LAST, DEATH_CNT DESC NULLS LAST) = 1
+"""
+
+
 def monthly_crash_counts(units: DataFrame) -> DataFrame:
     """Per UTC crash month of each unit's latest version: crashes, units, injuries, deaths."""
-    latest = latest_unit_versions(units).withColumn("month", utc_month("CRASH_TS"))
+    latest = _latest_calendar_rows(units).withColumn("month", utc_month("CRASH_TS"))
     per_crash = (latest.groupBy("month", "CRASH_ID")
                  .agg(F.count(F.lit(1)).alias("_u"), F.sum("TOT_INJRY_CNT").alias("_i"),
                       F.sum("DEATH_CNT").alias("_d")))
@@ -285,7 +305,7 @@ def monthly_crash_counts(units: DataFrame) -> DataFrame:
 
 
 MONTHLY_CRASH_COUNTS_SQL = f"""
-WITH latest AS ({LATEST_UNIT_VERSIONS_SQL})
+WITH latest AS ({LATEST_CALENDAR_ROWS_SQL})
 SELECT strftime(CRASH_TS AT TIME ZONE 'UTC', '%Y-%m') AS month,
        COUNT(DISTINCT CRASH_ID) AS crashes, CAST(COUNT(*) AS BIGINT) AS units,
        CAST(COALESCE(SUM(TOT_INJRY_CNT), 0) AS BIGINT) AS injuries,
@@ -300,7 +320,7 @@ def crash_severity_by_hour(units: DataFrame) -> DataFrame:
     Uses the latest version of every unit, so repeats and superseded versions
     do not add. Shows when crashes with injuries and deaths happen.
     """
-    latest = latest_unit_versions(units)
+    latest = _latest_calendar_rows(units)
     day = utc_date("CRASH_TS")
     hour = F.floor(F.pmod(F.unix_seconds("CRASH_TS"), F.lit(86_400)) / 3600).cast("int")
     per_crash = (latest.groupBy(F.dayofweek(day).alias("weekday"), hour.alias("hour"), "CRASH_ID")
@@ -313,7 +333,7 @@ def crash_severity_by_hour(units: DataFrame) -> DataFrame:
 
 
 CRASH_SEVERITY_BY_HOUR_SQL = f"""
-WITH latest AS ({LATEST_UNIT_VERSIONS_SQL})
+WITH latest AS ({LATEST_CALENDAR_ROWS_SQL})
 SELECT CAST(dayofweek(CAST(CRASH_TS AT TIME ZONE 'UTC' AS DATE)) + 1 AS INTEGER) AS weekday,
        CAST(hour(CRASH_TS AT TIME ZONE 'UTC') AS INTEGER) AS hour,
        COUNT(DISTINCT CRASH_ID) AS crashes, CAST(COUNT(*) AS BIGINT) AS units,

@@ -230,7 +230,7 @@ def late_report_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_crash_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_crash_counts(_t(spark, root, _U))
+    return R.monthly_crash_counts(_t(spark, root, _U, *R.CALENDAR_COLUMNS))
 
 # ------------------------------------------------------------- estimates
 
@@ -310,7 +310,7 @@ def run_configured_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crash_severity_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return R.crash_severity_by_hour(_t(spark, root, _U))
+    return R.crash_severity_by_hour(_t(spark, root, _U, *R.CALENDAR_COLUMNS))
 
 
 def repeat_vin_charges(spark: SparkSession, root: str) -> DataFrame:

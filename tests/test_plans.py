@@ -39,6 +39,9 @@ def test_scan_reads_only_used_columns_and_pushes_filters(spark):
     text = _formatted(spark, q.top_alcohol_zips(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<PRSN_ALC_RSLT_ID:string,DRVR_ZIP:string>" in text
     assert "EqualTo(PRSN_ALC_RSLT_ID,Positive)" in text
+    text = _formatted(spark, q.monthly_crash_counts(spark, sf_dir("sf0.001")))
+    assert ("ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:int,TOT_INJRY_CNT:int,DEATH_CNT:int,"
+            "CRASH_TS:timestamp,LOAD_TS:timestamp>") in text
 
 
 def test_only_bounded_sets_are_broadcast_without_size_estimates(spark):
