@@ -137,3 +137,16 @@ def test_command_line_job_writes_results_and_fails_loudly(scratch):
     failed = subprocess.run([sys.executable, "-m", "crashlens.plans.jobs", bad], cwd=repo, env=env,
                             capture_output=True, timeout=600)
     assert failed.returncode == 1
+
+
+def test_analyses_read_csv_tables_like_parquet(spark, scratch):
+    from crashlens.plans.ingest import export_table_csv
+    from crashlens.sources.tables import read_table
+
+    root = sf_dir("sf0.001")
+    for t in ["crash_units", "crash_persons", "unit_charges", "crash_damages"]:
+        export_table_csv(read_table(spark, root, t), os.path.join(scratch, f"{t}.csv"), t)
+    for analysis_id in range(1, 11):
+        from_csv = J.compute_analysis(spark, scratch, analysis_id, fmt="csv")
+        from_parquet = J.compute_analysis(spark, root, analysis_id)
+        assert rows_of(from_csv) == rows_of(from_parquet), analysis_id
