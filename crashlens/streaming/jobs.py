@@ -148,7 +148,8 @@ def two_wheeler_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ analysis 4
 
 
-def run_licensed_hit_and_run_count(persons: DataFrame, units: DataFrame, state_dir: str) -> None:
+def run_licensed_hit_and_run_count(persons: DataFrame, units: DataFrame, state_dir: str,
+                                   salt_buckets: int = 8) -> None:
     """Analysis 4 over two streams arriving in any order, without a time limit.
 
     Fleeing units are reduced to their distinct crashes (state: crashes seen
@@ -157,10 +158,26 @@ def run_licensed_hit_and_run_count(persons: DataFrame, units: DataFrame, state_d
     licensed person row is matched whenever its crash's first fleeing unit
     arrives, before or after it, once. Each match (the person row's crash) is
     appended to a file sink exactly once per micro-batch.
+
+    The join is salted against hot crashes: every person row gets a random
+    salt in [0, salt_buckets) and each fleeing crash is repeated once per
+    salt, so one crash's persons spread over ``salt_buckets`` tasks and state
+    partitions while each person still meets exactly one copy of its crash.
     """
-    fled = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").dropDuplicates(["CRASH_ID"])
-    licensed = persons.where(has_valid_licence()).select("CRASH_ID")
-    matches = licensed.join(fled, "CRASH_ID", "inner")
+    # The join state is stored with its column types; coalescing with a
+    # constant pins the columns as non-nullable on every start, including a
+    # first start where one stream has no files yet (CRASH_ID is never NULL).
+    def pinned(c: F.Column, name: str) -> F.Column:
+        return F.coalesce(c, F.lit(-1)).alias(name)
+
+    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    fled = (units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID")
+            .dropDuplicates(["CRASH_ID"]).select("CRASH_ID", salts.alias("_s"))
+            .select(pinned(F.col("CRASH_ID"), "CRASH_ID"), pinned(F.col("_s"), "_salt")))
+    licensed = persons.where(has_valid_licence()).select(
+        pinned(F.col("CRASH_ID"), "CRASH_ID"),
+        pinned(F.floor(F.rand() * salt_buckets).cast("int"), "_salt"))
+    matches = licensed.join(fled, ["CRASH_ID", "_salt"], "inner").select("CRASH_ID")
     writer = (matches.writeStream.format("parquet").outputMode("append")
               .option("path", f"{state_dir}/matches"))
     run_available(writer, f"{state_dir}/checkpoint")
