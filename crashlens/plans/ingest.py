@@ -45,6 +45,8 @@ def ingest_csv_table(spark: SparkSession, path: str, table: str) -> CsvLoad:
 
 @dataclass
 class IngestedTable:
+    """An ingested CSV table: its typed rows, and the rows with fields that did not convert."""
+
     typed: DataFrame
     quarantine: DataFrame
 
