@@ -150,3 +150,29 @@ def test_analyses_read_csv_tables_like_parquet(spark, scratch):
         from_csv = J.compute_analysis(spark, scratch, analysis_id, fmt="csv")
         from_parquet = J.compute_analysis(spark, root, analysis_id)
         assert rows_of(from_csv) == rows_of(from_parquet), analysis_id
+
+
+def test_csv_round_trip_keeps_generated_texts(spark, scratch):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Generated texts, made up for the test: quotes, separators, line breaks,
+    # surrounding spaces, empty strings and non-ASCII letters.
+    alphabet = st.sampled_from(list('ab Z09,"\'\n;\t–é \\'))
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12)), min_size=1, max_size=12)
+    runs = []
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(values=texts)
+    def round_trip(values):
+        rows = [{"CRASH_ID": i, "DAMAGED_PROPERTY": v,
+                 "LOAD_TS": dt.datetime(2024, 1, 1, 0, 0, 0, i, tzinfo=UTC)} for i, v in enumerate(values)]
+        damages = table(spark, "crash_damages", rows)
+        folder = os.path.join(scratch, f"r{len(runs)}")
+        runs.append(folder)
+        export_table_csv(damages, folder, "crash_damages")
+        back = read_csv_table(spark, folder, "crash_damages")
+        assert rows_of(back.typed) == rows_of(damages)
+        assert back.quarantine.count() == 0
+
+    round_trip()
