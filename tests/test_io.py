@@ -158,7 +158,7 @@ def test_csv_round_trip_keeps_generated_texts(spark, scratch):
 
     # Generated texts, made up for the test: quotes, separators, line breaks,
     # surrounding spaces, empty strings and non-ASCII letters.
-    alphabet = st.sampled_from(list('ab Z09,"\'\n;\t–é \\'))
+    alphabet = st.sampled_from(list('ab Z09,"\'\n\r;\t–é \\'))
     texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12)), min_size=1, max_size=12)
     runs = []
 
