@@ -76,3 +76,28 @@ def is_valid_vin(c: str | Column = "VIN") -> Column:
 def flag(condition: Column) -> Column:
     """1 when the condition holds, else 0 (NULL counts as not holding)."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))
+
+
+# Trailing additions to a charge text that do not change the offence: a
+# citation number, a parenthetical place, a supplement reference, a repeat
+# marker, a unit reference, or a narrative of ';'-separated remarks.
+CHARGE_SUFFIX_PATTERN = (
+    r"( #[0-9]+| \(.*\)| - SEE SUPPL\.?|, [0-9]+(ST|ND|RD|TH) OFFENSE| UNIT [0-9]+"
+    r"| - ([A-Z0-9 ]+; )+[A-Z0-9 ]+)$"
+)
+
+
+def charge_offence(c: str | Column = "CHARGE") -> Column:
+    """The offence named by a charge text, with its spelling variants folded.
+
+    Upper case, outer spaces removed, the quoted part of '"..." PER OFFICER'
+    taken, no-break spaces and en dashes made plain, trailing additions
+    (CHARGE_SUFFIX_PATTERN) dropped and inner runs of spaces collapsed.
+    NULL stays NULL.
+    """
+    text = F.upper(F.trim(col(c)))
+    quoted = F.regexp_extract(text, r'^"([^"]*)"', 1)
+    text = F.when(quoted != "", quoted).otherwise(text)
+    text = F.translate(text, " –", " -")
+    text = F.regexp_replace(text, CHARGE_SUFFIX_PATTERN, "")
+    return F.trim(F.regexp_replace(text, r"\s+", " "))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.labels import flag, has_valid_licence
+from crashlens.functions.labels import CHARGE_SUFFIX_PATTERN, charge_offence, flag, has_valid_licence
 from crashlens.functions.time import seconds_between, utc_date, utc_month
 from crashlens.plans.analyses import hit_and_run_crashes
 from crashlens.plans.versions import latest_by_key
@@ -373,3 +373,35 @@ SELECT VIN, COUNT(*) AS crashes, CAST(COUNT(*) FILTER (WHERE c > 0) AS BIGINT) A
        CAST(SUM(c) AS BIGINT) AS charges
 FROM pc GROUP BY VIN HAVING COUNT(*) >= 2
 """
+
+
+def charge_offence_counts(charges: DataFrame) -> DataFrame:
+    """Charges per offence, with the spelling variants of a charge text folded.
+
+    offence is ``charge_offence(CHARGE)`` (NULL for a NULL text); charges
+    counts rows, crashes the distinct crashes and variants the distinct
+    non-NULL stored texts folded into the offence. The rows are first reduced
+    to distinct (offence, text, crash) with their counts, so a common offence
+    is pre-aggregated in every task before its shuffle.
+    """
+    triples = (charges.select("CRASH_ID", "CHARGE", charge_offence("CHARGE").alias("offence"))
+               .groupBy("offence", "CHARGE", "CRASH_ID").agg(F.count(F.lit(1)).alias("_n")))
+    return (triples.groupBy("offence")
+            .agg(F.sum("_n").cast("bigint").alias("charges"),
+                 F.count_distinct("CRASH_ID").alias("crashes"),
+                 F.count_distinct("CHARGE").alias("variants")))
+
+
+CHARGE_OFFENCE_COUNTS_SQL = f"""
+WITH t AS (SELECT CRASH_ID, CHARGE, upper(trim(CHARGE)) AS u FROM unit_charges),
+q AS (SELECT CRASH_ID, CHARGE,
+             CASE WHEN regexp_extract(u, '^"([^"]*)"', 1) <> '' THEN regexp_extract(u, '^"([^"]*)"', 1)
+                  ELSE u END AS v FROM t),
+o AS (SELECT CRASH_ID, CHARGE,
+             trim(regexp_replace(regexp_replace(translate(v, '\u00a0–', ' -'),
+                                                '{CHARGE_SUFFIX_PATTERN}', ''), '\\s+', ' ', 'g'))
+               AS offence FROM q)
+SELECT offence, CAST(COUNT(*) AS BIGINT) AS charges, COUNT(DISTINCT CRASH_ID) AS crashes,
+       COUNT(DISTINCT CHARGE) AS variants
+FROM o GROUP BY offence
+"""

@@ -315,3 +315,7 @@ def crash_severity_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_vin_charges(spark: SparkSession, root: str) -> DataFrame:
     return R.repeat_vin_charges(_t(spark, root, _U, *UNIT_KEY, "VIN"), _t(spark, root, _C, *UNIT_KEY))
+
+
+def charge_offence_counts(spark: SparkSession, root: str) -> DataFrame:
+    return R.charge_offence_counts(_t(spark, root, _C, "CRASH_ID", "CHARGE"))

@@ -66,6 +66,7 @@ CASES = {
     "approx_top_makes": (q.approx_top_makes, X.APPROX_TOP_MAKES_SQL),
     "crash_severity_by_hour": (q.crash_severity_by_hour, R.CRASH_SEVERITY_BY_HOUR_SQL),
     "repeat_vin_charges": (q.repeat_vin_charges, R.REPEAT_VIN_CHARGES_SQL),
+    "charge_offence_counts": (q.charge_offence_counts, R.CHARGE_OFFENCE_COUNTS_SQL),
     "validate_crash_tables": (q.validate_crash_tables, Q.VALIDATE_CRASH_TABLES_SQL),
     "unit_key_conflicts": (q.unit_key_conflicts, Q.UNIT_KEY_CONFLICTS_SQL),
     "placeholder_profile": (q.placeholder_profile, Q.PLACEHOLDER_PROFILE_SQL),

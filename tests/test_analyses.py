@@ -204,3 +204,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = rows_of(A.top_alcohol_zips(persons.repartition(1)))
     many = rows_of(A.top_alcohol_zips(persons.repartition(13)))
     assert one == many
+
+
+def test_charge_offence_folds_spelling_variants(spark):
+    from crashlens.plans import reports as R
+
+    # Made-up charge texts in the spellings the office delivers.
+    texts = ["SPEEDING - OVER LIMIT", " speeding - over limit  ", '"SPEEDING - OVER LIMIT" PER OFFICER',
+             "SPEEDING - OVER LIMIT #54701", "SPEEDING - OVER LIMIT – SEE SUPPL.",
+             "SPEEDING - OVER LIMIT, 2ND OFFENSE", "SPEEDING - OVER LIMIT UNIT 2",
+             "SPEEDING - OVER LIMIT (CAFÉ LOT)", "SPEEDING - OVER LIMIT - NO LIGHTS; WITNESS REPORTED",
+             "NO  INSURANCE", None]
+    charges = table(spark, "unit_charges", [C(i % 3, 1, t) for i, t in enumerate(texts)])
+    got = rows_of(R.charge_offence_counts(charges))
+    assert got == [("NO INSURANCE", 1, 1, 1), ("SPEEDING - OVER LIMIT", 9, 3, 9), (None, 1, 1, 0)]
