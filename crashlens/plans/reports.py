@@ -8,7 +8,7 @@ map-side partial aggregation before its shuffle instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import CHARGE_SUFFIX_PATTERN, charge_offence, flag, has_valid_licence
@@ -19,7 +19,7 @@ from crashlens.schema import UNIT_KEY
 
 
 
-def _zero_if_null(c: str) -> F.Column:
+def _zero_if_null(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 

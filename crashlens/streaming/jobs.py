@@ -15,7 +15,7 @@ when read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,7 +167,7 @@ def run_licensed_hit_and_run_count(persons: DataFrame, units: DataFrame, state_d
     # The join state is stored with its column types; coalescing with a
     # constant pins the columns as non-nullable on every start, including a
     # first start where one stream has no files yet (CRASH_ID is never NULL).
-    def pinned(c: F.Column, name: str) -> F.Column:
+    def pinned(c: Column, name: str) -> Column:
         return F.coalesce(c, F.lit(-1)).alias(name)
 
     salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
