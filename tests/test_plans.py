@@ -69,3 +69,26 @@ def test_calendar_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_utc_calendar_helpers_at_boundaries(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from crashlens.functions.time import seconds_between, utc_date, utc_month
+
+    utc = dt.timezone.utc
+    instants = [dt.datetime(2023, 12, 31, 23, 59, 59, 999999, tzinfo=utc),
+                dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=utc),
+                dt.datetime(2024, 3, 10, 10, 30, tzinfo=utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = df.select(utc_date("ts").alias("d"), utc_month("ts").alias("m"),
+                        seconds_between(F.col("ts"), F.lit(instants[1])).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [(r.d, r.m) for r in got] == [(dt.date(2023, 12, 31), "2023-12"), (dt.date(2024, 1, 1), "2024-01"),
+                                         (dt.date(2024, 3, 10), "2024-03")]
+    assert [round(r.s, 6) for r in got] == [-0.000001, 0.0, 5999400.0]
