@@ -155,7 +155,7 @@ def main(argv: list[str] | None = None) -> int:
     """Command line: ``spark-submit -m crashlens.plans.jobs config.json [--all]``."""
     from crashlens.session import build_session
 
-    parser = argparse.ArgumentParser(description="Run crash analyses into CSV result folders.")
+    parser = argparse.ArgumentParser(prog="crashlens", description="Run crash analyses into CSV result folders.")
     parser.add_argument("config", help="JSON configuration file")
     parser.add_argument("--all", action="store_true", help="run analyses 1 to 10")
     args = parser.parse_args(argv)
