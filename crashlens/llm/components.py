@@ -1,0 +1,39 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crashlens.llm.tables import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row (node, component) per node of ``edges`` (a, b); the component is its least node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its least neighbour, then its smaller ones. Only minima are
+    gathered per node, so a node with very many neighbours is summed up task by
+    task. The number of rounds grows with the logarithm of the graph's diameter.
+    """
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .where("a <> b").distinct())
+        large = stored(large, "large-star")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a")
+                 .select(F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
+                                           F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+                 .select("e.*").where("a <> b").distinct())
+        links = stored(small, "small-star")
+        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
