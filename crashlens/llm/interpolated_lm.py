@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.key_ranges import cuts, pack, ranges_for, unpack
+from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, pack, ranges_for, unpack
 from crashlens.llm.tables import stored
 from crashlens.llm.words import chunks, mix, numbered, split_words
 
@@ -36,7 +36,7 @@ _CHUNK = "chunk string, doc_ids binary, held_out binary, ends binary, tokens bin
 
 def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk: its documents, where they end, and each token's number among the distinct words."""
-    for batch in chunks(batches):
+    for batch in chunks(batches, limit=LOOKUP_BYTES):
         words, offsets = split_words(pc.ascii_lower(batch.column("text")))
         codes, hashes = numbered(words)
         ends = offsets[1:] + np.arange(1, batch.num_rows + 1)

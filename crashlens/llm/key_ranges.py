@@ -11,6 +11,8 @@ import numpy as np
 
 #: Keys that one task compares at a time.
 KEYS_PER_RANGE = 1 << 21
+#: Text of one chunk. Larger chunks name frequent keys less often.
+LOOKUP_BYTES = 3 << 20
 
 
 def ranges_for(keys: int) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
-from crashlens.llm.key_ranges import cuts, pack, ranges_for, unpack
+from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, pack, ranges_for, unpack
 from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard
 from crashlens.llm.tables import stored, texts_of
 from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
@@ -75,7 +75,7 @@ def paragraphs(texts: pa.Array, keys: int) -> tuple[np.ndarray, ...]:
 
 def _listed(keys: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=LOOKUP_BYTES):
             owner, starts, sizes, found = paragraphs(batch.column("text"), keys)
             ids = batch.column("doc_id").to_numpy()[owner]
             row = [uuid.uuid4().hex, len(ids), *(a.tobytes() for a in (

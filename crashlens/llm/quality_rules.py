@@ -31,7 +31,10 @@ RULES = [
     ("exclamations_per_word", 0.05, 0.2),
     ("unfinished_line_share", 0.3, 0.7),
     ("missing_word_variety", 0.6, 0.75),
+    ("non_letter_share", 0.12, 0.2),
+    ("odd_word_end_share", 0.03, 0.15),
 ]
+ODD_ENDS = frozenset(b"#*$%&|<>=+~^_@/\\")
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _REPORT = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ",votes:int,p_good:double>"
@@ -63,12 +66,11 @@ def measure(text: str) -> tuple[list[int], int]:
               len(lines) - len(set(lines)), _repeated_words(words)]
     if not n:
         return counts, (3 ** len(RULES) - 1) // 2
-    letters = text.swapcase()
-    capitals = sum(a != b and a.isupper() for a, b in zip(text, letters))
-    cased = sum(a != b for a, b in zip(text, letters))
+    letters, capitals = sum(map(str.isalpha, text)), sum(map(str.isupper, text))
     unfinished = sum(line.rstrip()[-1:] not in b".!?:;\"')" for line in lines)
-    values = [counts[2] / n, counts[4] / n, counts[3] / len(lines), capitals / max(cased, 1),
-              text.count("!") / n, unfinished / len(lines), 1 - len(set(words)) / n]
+    values = [counts[2] / n, counts[4] / n, counts[3] / len(lines), capitals / max(letters, 1),
+              text.count("!") / n, unfinished / len(lines), 1 - len(set(words)) / n, 1 - letters / counts[1],
+              sum(w[-1] in ODD_ENDS for w in words) / n]
     votes = 0
     for value, (_, good, bad) in zip(values, RULES):
         votes = votes * 3 + (2 if value <= good else 0 if value >= bad else 1)
@@ -78,8 +80,9 @@ def measure(text: str) -> tuple[list[int], int]:
 def learn(patterns: dict[int, int], rounds: int = 200) -> np.ndarray:
     """The probability of being good for every vote pattern, from how often each occurs.
 
-    Starts from the share of good votes among those cast. The class in which more
-    rules vote good than bad is called good. Without any pattern all are 0.5.
+    Starts from the share of good votes among those cast. There a bad vote counts
+    as three, since each kind of bad text breaks few of the rules. Without any
+    pattern all are 0.5.
     """
     n = len(RULES)
     votes = np.arange(3 ** n)[:, None] // 3 ** np.arange(n - 1, -1, -1) % 3
@@ -87,7 +90,7 @@ def learn(patterns: dict[int, int], rounds: int = 200) -> np.ndarray:
     for k, count in patterns.items():
         seen[k] = count
     good, bad = (votes == 2).sum(1), (votes == 0).sum(1)
-    p = (good + 1) / (good + bad + 2)
+    p = (good + 1) / (good + 3 * bad + 2)
     if not seen.sum():
         return np.full(3 ** n, 0.5)
     cast = votes[:, :, None] == np.arange(3)
