@@ -8,13 +8,15 @@ probability Jaccard similarity of the two weighted sets.
 
 Bands of registers propose pairs. In each band the members are compared with one
 leader instead of with each other, and every proposed pair is checked by the
-exact Jaccard similarity of the two shingle sets. Members of one band that are
-still in different classes afterwards are then compared with each other, so that
-no link is lost and a large group of copies never makes all of its pairs.
+exact Jaccard similarity of the two shingle sets. Members that are still in
+different classes meet further leaders, and what is left after that is compared
+pair by pair, so that no link is lost and a large group of copies never makes all
+of its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -110,14 +112,32 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), (-F.col("top.least")).alias("b")).where("a <> b").distinct())
 
 
-def _pairs_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of one band whose members are in different classes."""
-    placed = (members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _open_bands(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with their classes, of bands whose members are not all in one class."""
+    placed = (members.join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("class")))
     mixed = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
-    placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "open-bands")
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
-    return (placed.join(other, "band").where("class < class_b")
+    return stored(placed.join(mixed.select("band"), "band", "left_semi"), "open-bands")
+
+
+def _pairs_left(open_bands: DataFrame) -> int:
+    """How many pairs of members of different classes the bands have."""
+    sizes = open_bands.groupBy("band", "class").agg(F.count("*").cast("double").alias("n"))
+    return sizes.groupBy("band").agg((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)).alias("p")).agg(F.sum("p")).first()[0] or 0
+
+
+def _pairs_with_others(open_bands: DataFrame, turn: int) -> DataFrame:
+    """Each member with one of another class; every turn and band draws another one."""
+    drawn = open_bands.groupBy("band").agg(
+        F.max(F.struct(F.xxhash64(F.lit(turn), "band", "doc_id").alias("h"), "doc_id", "class")).alias("other"))
+    return (open_bands.join(drawn, "band").where(F.col("class") != F.col("other.class"))
+            .select(F.col("doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct())
+
+
+def _pairs_across_classes(open_bands: DataFrame) -> DataFrame:
+    """All pairs of one band whose members are in different classes."""
+    other = open_bands.select("band", F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
+    return (open_bands.join(other, "band").where("class < class_b")
             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
@@ -145,13 +165,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(shared, "band"), "band-members")
 
-    alike = F.col("similarity") >= threshold
-    tried = stored(jaccard(stored(_pairs_with_leaders(members), "led-pairs"), named, shingle_words), "led-links")
-    links = tried.where(alike).select("a", "b").distinct()
-    left = _pairs_across_classes(members, connected_components(links))
-    left = stored(left.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
-                            ["a", "b"], "left_anti"), "open-pairs")
-    more = jaccard(left, named, shingle_words).where(alike).select("a", "b")
+    def linked(pairs: DataFrame) -> DataFrame:
+        found = jaccard(stored(pairs, "near-pairs"), named, shingle_words).where(F.col("similarity") >= threshold)
+        return stored(found.select("a", "b").distinct(), "near-links")
+
+    links = linked(_pairs_with_leaders(members))
+    open_bands, turn, before = _open_bands(members, links), 0, math.inf
+    # Few pairs are left as a rule. Where a large group of copies has no member
+    # that is like all others, more leaders join it up before all pairs are tried.
+    while open_bands.count() < (left := _pairs_left(open_bands)) < 0.9 * before:
+        links = links.unionByName(linked(_pairs_with_others(open_bands, turn)))
+        open_bands, turn, before = _open_bands(members, links), turn + 1, left
+    more = linked(_pairs_across_classes(open_bands))
 
     edges = links.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("same").alias("b")))
     classes = connected_components(edges)

@@ -20,9 +20,9 @@ def varied(n, seed):
     return " ".join(w + "." if i % 9 == 8 else w for i, w in enumerate(words)) + "."
 
 
-ROWS = [(1, prose(80, 1), "a"), (2, prose(80, 2), None), (3, None, "a"), (4, "", "b"), (5, " \n\t ", "b"),
-        (6, prose(80, 1), "b"), (7, "café " * 30_000, "a"), (8, prose(80, 3), "a"), (8, prose(80, 3), "a"),
-        (None, prose(60, 4), "a")]
+ROWS = [(1, varied(80, 1), "a"), (2, varied(80, 2), None), (3, None, "a"), (4, "", "b"), (5, " \n\t ", "b"),
+        (6, varied(80, 1), "b"), (7, "café " * 30_000, "a"), (8, varied(80, 3), "a"), (8, varied(80, 3), "a"),
+        (None, varied(60, 4), "a")]
 SCHEMA = "doc_id long, text string, source string, kept string, name string, mix string, score double, node long"
 
 
