@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, pack, ranges_for, unpack
+from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, from_planes, pack, planes, ranges_for, unpack
 from crashlens.llm.tables import stored
 from crashlens.llm.words import chunks, mix, numbered, split_words
 
@@ -48,7 +48,7 @@ def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.append(hashes & ~ODD, END)
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
         ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
-        row = [uuid.uuid4().hex, ids.tobytes(), held.tobytes(), ends.astype(np.int64).tobytes(), tokens.tobytes(),
+        row = [uuid.uuid4().hex, ids.tobytes(), held.tobytes(), ends.astype(np.int64).tobytes(), planes(tokens),
                hashes.tobytes(), len(tokens), int(np.diff(ends, prepend=0)[held == 0].sum()), int((held == 0).sum())]
         kinds = [pa.string(), *[pa.binary()] * 5, *[pa.int64()] * 3]
         yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
@@ -63,7 +63,7 @@ class _Chunk:
         self.held_out = np.frombuffer(row["held_out"], np.uint8).astype(bool)
         self.ends = np.frombuffer(row["ends"], np.int64)
         hashes = np.frombuffer(row["words"], np.uint64)
-        words = hashes[np.frombuffer(row["tokens"], np.int32)]
+        words = hashes[from_planes(row["tokens"], np.int32)]
         before = np.concatenate([[BEFORE_FIRST], words[:-1]])
         self.starts = np.concatenate([[0], self.ends[:-1]])
         before[self.starts] = BEFORE_FIRST
@@ -90,7 +90,7 @@ def _questions(ranges: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(ranges), pa.int32()), pa.array([row["chunk"]] * ranges),
                      pa.array([pack(chunk.keys[a:b]) for a, b in parts], pa.binary()),
-                     pa.array([chunk.counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary())],
+                     pa.array([planes(chunk.counts[a:b].astype(np.uint32)) for a, b in parts], pa.binary())],
                     ["part", "chunk", "keys", "counts"])
     return run
 
@@ -98,7 +98,7 @@ def _questions(ranges: int):
 def _answers(table: pa.Table) -> pa.Table:
     """The sums over all chunks of the counts of one range of keys, for each chunk that asked."""
     keys = [unpack(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    counts = np.concatenate([from_planes(c, np.uint32) for c in table["counts"].to_pylist()])
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, places, counts)
@@ -106,14 +106,14 @@ def _answers(table: pa.Table) -> pa.Table:
     words = np.zeros(len(keys), np.int64)
     words[0] = ((totals > 0) & (distinct & ODD == 0)).sum()
     return pa.table({"part": table["part"], "chunk": table["chunk"], "n_words": words,
-                     "totals": pa.array([a.tobytes() for a in answers], pa.binary())})
+                     "totals": pa.array([planes(a) for a in answers], pa.binary())})
 
 
 def _with_totals(batch: pa.RecordBatch) -> Iterator[tuple[_Chunk, np.ndarray]]:
     for i in range(batch.num_rows):
         row = batch.slice(i, 1).to_pylist()[0]
         parts = sorted(row["answers"], key=lambda a: a["part"])
-        yield _Chunk(row), np.concatenate([np.frombuffer(a["totals"], np.int64) for a in parts])
+        yield _Chunk(row), np.concatenate([from_planes(a["totals"], np.int64) for a in parts])
 
 
 def _level(context: np.ndarray) -> np.ndarray:
@@ -144,6 +144,8 @@ def _cells(n: int, v: int, texts: int):
 
 def learn_weights(cells: dict[int, int], rounds: int = 100) -> np.ndarray:
     """For each context level the weights of pair, word and uniform estimate, by expectation maximisation."""
+    if not cells:
+        return np.tile([0.0, 0.0, 1.0], (LEVELS, 1))
     size = OCTAVES * STEPS
     cell = np.fromiter(cells, np.int64, len(cells))
     n = np.fromiter(cells.values(), float, len(cells))

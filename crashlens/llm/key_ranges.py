@@ -29,11 +29,19 @@ def cuts(keys: np.ndarray, ranges: int) -> list[tuple[int, int]]:
     return list(zip([0, *at], [*at, len(keys)]))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """First the lowest byte of every number, then the next ones; small numbers then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, first all their first bytes, then all their second ones; this compresses."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as their differences."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(from_planes(packed, np.uint64), dtype=np.uint64)
