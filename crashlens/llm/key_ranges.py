@@ -10,9 +10,9 @@ from __future__ import annotations
 import numpy as np
 
 #: Keys that one task compares at a time.
-KEYS_PER_RANGE = 1 << 21
+KEYS_PER_RANGE = 1 << 20
 #: Text of one chunk. Larger chunks name frequent keys less often.
-LOOKUP_BYTES = 3 << 20
+LOOKUP_BYTES = 2 << 20
 
 
 def ranges_for(keys: int) -> int:
