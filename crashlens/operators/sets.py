@@ -1,4 +1,8 @@
-"""Keeping rows by membership in a key set computed from the data."""
+"""Keeping rows by membership in a key set computed from the data.
+
+The keys of the other side are made distinct first: each task then sends a key
+once, and a key with very many rows does not pile up in one task.
+"""
 
 from __future__ import annotations
 
@@ -21,9 +25,9 @@ def keep_values_in(df: DataFrame, column: str, top: DataFrame, top_column: str |
 
 def having_key(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with at least one row of ``other`` on equal ``keys`` (EXISTS)."""
-    return df.join(other.select(*keys), list(keys), "left_semi")
+    return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def lacking_key(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with no row of ``other`` on equal ``keys`` (NOT EXISTS)."""
-    return df.join(other.select(*keys), list(keys), "left_anti")
+    return df.join(other.select(*keys).distinct(), list(keys), "left_anti")

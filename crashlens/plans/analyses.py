@@ -108,8 +108,8 @@ ORDER BY "count" DESC, u.VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 
 
 def hit_and_run_crashes(units: DataFrame) -> DataFrame:
-    """CRASH_IDs with a unit row that fled (VEH_HNR_FL = 'Y'); may repeat."""
-    return units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID")
+    """CRASH_IDs with a unit row that fled (VEH_HNR_FL = 'Y'), each once."""
+    return units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID").distinct()
 
 
 def licensed_hit_and_run_count(persons: DataFrame, units: DataFrame) -> DataFrame:

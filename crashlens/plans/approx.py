@@ -1,39 +1,45 @@
 """Estimated counts for very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task keeps
-a fixed-size sketch per group, so memory and shuffle volume do not grow with
-the number of distinct values. A relative standard deviation of 1% keeps
-estimates well inside a 5% error bound; small groups are counted exactly by
-the sketch's sparse mode.
+Distinct counts use HyperLogLog sketches: each task keeps a sketch of bounded
+size per group, so memory and shuffle volume do not grow with the number of
+distinct values. With 2 ** 14 registers the standard error is below 1%; small
+groups are nearly exact, as a sketch first lists its values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import is_motorcycle
 from crashlens.operators.ranking import top_k
 
-RSD = 0.01
+LOG_REGISTERS = 14
 
 
-def approx_two_wheeler_count(units: DataFrame, rsd: float = RSD) -> DataFrame:
+def _distinct(values: Column) -> Column:
+    """Estimated distinct non-NULL values; 0 when there is none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, LOG_REGISTERS)), F.lit(0)).cast("double")
+
+
+def _text(column: str) -> Column:
+    """A sketch skips empty strings; behind a letter they count like any other value."""
+    return F.concat(F.lit("v"), column)
+
+
+def approx_two_wheeler_count(units: DataFrame) -> DataFrame:
     """Estimated distinct VINs of motorcycle units (one row, count_estimate)."""
-    return (units.where(is_motorcycle())
-            .agg(F.approx_count_distinct("VIN", rsd).cast("double").alias("count_estimate")))
+    return units.where(is_motorcycle()).agg(_distinct(_text("VIN")).alias("count_estimate"))
 
 
-def approx_distinct_crashes_by_state(persons: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_distinct_crashes_by_state(persons: DataFrame) -> DataFrame:
     """Estimated distinct crashes per driver licence state (NULL is a state)."""
-    return (persons.groupBy("DRVR_LIC_STATE_ID")
-            .agg(F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("crashes_estimate")))
+    return persons.groupBy("DRVR_LIC_STATE_ID").agg(_distinct(F.col("CRASH_ID")).alias("crashes_estimate"))
 
 
-def approx_distinct_vins_by_make(units: DataFrame, rsd: float = RSD) -> DataFrame:
+def approx_distinct_vins_by_make(units: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL VINs per make (NULL is a make; 0 when none)."""
-    return (units.groupBy("VEH_MAKE_ID")
-            .agg(F.approx_count_distinct("VIN", rsd).cast("double").alias("vins_estimate")))
+    return units.groupBy("VEH_MAKE_ID").agg(_distinct(_text("VIN")).alias("vins_estimate"))
 
 
 def approx_top_makes(units: DataFrame, k: int = 10) -> DataFrame:

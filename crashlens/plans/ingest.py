@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.plans.concurrency import map_concurrently
 from crashlens.schema import SCHEMAS, schema_of
 from crashlens.sources.csv_files import CsvLoad, read_csv_table, union_all, write_csv
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import delivered_columns, read_table
 
 
 def load_crash_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
@@ -18,14 +18,14 @@ def load_crash_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> D
 
     A declared column that is missing or delivered with another type fails
     the load, naming table and column. One row per table: table_name,
-    row_count (repeated rows included), column_count (declared columns).
+    row_count (repeated rows included), column_count (columns as delivered, undeclared ones too).
     """
     rows = []
-    for table, schema in SCHEMAS.items():
+    for table in SCHEMAS:
         df = read_table(spark, root, table, None, fmt, strict_types=True)
         rows.append(df.agg(F.lit(table).alias("table_name"),
                            F.count(F.lit(1)).alias("row_count"),
-                           F.lit(len(schema.fields)).cast("int").alias("column_count")))
+                           F.lit(len(delivered_columns(spark, root, table, fmt))).cast("int").alias("column_count")))
     return union_all(rows)
 
 

@@ -9,7 +9,9 @@ Configuration (a dict, or a JSON file for the command line)::
       "destination_path": "<output root>",
       "mode": "overwrite",                   # Spark save mode
       "analysis_id": 10,                     # for run_configured
-      "analyses": {"1": {"threshold": 1}}    # optional per-id overrides
+      "multi_line": true,                    # CSV only: values may hold line breaks
+      "analyses": {"1": {"threshold": 1,     # optional per-id overrides
+                         "tables": {"crash_persons": "<path of its input>"}}}
     }
 
 Each analysis reads only its own tables and only the columns it uses, and
@@ -93,10 +95,15 @@ def result_folder(destination: str, analysis_id: int) -> str:
 
 
 def compute_analysis(spark: SparkSession, source: str, analysis_id: int,
-                     fmt: str = "parquet", overrides: dict | None = None) -> DataFrame:
-    """The lazy result of one analysis over the tables in ``source``."""
+                     fmt: str = "parquet", overrides: dict | None = None,
+                     tables: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """The lazy result of one analysis over the tables in ``source``, or at the paths in ``tables``."""
     spec = ANALYSES[int(analysis_id)]
-    frames = [read_table(spark, source, t, cols, fmt) for t, cols in spec.inputs.items()]
+    tables = tables or {}
+    if unknown := sorted(set(tables) - set(spec.inputs)) + sorted(set(overrides or {}) - set(spec.params)):
+        raise ValueError(f"analysis {analysis_id} has no setting or table {', '.join(unknown)}")
+    frames = [read_table(spark, source, t, cols, fmt, path=tables.get(t), multi_line=multi_line)
+              for t, cols in spec.inputs.items()]
     params = {**spec.params, **(overrides or {})}
     return spec.compute(*frames, **params)
 
@@ -106,7 +113,8 @@ def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
     overrides = (config.get("analyses") or {}).get(str(analysis_id), {})
     params = {k: v for k, v in overrides.items() if k not in ("app_name", "tables")}
     result = compute_analysis(spark, config["source_path"], analysis_id,
-                              config.get("source_format", "parquet"), params)
+                              config.get("source_format", "parquet"), params, overrides.get("tables"),
+                              config.get("multi_line", True))
     folder = result_folder(config["destination_path"], analysis_id)
     write_csv(result, folder, mode=config.get("mode", "overwrite"), single_file=True,
               small_result=ANALYSES[int(analysis_id)].small_result)
@@ -114,6 +122,13 @@ def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
     return folder
 
 
+def written_result(spark: SparkSession, config: dict, analysis_id: int) -> DataFrame:
+    """Run one analysis and return the rows it wrote, in the types it computed."""
+    computed = compute_analysis(spark, config["source_path"], analysis_id, config.get("source_format", "parquet"))
+    rows = read_csv_text(spark, run_analysis(spark, config, analysis_id))
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in computed.schema))
+
+
 def written_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_text(spark, folder).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 

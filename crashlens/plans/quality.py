@@ -43,8 +43,8 @@ def route_by_unit(rows: DataFrame, units: DataFrame, keys: list[str],
 
 def validation_counts(table: str, routed: DataFrame) -> DataFrame:
     return routed.agg(F.lit(table).alias("table_name"),
-                      F.sum(flag(F.col("accepted"))).cast("bigint").alias("accepted_rows"),
-                      F.sum(flag(~F.col("accepted"))).cast("bigint").alias("quarantined_rows"))
+                      F.coalesce(F.sum(flag(F.col("accepted"))), F.lit(0)).cast("bigint").alias("accepted_rows"),
+                      F.coalesce(F.sum(flag(~F.col("accepted"))), F.lit(0)).cast("bigint").alias("quarantined_rows"))
 
 
 def validate_crash_tables(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -75,7 +75,8 @@ def validate_crash_tables(spark: SparkSession, root: str, out_dir: str | None =
                       .withColumn("reason", F.when(~F.col("accepted"), F.lit(reason)))
                       .drop("accepted"))
             tagged.write.mode("errorifexists").partitionBy("outcome").parquet(f"{out_dir}/{table}")
-            written = spark.read.parquet(f"{out_dir}/{table}")
+            # An empty table leaves no files to take a schema from.
+            written = spark.read.schema(tagged.schema).parquet(f"{out_dir}/{table}")
             routed = written.withColumn("accepted", F.col("outcome") == "accepted")
         return validation_counts(table, routed)
 

@@ -41,7 +41,9 @@ def _written(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) ->
 
 
 def _configured(spark: SparkSession, analysis_id: int, root: str) -> DataFrame:
-    return J.compute_analysis(spark, root, analysis_id)
+    """The rows of one analysis as written to the folder ``Analysis <id>`` of a new result root."""
+    config = {"source_path": root, "destination_path": fresh_dir(spark, "results")}
+    return J.written_result(spark, config, analysis_id)
 
 # ------------------------------------------------------------- configured analyses
 

@@ -23,6 +23,8 @@ from crashlens.schema import MissingColumnError, schema_of
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+ISO_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\s*$"
+
 # Options shared by reader and writer so a round trip is lossless.
 _COMMON = {
     "header": "true",
@@ -92,32 +94,33 @@ class CsvLoad:
 
     @property
     def typed(self) -> DataFrame:
-        return self.flagged.select(*schema_of(self.table).fieldNames())
+        return self.flagged.drop("rejected")
 
     @property
     def quarantine(self) -> DataFrame:
         return self.flagged.where(F.col("rejected").isNotNull())
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> CsvLoad:
-    """Read a CSV export of ``table``, binding columns by header name.
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True,
+                   columns: list[str] | None = None) -> CsvLoad:
+    """Read a CSV export of ``table``, binding ``columns`` (default all declared) by header name.
 
-    Extra columns are ignored and column order does not matter. A declared
+    Extra columns are ignored and column order does not matter. A wanted
     column absent from the header raises MissingColumnError.
     """
     raw = read_csv_text(spark, path, multi_line)
-    return bind_text_columns(raw, table)
+    return bind_text_columns(raw, table, columns)
 
 
-def bind_text_columns(raw: DataFrame, table: str) -> CsvLoad:
-    declared = schema_of(table)
+def bind_text_columns(raw: DataFrame, table: str, columns: list[str] | None = None) -> CsvLoad:
+    fields = [f for f in schema_of(table).fields if columns is None or f.name in columns]
     header = set(raw.columns)
-    for f in declared.fields:
+    for f in fields:
         if f.name not in header:
             raise MissingColumnError(table, f.name)
     typed_cols: list[Column] = []
     failed: list[Column] = []
-    for f in declared.fields:
+    for f in fields:
         src = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             typed_cols.append(src.alias(f.name))
@@ -137,7 +140,10 @@ def bind_text_columns(raw: DataFrame, table: str) -> CsvLoad:
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+        # ISO times with a space or T, any fraction and any offset; without an offset they are UTC.
+        offset = F.regexp_extract(F.trim(text), ISO_TIME, 1)
+        zoned = F.when(offset == "", F.concat(F.trim(text), F.lit("Z"))).otherwise(F.trim(text))
+        return F.when(text.rlike(ISO_TIME), zoned.try_cast(dtype))
     return text.try_cast(dtype)
 
 

@@ -20,15 +20,25 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}.{fmt}"
 
 
+def delivered_columns(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> list[str]:
+    """The columns a table has as it was delivered."""
+    return spark.read.format(fmt).option("header", "true").load(table_path(root, table, fmt)).columns
+
+
 def read_table(spark: SparkSession, root: str, table: str,
                columns: Iterable[str] | None = None, fmt: str = "parquet",
-               strict_types: bool = False) -> DataFrame:
-    """Read ``table`` below ``root`` and bind ``columns`` (default all) by name."""
-    path = table_path(root, table, fmt)
+               strict_types: bool = False, path: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Read ``table`` below ``root``, or at ``path``, and bind ``columns`` (default all) by name.
+
+    CSV files whose values hold no line breaks can be read with ``multi_line``
+    off, so that large ones are split across tasks.
+    """
+    columns = None if columns is None else list(columns)
+    path = path or table_path(root, table, fmt)
     if fmt == "parquet":
         return conform(spark.read.parquet(path), table, columns, strict_types)
     if fmt == "csv":
-        return conform(read_csv_table(spark, path, table).typed, table, columns, strict_types)
+        return conform(read_csv_table(spark, path, table, multi_line, columns).typed, table, columns, strict_types)
     raise ValueError(f"unsupported format {fmt!r}; use parquet or csv")
 
 
