@@ -53,15 +53,25 @@ def _passages(lines: Column) -> Column:
 
 
 def _threads(parents: DataFrame) -> DataFrame:
-    """Root and depth of every message: each step doubles how far up a message has looked."""
-    reached = stored(parents.select("id", F.coalesce("reply_to", "id").alias("root"),
-                                    F.col("reply_to").isNotNull().cast("int").alias("depth")), "thread-steps")
-    while not reached.where("depth > 0").join(
-            reached.where("depth > 0").select(F.col("id").alias("root")), "root", "left_semi").isEmpty():
-        above = reached.select(F.col("id").alias("root"), F.col("root").alias("up"), F.col("depth").alias("more"))
-        reached = stored(reached.join(above, "root").select(
-            "id", F.col("up").alias("root"), (F.col("depth") + F.col("more")).alias("depth")), "thread-steps")
-    return reached
+    """Root and depth of every message.
+
+    Each step doubles how far up a message has looked; only those that have not
+    reached the first message of their conversation take part.
+    """
+    first = F.col("reply_to").isNull().alias("done")
+    above = parents.select(F.col("id").alias("reply_to"), first)
+    state = (parents.where("reply_to IS NOT NULL").join(above, "reply_to")
+             .select("id", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), "done")
+             .unionByName(parents.where("reply_to IS NULL").select("id", F.col("id").alias("root"), F.lit(0).alias("depth"), first)))
+    state = stored(state, "thread-steps")
+    while not state.where("NOT done").isEmpty():
+        above = state.select(F.col("id").alias("root"), F.col("root").alias("up"), F.col("depth").alias("more"),
+                             F.col("done").alias("end"))
+        further = (state.where("NOT done").join(above, "root")
+                   .select("id", F.col("up").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+                           F.col("end").alias("done")))
+        state = stored(state.where("done").unionByName(further), "thread-steps")
+    return state.drop("done")
 
 
 def link_quotes(messages: DataFrame, template: str = TEMPLATE) -> DataFrame:
