@@ -6,12 +6,22 @@ import re
 import pytest
 
 from crashlens import queries as q
+from crashlens.plans.jobs import ANALYSES, compute_analysis
 from tests.conftest import sf_dir
 
-BATCH = [q.male_fatality_crashes, q.two_wheeler_count, q.fatal_no_airbag_makes,
-         q.licensed_hit_and_run_count, q.top_non_female_state, q.injury_makes_rank_3_to_5,
-         q.top_ethnicity_by_body_style, q.top_alcohol_zips, q.insured_severe_damage_count,
-         q.top_speeding_makes, q.top_colors_in_top_states, q.top_speeding_makes_offence_states,
+
+def analysis(number):
+    """An analysis as it is computed, before its result is written."""
+    def compute(spark, root):
+        return compute_analysis(spark, root, number)
+    compute.__name__ = ANALYSES[number].name
+    return compute
+
+
+BATCH = [analysis(1), analysis(2), analysis(3),
+         analysis(4), analysis(5), analysis(6),
+         analysis(7), analysis(8), analysis(9),
+         analysis(10), q.top_colors_in_top_states, q.top_speeding_makes_offence_states,
          q.injury_death_makes_rank_3_to_5, q.crash_summary, q.person_vehicle_facts,
          q.make_summary, q.monthly_crash_counts, q.unit_key_conflicts, q.placeholder_profile,
          q.fatal_crash_makes, q.top_state_crashes_without_female]
@@ -33,10 +43,10 @@ def _formatted(spark, df):
 
 
 def test_scan_reads_only_used_columns_and_pushes_filters(spark):
-    text = _formatted(spark, q.two_wheeler_count(spark, sf_dir("sf0.001")))
+    text = _formatted(spark, analysis(2)(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<VIN:string,VEH_BODY_STYL_ID:string>" in text
     assert "StringContains(VEH_BODY_STYL_ID,MOTORCYCLE)" in text
-    text = _formatted(spark, q.top_alcohol_zips(spark, sf_dir("sf0.001")))
+    text = _formatted(spark, analysis(8)(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<PRSN_ALC_RSLT_ID:string,DRVR_ZIP:string>" in text
     assert "EqualTo(PRSN_ALC_RSLT_ID,Positive)" in text
     text = _formatted(spark, q.monthly_crash_counts(spark, sf_dir("sf0.001")))
@@ -48,7 +58,7 @@ def test_only_bounded_sets_are_broadcast_without_size_estimates(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        for fn in (q.top_speeding_makes, q.top_colors_in_top_states, q.injury_death_makes_rank_3_to_5):
+        for fn in (analysis(10), q.top_colors_in_top_states, q.injury_death_makes_rank_3_to_5):
             df = fn(spark, sf_dir("sf0.001"))
             df.collect()
             plan = _plan(df)
