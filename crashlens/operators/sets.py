@@ -31,3 +31,19 @@ def having_key(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
 def lacking_key(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with no row of ``other`` on equal ``keys`` (NOT EXISTS)."""
     return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def join_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str,
+                      share: int = 1000) -> DataFrame:
+    """``rows`` with the columns of their group from ``groups`` (one row per ``keys``).
+
+    ``size`` is the column with each group's number of rows. Groups with more than
+    one in ``share`` of all rows number fewer than ``share``: they are broadcast, so
+    their rows stay where they are. The rest is joined by key. Both inputs are
+    read more than once and should be stored tables. NULL keys never match.
+    """
+    limit = (groups.agg(F.sum(size)).first()[0] or 0) / share
+    large = F.broadcast(groups.where(F.col(size) > limit))
+    small = groups.where(F.col(size) <= limit)
+    others = rows.join(F.broadcast(large.select(*keys)), list(keys), "left_anti")
+    return rows.join(large, list(keys)).unionByName(others.join(small, list(keys)))

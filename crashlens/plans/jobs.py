@@ -108,13 +108,18 @@ def compute_analysis(spark: SparkSession, source: str, analysis_id: int,
     return spec.compute(*frames, **params)
 
 
-def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
-    """Compute one analysis and write it as one CSV file; returns the folder."""
+def configured_result(spark: SparkSession, config: dict, analysis_id: int) -> DataFrame:
+    """The lazy result of one analysis with the inputs and parameters of the configuration."""
     overrides = (config.get("analyses") or {}).get(str(analysis_id), {})
     params = {k: v for k, v in overrides.items() if k not in ("app_name", "tables")}
-    result = compute_analysis(spark, config["source_path"], analysis_id,
-                              config.get("source_format", "parquet"), params, overrides.get("tables"),
-                              config.get("multi_line", True))
+    return compute_analysis(spark, config["source_path"], analysis_id,
+                            config.get("source_format", "parquet"), params, overrides.get("tables"),
+                            config.get("multi_line", True))
+
+
+def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
+    """Compute one analysis and write it as one CSV file; returns the folder."""
+    result = configured_result(spark, config, analysis_id)
     folder = result_folder(config["destination_path"], analysis_id)
     write_csv(result, folder, mode=config.get("mode", "overwrite"), single_file=True,
               small_result=ANALYSES[int(analysis_id)].small_result)
@@ -124,9 +129,9 @@ def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
 
 def written_result(spark: SparkSession, config: dict, analysis_id: int) -> DataFrame:
     """Run one analysis and return the rows it wrote, in the types it computed."""
-    computed = compute_analysis(spark, config["source_path"], analysis_id, config.get("source_format", "parquet"))
+    schema = configured_result(spark, config, analysis_id).schema
     rows = read_csv_text(spark, run_analysis(spark, config, analysis_id))
-    return rows.select(*(F.col(f.name).cast(f.dataType) for f in computed.schema))
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in schema))
 
 
 def written_row_count(spark: SparkSession, folder: str) -> DataFrame:

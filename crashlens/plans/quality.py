@@ -122,30 +122,26 @@ GROUP BY CRASH_ID, UNIT_NBR HAVING SUM(n) >= 2
 
 
 def _profile_one(df: DataFrame, table: str) -> DataFrame:
-    cols = text_columns(table)
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c in cols:
-        aggs.append(F.sum(flag(F.col(c).isNull())).alias(f"{c}__nulls"))
-        for label in PLACEHOLDERS:
-            aggs.append(F.sum(flag(F.col(c) == label)).alias(f"{c}__{label}"))
-    wide = df.agg(*aggs)
-    stack_args = ", ".join(
-        f"'{c}', `{c}__nulls`, " + ", ".join(f"`{c}__{label}`" for label in PLACEHOLDERS)
-        for c in cols)
-    long = wide.selectExpr(
-        "row_count",
-        f"stack({len(cols)}, {stack_args}) AS (column_name, nulls, na, unknown, not_reported)")
-    return long.select(F.lit(table).alias("table_name"), "column_name",
-                       F.col("row_count").cast("bigint"),
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in ("nulls", "na", "unknown", "not_reported")])
+    columns = text_columns(table)
+    values = df.select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(1).alias("n")) for c in columns))).alias("v"))
+    # Without weight: a table without rows still reports its columns.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
+        for c in columns))).alias("v"))
+    labels = dict(zip(("na", "unknown", "not_reported"), PLACEHOLDERS))
+    return (values.unionByName(names).select("v.*").groupBy("column_name")
+            .agg(F.sum("n").cast("bigint").alias("row_count"),
+                 F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
+                 *(F.sum(flag(F.col("value") == label)).cast("bigint").alias(c) for c, label in labels.items()))
+            .select(F.lit(table).alias("table_name"), "*"))
 
 
 def placeholder_profile(units: DataFrame, persons: DataFrame) -> DataFrame:
     """NULLs and exact placeholder labels per text column of units and persons.
 
-    One pass per table: a single global aggregation with a conditional count
-    per column and label, partially aggregated in every task, then unpivoted.
+    One pass per table: its text columns become rows of column name and value,
+    which every task adds up per column name before the shuffle.
     """
     return _profile_one(units, "crash_units").unionByName(_profile_one(persons, "crash_persons"))
 

@@ -10,10 +10,13 @@ validation outputs) write below the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.plans import answers as N
 from crashlens.plans import approx as X
 from crashlens.plans import exploration as E
+from crashlens.plans import histories as H
 from crashlens.plans import ingest as I
 from crashlens.plans import jobs as J
 from crashlens.plans import quality as Q
@@ -24,7 +27,7 @@ from crashlens.schema import UNIT_KEY
 from crashlens.session import fresh_dir
 from crashlens.sources.csv_files import read_csv_table
 from crashlens.operators.snapshots import SnapshotTable
-from crashlens.sources.tables import read_table, write_table
+from crashlens.sources.tables import read_table, stored, write_table
 
 _P, _U, _C, _D = "crash_persons", "crash_units", "unit_charges", "crash_damages"
 
@@ -310,7 +313,6 @@ def run_configured_analysis(spark: SparkSession, root: str) -> DataFrame:
     return J.run_configured(spark, _job_config(spark, root, analysis_id=10))
 
 
-
 def crash_severity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return R.crash_severity_by_hour(_t(spark, root, _U, *R.CALENDAR_COLUMNS))
 
@@ -321,3 +323,20 @@ def repeat_vin_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def charge_offence_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.charge_offence_counts(_t(spark, root, _C, "CRASH_ID", "CHARGE"))
+
+
+def late_row_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Answers 1 to 10 with and without rows loaded more than 30 days after the crash."""
+    every = {t: _t(spark, root, t, *N.columns_used(t)) for t in (_P, _U, _C, _D)}
+    first = stored(_t(spark, root, _U, "CRASH_ID", "CRASH_TS").groupBy("CRASH_ID").agg(F.min("CRASH_TS").alias("crashed")),
+                   "first-reports")
+    timed = {t: _t(spark, root, t, *{*N.columns_used(t), "CRASH_ID", "LOAD_TS"}) for t in every}
+    return N.late_row_impact(every, {t: stored(N.on_time(rows, first), f"on-time-{t}") for t, rows in timed.items()})
+
+
+def linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
+    return H.linked_crash_groups(_t(spark, root, _U, "CRASH_ID", "VIN"))
+
+
+def crash_month_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return H.crash_month_revisions(_t(spark, root, _U, *UNIT_KEY, "CRASH_TS", "LOAD_TS", "TOT_INJRY_CNT", "DEATH_CNT"))

@@ -35,19 +35,31 @@ class BatchLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _committed(self, kind: str) -> dict[int, str]:
-        chosen: dict[int, str] = {}
+    def _folders(self, kind: str) -> dict[int, list[str]]:
+        """The folders of each batch id, committed or not, from one listing."""
+        found: dict[int, list[str]] = {}
         for name in sorted(list_subdirs(self.spark, self.path)):
             m = _NAME.match(name)
-            if not m or m.group(1) != kind:
-                continue
-            batch = int(m.group(2))
-            if batch not in chosen and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                chosen[batch] = f"{self.path}/{name}"
-        return chosen
+            if m and m.group(1) == kind:
+                found.setdefault(int(m.group(2)), []).append(f"{self.path}/{name}")
+        return found
+
+    def _committed(self, folders: list[str]) -> str | None:
+        """The first of one batch's folders whose write was committed."""
+        return next((f for f in folders if path_exists(self.spark, f"{f}/_SUCCESS")), None)
+
+    def _newest_snapshot(self) -> tuple[int, str | None]:
+        for batch, folders in sorted(self._folders("snapshot").items(), reverse=True):
+            if path := self._committed(folders):
+                return batch, path
+        return -1, None
+
+    def _batches_after(self, batch: int) -> dict[int, str]:
+        found = {b: self._committed(f) for b, f in self._folders("batch").items() if b > batch}
+        return {b: path for b, path in found.items() if path}
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed("batch"):
+        if self._committed(self._folders("batch").get(batch_id, [])):
             df.write.format("noop").mode("overwrite").save()
             return
         target = f"{self.path}/batch_{batch_id:012d}_{uuid.uuid4().hex[:12]}"
@@ -62,17 +74,16 @@ class BatchLog:
 
         After a compaction, the snapshot's rows stand for every batch up to it.
         """
-        snapshots = self._committed("snapshot")
-        upto = max(snapshots, default=-1)
-        paths = [p for b, p in self._committed("batch").items() if b > upto]
+        upto, snapshot = self._newest_snapshot()
+        paths = list(self._batches_after(upto).values())
         parts = []
         if paths:
             df = self.spark.read.schema(self.schema).parquet(*paths)
             batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_(\d{12})_", 1).cast("long")
             parts.append(df.select(*self.schema.fieldNames(), batch.alias("_batch")))
-        if snapshots:
+        if snapshot:
             with_batch = T.StructType(self.schema.fields + [T.StructField("_batch", T.LongType())])
-            parts.append(self.spark.read.schema(with_batch).parquet(snapshots[upto]))
+            parts.append(self.spark.read.schema(with_batch).parquet(snapshot))
         if not parts:
             return self._empty()
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -84,12 +95,10 @@ class BatchLog:
         resolve to, e.g. the latest row per key. Returns the batch id the
         snapshot stands for, or None when there is nothing to fold.
         """
-        batches = self._committed("batch")
-        if not batches:
-            return None
-        newest = max(batches)
-        if newest in self._committed("snapshot"):
-            return newest
+        upto, snapshot = self._newest_snapshot()
+        newest = max(self._batches_after(upto), default=None)
+        if newest is None:
+            return upto if snapshot else None
         folded = resolve(self.read().where(F.col("_batch") <= newest))
         target = f"{self.path}/snapshot_{newest:012d}_{uuid.uuid4().hex[:12]}"
         folded.write.mode("errorifexists").parquet(target)

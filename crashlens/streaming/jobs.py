@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions.labels import has_valid_licence, is_motorcycle
+from crashlens.functions.labels import flag, has_valid_licence, is_motorcycle
 from crashlens.functions.time import utc_date
 from crashlens.operators.ranking import top_k
+from crashlens.operators.snapshots import SnapshotTable
 from crashlens.plans.versions import UNIT_COLUMNS, latest_by_key
 from crashlens.schema import UNIT_KEY, schema_of
 from crashlens.streaming.batch_log import BatchLog
@@ -32,13 +33,15 @@ def _log(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -
     return BatchLog(spark, f"{state_dir}/{name}", schema)
 
 
-def _run_to_log(updates: DataFrame, state_dir: str, name: str = "log",
+def _run_to_log(updates: DataFrame, state_dir: str, keys: list[str], name: str = "log",
                 mode: str = "update") -> None:
+    """Log the changed rows of every micro-batch, then fold the log to one row per key."""
     spark = updates.sparkSession
     log = _log(spark, state_dir, name, updates.schema)
     writer = (updates.writeStream.outputMode(mode)
               .foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
     run_available(writer, f"{state_dir}/checkpoint")
+    compact_current(spark, state_dir, updates.schema, keys, name)
 
 
 def _current(spark: SparkSession, state_dir: str, schema: T.StructType, keys: list[str],
@@ -52,8 +55,8 @@ def compact_current(spark: SparkSession, state_dir: str, schema: T.StructType,
                     keys: list[str], name: str = "log") -> int | None:
     """Fold a running aggregate's log into a snapshot of its latest row per key.
 
-    A maintenance step to run between triggers (or from a scheduler); reads
-    after it touch the snapshot and the micro-batches that follow it only.
+    Every run ends with it; reads touch the snapshot and the micro-batches that
+    follow it only.
     """
     log = _log(spark, state_dir, name, schema)
     return log.compact(lambda rows: latest_by_key(rows, keys, "_batch"))
@@ -82,8 +85,9 @@ def run_latest_unit_versions(units: DataFrame, state_dir: str) -> None:
     """Upsert arriving unit rows by unit key: keep the row with the latest LOAD_TS.
 
     Each micro-batch is reduced to its latest row per key and appended to the
-    log; the stored table is resolved on read with ties going to the row
-    stored first, so an older or equally old late row never replaces a newer one.
+    log; the run ends by folding the log into a table with one row per key. Ties
+    go to the row stored first, so an older or equally old late row never
+    replaces a newer one.
     """
     batch_latest = units.select(*UNIT_COLUMNS)
     spark = units.sparkSession
@@ -94,6 +98,7 @@ def run_latest_unit_versions(units: DataFrame, state_dir: str) -> None:
 
     writer = batch_latest.writeStream.outputMode("append").foreachBatch(upsert)
     run_available(writer, f"{state_dir}/checkpoint")
+    compact_latest_unit_versions(spark, state_dir)
 
 
 def _resolve_unit_upserts(rows: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def run_male_fatality_crashes(persons: DataFrame, state_dir: str) -> None:
     """Running sum of DEATH_CNT of MALE rows per crash, in the state store."""
     sums = (persons.where(F.col("PRSN_GNDR_ID") == "MALE").groupBy("CRASH_ID")
             .agg(F.sum("DEATH_CNT").cast("bigint").alias("total_deaths")))
-    _run_to_log(sums, state_dir)
+    _run_to_log(sums, state_dir, ["CRASH_ID"])
 
 
 _MALE_SCHEMA = T.StructType([T.StructField("CRASH_ID", T.LongType()),
@@ -137,7 +142,7 @@ def run_two_wheeler_count(units: DataFrame, state_dir: str) -> None:
     """Exact distinct motorcycle VINs: the state store remembers every VIN seen."""
     counts = (units.where(is_motorcycle() & F.col("VIN").isNotNull()).select("VIN")
               .dropDuplicates(["VIN"]).groupBy().agg(F.count(F.lit(1)).alias("count")))
-    _run_to_log(counts.withColumn("_k", F.lit(0)), state_dir)
+    _run_to_log(counts.withColumn("_k", F.lit(0)), state_dir, ["_k"])
 
 
 def two_wheeler_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -196,7 +201,7 @@ def run_daily_crash_counts(units: DataFrame, state_dir: str) -> None:
     """Per UTC crash day and crash: unit rows and deaths, late rows included."""
     per_crash = (units.groupBy(utc_date("CRASH_TS").alias("day"), "CRASH_ID")
                  .agg(F.count(F.lit(1)).alias("unit_rows"), F.sum("DEATH_CNT").alias("deaths")))
-    _run_to_log(per_crash, state_dir)
+    _run_to_log(per_crash, state_dir, ["day", "CRASH_ID"])
 
 
 _DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("CRASH_ID", T.LongType()),
@@ -242,7 +247,7 @@ def daily_crash_counts_watermarked_result(spark: SparkSession, state_dir: str) -
 
 def run_charge_text_counts(charges: DataFrame, state_dir: str) -> None:
     per_crash = charges.groupBy("CHARGE", "CRASH_ID").agg(F.count(F.lit(1)).alias("charges"))
-    _run_to_log(per_crash, state_dir)
+    _run_to_log(per_crash, state_dir, ["CHARGE", "CRASH_ID"])
 
 
 def charge_text_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -260,7 +265,7 @@ def run_top_alcohol_zips(persons: DataFrame, state_dir: str) -> None:
     """Running count of 'Positive' rows for every postal code (not only the top five)."""
     counts = (persons.where((F.col("PRSN_ALC_RSLT_ID") == "Positive") & F.col("DRVR_ZIP").isNotNull())
               .groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("Crashes")))
-    _run_to_log(counts, state_dir)
+    _run_to_log(counts, state_dir, ["DRVR_ZIP"])
 
 
 def top_alcohol_zips_result(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
@@ -268,6 +273,60 @@ def top_alcohol_zips_result(spark: SparkSession, state_dir: str, k: int = 5) ->
                            T.StructField("Crashes", T.LongType())])
     return top_k(_current(spark, state_dir, schema, ["DRVR_ZIP"]), k, "Crashes", "DRVR_ZIP")
 
+# ------------------------------------------------------------------ crash summary
+
+_ARRIVED_SCHEMA = ("CRASH_ID long, source string, UNIT_NBR int, row_count long, deaths long, injuries long, "
+                   "fled int, first_crash_ts timestamp")
+
+
+def run_crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame,
+                      state_dir: str) -> None:
+    """Keep one summary row per crash from four tables that arrive in any order.
+
+    The four streams are one stream of rows that name their table. Its running
+    sums per crash, table and unit wait in the state store for as long as it
+    takes until the crash's first unit arrives. Each run ends by storing the
+    summary as a new version of ``<state_dir>/summary``.
+    """
+    def arrived(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select("CRASH_ID", F.lit(source).alias("source"), F.lit(None).cast("int").alias("UNIT_NBR"),
+                           F.lit(None).cast("int").alias("DEATH_CNT"), F.lit(None).cast("int").alias("TOT_INJRY_CNT"),
+                           F.lit(None).cast("string").alias("VEH_HNR_FL"), F.lit(None).cast("timestamp").alias("CRASH_TS"))
+
+    own = units.select("CRASH_ID", F.lit("units").alias("source"), "UNIT_NBR", "DEATH_CNT", "TOT_INJRY_CNT",
+                       "VEH_HNR_FL", "CRASH_TS")
+    rows = (own.unionByName(arrived(persons, "persons")).unionByName(arrived(charges, "charges"))
+            .unionByName(arrived(damages, "damages")))
+    sums = (rows.groupBy("CRASH_ID", "source", "UNIT_NBR")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("DEATH_CNT").alias("deaths"),
+                 F.sum("TOT_INJRY_CNT").alias("injuries"), F.max(flag(F.col("VEH_HNR_FL") == "Y")).alias("fled"),
+                 F.min("CRASH_TS").alias("first_crash_ts")))
+    _run_to_log(sums, state_dir, ["CRASH_ID", "source", "UNIT_NBR"])
+    SnapshotTable(units.sparkSession, f"{state_dir}/summary").commit(_summed_up(units.sparkSession, state_dir))
+
+
+def _summed_up(spark: SparkSession, state_dir: str) -> DataFrame:
+    schema = T.StructType.fromDDL(_ARRIVED_SCHEMA)
+    current = _current(spark, state_dir, schema, ["CRASH_ID", "source", "UNIT_NBR"])
+
+    def rows_of(source: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("source") == source, F.col("row_count"))), F.lit(0)).cast("bigint")
+
+    return (current.groupBy("CRASH_ID")
+            .agg(rows_of("units").alias("unit_rows"),
+                 F.sum(flag(F.col("source") == "units")).cast("bigint").alias("units"),
+                 rows_of("persons").alias("person_rows"), rows_of("charges").alias("charge_rows"),
+                 F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
+                 F.coalesce(F.sum("injuries"), F.lit(0)).cast("bigint").alias("injuries"),
+                 (F.coalesce(F.max("fled"), F.lit(0)) == 1).alias("any_hit_and_run"),
+                 (rows_of("damages") > 0).alias("has_damaged_property"), F.min("first_crash_ts").alias("first_crash_ts"))
+            .where("unit_rows > 0"))
+
+
+def crash_summary_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored summary: one row per crash that has a unit."""
+    return SnapshotTable(spark, f"{state_dir}/summary").current()
+
 # ------------------------------------------------------------------ validation
 
 

@@ -8,8 +8,10 @@ import pytest
 
 from crashlens import queries as q
 from crashlens.plans import analyses as A
+from crashlens.plans import answers as N
 from crashlens.plans import approx as X
 from crashlens.plans import exploration as E
+from crashlens.plans import histories as H
 from crashlens.plans import ingest as I
 from crashlens.plans import jobs as J
 from crashlens.plans import quality as Q
@@ -76,6 +78,9 @@ CASES = {
     "load_crash_tables": (q.load_crash_tables, I.LOAD_CRASH_TABLES_SQL),
     "charges_csv_round_trip": (q.charges_csv_round_trip, I.CHARGES_CSV_ROUND_TRIP_SQL),
     "run_all_analyses": (q.run_all_analyses, J.RUN_ALL_ANALYSES_SQL),
+    "late_row_impact": (q.late_row_impact, N.LATE_ROW_IMPACT_SQL),
+    "linked_crash_groups": (q.linked_crash_groups, H.LINKED_CRASH_GROUPS_SQL),
+    "crash_month_revisions": (q.crash_month_revisions, H.CRASH_MONTH_REVISIONS_SQL),
     "run_configured_analysis": (q.run_configured_analysis, J.RUN_CONFIGURED_ANALYSIS_SQL),
 }
 
