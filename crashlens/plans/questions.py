@@ -31,7 +31,7 @@ WHERE contains(u.VEH_BODY_STYL_ID, 'MOTORCYCLE')
 """
 
 
-def _killed_unbelted_drivers(persons: DataFrame) -> DataFrame:
+def _drivers_killed_without_airbag(persons: DataFrame) -> DataFrame:
     return persons.where((F.col("PRSN_TYPE_ID") == "DRIVER")
                          & (F.col("PRSN_INJRY_SEV_ID") == "KILLED")
                          & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
@@ -45,7 +45,7 @@ def fatal_no_airbag_own_unit_makes(persons: DataFrame, units: DataFrame, k: int
     """
     vehicles = (units.where(F.col("VEH_MAKE_ID").isNotNull() & (F.col("VEH_MAKE_ID") != "NA"))
                 .select(*UNIT_KEY, "VEH_MAKE_ID").distinct())
-    own = having_key(vehicles, _killed_unbelted_drivers(persons), UNIT_KEY)
+    own = having_key(vehicles, _drivers_killed_without_airbag(persons), UNIT_KEY)
     counts = own.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, k, "count", "VEH_MAKE_ID")
 

@@ -380,16 +380,17 @@ def charge_offence_counts(charges: DataFrame) -> DataFrame:
 
     offence is ``charge_offence(CHARGE)`` (NULL for a NULL text); charges
     counts rows, crashes the distinct crashes and variants the distinct
-    non-NULL stored texts folded into the offence. The rows are first reduced
-    to distinct (offence, text, crash) with their counts, so a common offence
-    is pre-aggregated in every task before its shuffle.
+    non-NULL stored texts folded into the offence. Crashes and texts are made
+    distinct separately, each pre-aggregated in every task before its shuffle.
     """
-    triples = (charges.select("CRASH_ID", "CHARGE", charge_offence("CHARGE").alias("offence"))
-               .groupBy("offence", "CHARGE", "CRASH_ID").agg(F.count(F.lit(1)).alias("_n")))
-    return (triples.groupBy("offence")
-            .agg(F.sum("_n").cast("bigint").alias("charges"),
-                 F.count_distinct("CRASH_ID").alias("crashes"),
-                 F.count_distinct("CHARGE").alias("variants")))
+    nothing = F.lit(0).cast("bigint")
+    offence = charge_offence("CHARGE").alias("offence")
+    crashes = (charges.groupBy(offence, "CRASH_ID").agg(F.count(F.lit(1)).alias("charges"))
+               .select("offence", "charges", F.lit(1).alias("crashes"), nothing.alias("variants")))
+    texts = (charges.where("CHARGE IS NOT NULL").select("CHARGE").distinct()
+             .select(offence, nothing.alias("charges"), F.lit(0).alias("crashes"), F.lit(1).cast("bigint").alias("variants")))
+    return (crashes.unionByName(texts).groupBy("offence")
+            .agg(*(F.sum(c).cast("bigint").alias(c) for c in ("charges", "crashes", "variants"))))
 
 
 CHARGE_OFFENCE_COUNTS_SQL = f"""

@@ -189,3 +189,36 @@ def test_replayed_micro_batch_is_applied_once(spark, scratch):
     run()
     got = rows_of(S.male_fatality_crashes_result(spark, os.path.join(scratch, "state"), threshold=0))
     assert got == [(0, 3), (1, 3), (2, 3), (3, 3)]
+
+
+def test_crash_summary_over_tables_in_any_order(spark, scratch):
+    tables = ["crash_units", "crash_persons", "unit_charges", "crash_damages"]
+    units = table(spark, "crash_units", [_unit(1, DEATH_CNT=1, VEH_HNR_FL="Y"), _unit(1), _unit(2, 3)])
+    persons = table(spark, "crash_persons", [_person(1), _person(1), _person(7)])
+    charges = table(spark, "unit_charges", [{"CRASH_ID": 1, "UNIT_NBR": None, "LOAD_TS": T0}])
+    damages = table(spark, "crash_damages", [{"CRASH_ID": 2, "LOAD_TS": T0}])
+    late = table(spark, "crash_units", [_unit(7, load_days=90, TOT_INJRY_CNT=2)])
+    none = [table(spark, t, []) for t in tables]
+    state = _waves(spark, scratch, None, [[none[0], persons, none[2], damages], [units, none[1], charges, none[3]],
+                                          [late, None, None, None]], S.run_crash_summary, tables)
+    want = R.crash_summary(units.unionByName(late), persons, charges, damages)
+    assert rows_of(S.crash_summary_result(spark, state)) == rows_of(want)
+
+
+def test_log_calls_do_not_grow_with_the_batches(spark, scratch, monkeypatch):
+    from crashlens.streaming import batch_log
+
+    calls = []
+    exists = batch_log.path_exists
+    monkeypatch.setattr(batch_log, "path_exists", lambda *a: calls.append(a) or exists(*a))
+    log = batch_log.BatchLog(spark, os.path.join(scratch, "log"), S._MALE_SCHEMA)
+    rows = spark.createDataFrame([(1, 1)], S._MALE_SCHEMA)
+    made = []
+    for batch in range(6):
+        calls.clear()
+        log.write(rows, batch)
+        log.compact(lambda found: V.latest_by_key(found, ["CRASH_ID"], "_batch"))
+        log.read()
+        made.append(len(calls))
+    assert made[1:] == made[1:2] * 5
+    assert log.read().count() == 1
