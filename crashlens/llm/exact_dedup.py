@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import stored, texts_of
+from crashlens.llm.tables import texts_of
+from crashlens.operators.sets import join_group_values
+from crashlens.sources.tables import stored
 
 BLOCK_BYTES = 16384
 
@@ -92,9 +94,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     (keep_id is then NULL). An empty table gives an empty result.
     """
     named = stored(name_texts(docs, id_col, text_col, block_bytes), "named-texts")
-    groups = (named.groupBy("level", "name")
-              .agg(F.max(F.struct("doc_id", "row_id")).alias("keeper"), F.count("*").alias("group_size")))
-    return (named.join(groups, ["level", "name"])
+    groups = stored(named.groupBy("level", "name")
+                    .agg(F.max(F.struct("doc_id", "row_id")).alias("keeper"), F.count("*").alias("group_size")), "text-groups")
+    return (join_group_values(named, groups, ["level", "name"], "group_size")
             .select("doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
                     (F.col("row_id") == F.col("keeper.row_id")).alias("kept"), "text_sha256"))
 

@@ -8,9 +8,13 @@ probability Jaccard similarity of the two weighted sets.
 
 Bands of registers propose pairs. In each band the members are compared with one
 leader instead of with each other, and every proposed pair is checked by the
-exact Jaccard similarity of the two shingle sets. Members of one band that are
-still in different classes afterwards are then compared with each other, so that
-no link is lost and a large group of copies never makes all of its pairs.
+exact Jaccard similarity of the two shingle sets.
+
+Members of one band may be alike without being like their leader. Two such texts
+must differ from the leader in the same way: they share more than half of the
+shingles by which the less changed one differs from it. So only members that have
+one of these few differences in common are compared, no link is lost, and a large
+group of copies never makes all of its pairs.
 """
 
 from __future__ import annotations
@@ -23,9 +27,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.components import connected_components
-from crashlens.llm.tables import stored, texts_of
+from crashlens.llm.tables import texts_of
 from crashlens.llm.words import chunks, mix, shingle_counts, step
+from crashlens.operators.components import connected_components
+from crashlens.operators.sets import join_group_values
+from crashlens.sources.tables import stored
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996.
@@ -92,13 +98,55 @@ def _similarity(shingle_words: int):
     return run
 
 
-def jaccard(pairs: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The exact Jaccard similarity of the shingle sets of each pair (a, b) of doc_ids."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = stored(texts.join(used, "doc_id", "left_semi"), "pair-texts")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_similarity(shingle_words), "a long, b long, similarity double"))
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+
+
+def jaccard(pairs: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The exact Jaccard similarity of the shingle sets of each pair (a, b) of doc_ids."""
+    return _with_texts(pairs, texts).mapInArrow(_similarity(shingle_words), "a long, b long, similarity double")
+
+
+def _differences(shingle_words: int, threshold: float):
+    """The shingles by which a text (a) differs from its leader (b), as keys that name the leader, too.
+
+    Say x is not alike to leader b, but alike to y. With D for the number of
+    differences between two sets, alike means D <= r * (sum of sizes), where
+    r = (1 - threshold) / (1 + threshold). The differences of x and y from b then
+    have at least (D(x, b) + D(y, b) - D(x, y)) / 2 members in common, which is more
+    than (D(y, b) + r * (|b| - |y|)) / 2. Hence x has one of any so many differences
+    of y that fewer than this number are left out. Those are marked ``asked``,
+    shingles that y added first, as few other texts have them.
+    """
+    ratio = (1 - threshold) / (1 + threshold)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text_a"):
+            n = batch.num_rows
+            a, of_a, _ = shingle_counts(batch.column("text_a"), shingle_words)
+            b, of_b, _ = shingle_counts(batch.column("text_b"), shingle_words)
+            in_a, in_b = mix(a + mix(of_a.astype(np.uint64))), mix(b + mix(of_b.astype(np.uint64)))
+            added, removed = ~np.isin(in_a, in_b), ~np.isin(in_b, in_a)
+            owner = np.concatenate([of_a[added], of_b[removed]])
+            order = np.argsort(owner, kind="stable")
+            owner, found = owner[order], np.concatenate([a[added], b[removed]])[order]
+            differ = np.bincount(owner, minlength=n)
+            grown = np.bincount(of_b, minlength=n) - np.bincount(of_a, minlength=n)
+            common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6) + 1, 1)
+            place = np.arange(len(owner)) - (np.cumsum(differ) - differ)[owner]
+            asked = place <= (differ - common)[owner]
+            apart = batch.column("apart").to_numpy(zero_copy_only=False)[owner]
+            used = asked | apart
+            leader = batch.column("b").to_numpy().view(np.uint64)[owner]
+            rows = pa.array(owner[used])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(found + mix(leader))[used].view(np.int64)), batch.column("a").take(rows),
+                 batch.column("class").take(rows), pa.array(asked[used]), pa.array(apart[used])],
+                ["difference", "doc_id", "class", "asked", "apart"])
+    return run
 
 
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
@@ -110,15 +158,29 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), (-F.col("top.least")).alias("b")).where("a <> b").distinct())
 
 
-def _pairs_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of one band whose members are in different classes."""
-    placed = (members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("class")))
-    mixed = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
-    placed = stored(placed.join(mixed.select("band"), "band", "left_semi"), "open-bands")
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
-    return (placed.join(other, "band").where("class < class_b")
-            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+def _pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
+                          shingle_words: int, threshold: float) -> DataFrame:
+    """Pairs with a common leader that may be alike and are in different classes.
+
+    ``tried`` has the pairs of a member (a) and its leader (b).
+    """
+    def placed(pairs: DataFrame, column: str, name: str) -> DataFrame:
+        return (pairs.join(classes.select(F.col("node").alias(column), "component"), column, "left")
+                .withColumn(name, F.coalesce("component", column)).drop("component"))
+
+    led = placed(placed(tried.select("a", "b"), "a", "class"), "b", "of_leader")
+    led = stored(led.select("a", "b", "class", (F.col("class") != F.col("of_leader")).alias("apart")), "led-classes")
+    mixed = led.groupBy("b").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 AND any")
+    found = stored(_with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
+        _differences(shingle_words, threshold),
+        "difference long, doc_id long, class long, asked boolean, apart boolean"), "differences")
+    # A difference that only one class has can't lead to a pair.
+    shared = found.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
+    found = stored(found.join(shared.select("difference"), "difference", "left_semi"), "shared-differences")
+    one = found.where("apart").select("difference", F.col("doc_id").alias("a"), F.col("class").alias("class_a"))
+    other = found.where("asked").select("difference", F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
+    return (one.join(other, "difference").where("class_a <> class_b")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = F.col("similarity") >= threshold
     tried = stored(jaccard(stored(_pairs_with_leaders(members), "led-pairs"), named, shingle_words), "led-links")
     links = tried.where(alike).select("a", "b").distinct()
-    left = _pairs_across_classes(members, connected_components(links))
+    left = _pairs_across_classes(tried, connected_components(links), named, shingle_words, threshold)
     left = stored(left.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
                             ["a", "b"], "left_anti"), "open-pairs")
     more = jaccard(left, named, shingle_words).where(alike).select("a", "b")
@@ -159,10 +221,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
     placed = stored(placed, "near-classes")
-    sizes = placed.groupBy("class_id").agg(F.count("*").alias("class_size"))
+    sizes = stored(placed.groupBy("class_id").agg(F.count("*").alias("class_size")), "class-sizes")
     unnamed = texts.where("doc_id IS NULL").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"))
-    return (placed.join(sizes, "class_id")
+    return (join_group_values(placed, sizes, ["class_id"], "class_size")
             .select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
             .unionByName(unnamed))
 

@@ -1,24 +1,10 @@
-"""Written intermediate tables and the reading of documents, shared by the operators."""
+"""The reading of documents, shared by the operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.session import fresh_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once below the shared folder and read back.
-
-    Cuts the lineage: what follows a lost executor is read again from shared
-    storage, and values that depend on the order of rows stay as written.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")

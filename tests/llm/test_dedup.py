@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from crashlens.llm.components import connected_components
+from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crashlens.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
 from crashlens.llm.paragraph_dedup import bands_for, paragraphs, repeated_passages
@@ -69,8 +69,9 @@ def test_near_duplicates_equal_brute_force(spark):
     for family in range(12):
         base = [f"w{draw.randrange(900)}" for _ in range(120)]
         for copy in range(12):
-            words = list(base)
-            for _ in range(copy // 2):
+            # In every third family copies are made of copies, so that most are alike to a few others only.
+            words = texts[-1].split() if copy and family % 3 == 0 else list(base)
+            for _ in range(2 if family % 3 == 0 else copy // 2):
                 words[draw.randrange(len(words))] = f"new{draw.randrange(9999)}"
             texts.append(" ".join(words))
     sets = [_shingles(t) for t in texts]
