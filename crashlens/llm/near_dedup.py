@@ -14,7 +14,8 @@ Members of one band may be alike without being like their leader. Two such texts
 must differ from the leader in the same way: they share more than half of the
 shingles by which the less changed one differs from it. So only members that have
 one of these few differences in common are compared, no link is lost, and a large
-group of copies never makes all of its pairs.
+group of copies never makes all of its pairs. A short sketch of each member's
+differences rules out most of the remaining pairs before their texts are read.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from crashlens.sources.tables import stored
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996.
 BANDS, BAND_ROWS = 20, 5
+#: 64-bit words in the sketch of a text's differences from its leader.
+SKETCH_WORDS = 8
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
@@ -120,6 +123,10 @@ def _differences(shingle_words: int, threshold: float):
     than (D(y, b) + r * (|b| - |y|)) / 2. Hence x has one of any so many differences
     of y that fewer than this number are left out. Those are marked ``asked``,
     shingles that y added first, as few other texts have them.
+
+    ``sketch`` tells for each of its bits whether an odd number of differences
+    fall on it. What x and y don't share is what their differences from b don't
+    share, so D(x, y) is at least the number of bits in which their sketches differ.
     """
     ratio = (1 - threshold) / (1 + threshold)
 
@@ -136,6 +143,10 @@ def _differences(shingle_words: int, threshold: float):
             differ = np.bincount(owner, minlength=n)
             grown = np.bincount(of_b, minlength=n) - np.bincount(of_a, minlength=n)
             common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6) + 1, 1)
+            bits = 64 * SKETCH_WORDS
+            fallen = np.bincount(owner * bits + (found % np.uint64(bits)).astype(np.int64), minlength=n * bits)
+            sketches = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
+            sketches = pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32), sketches)
             place = np.arange(len(owner)) - (np.cumsum(differ) - differ)[owner]
             asked = place <= (differ - common)[owner]
             apart = batch.column("apart").to_numpy(zero_copy_only=False)[owner]
@@ -144,8 +155,9 @@ def _differences(shingle_words: int, threshold: float):
             rows = pa.array(owner[used])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(mix(found + mix(leader))[used].view(np.int64)), batch.column("a").take(rows),
-                 batch.column("class").take(rows), pa.array(asked[used]), pa.array(apart[used])],
-                ["difference", "doc_id", "class", "asked", "apart"])
+                 batch.column("class").take(rows), pa.array(asked[used]), pa.array(apart[used]),
+                 pa.array(np.bincount(of_a, minlength=n)).take(rows), sketches.take(rows)],
+                ["difference", "doc_id", "class", "asked", "apart", "size", "sketch"])
     return run
 
 
@@ -173,13 +185,18 @@ def _pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame
     mixed = led.groupBy("b").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 AND any")
     found = stored(_with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
         _differences(shingle_words, threshold),
-        "difference long, doc_id long, class long, asked boolean, apart boolean"), "differences")
+        "difference long, doc_id long, class long, asked boolean, apart boolean, size long, sketch array<long>"), "differences")
     # A difference that only one class has can't lead to a pair.
     shared = found.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
     found = stored(found.join(shared.select("difference"), "difference", "left_semi"), "shared-differences")
-    one = found.where("apart").select("difference", F.col("doc_id").alias("a"), F.col("class").alias("class_a"))
-    other = found.where("asked").select("difference", F.col("doc_id").alias("b"), F.col("class").alias("class_b"))
-    return (one.join(other, "difference").where("class_a <> class_b")
+
+    def side(marked: str, name: str) -> DataFrame:
+        return found.where(marked).select("difference", F.col("doc_id").alias(name),
+                                          *(F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "sketch")))
+
+    unlike = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b")) + 1e-6
+    return (side("apart", "a").join(side("asked", "b"), "difference").where("class_a <> class_b").where(unlike <= most)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
