@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     out.write.mode(mode).options(**_WRITE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV with a header as all-text columns named by the header.
+def paths_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
+    """The files of ``path`` in groups with the same header line; ``path`` itself when all have one.
+
+    With more than one file this reads the lines of all files once.
+    """
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [path]
+    firsts = (lines.where("_metadata.file_block_start = 0 AND value <> ''")
+              .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+              .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    groups = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).sort("header").collect()
+    return [path] if len(groups) < 2 else [[unquote(f) for f in g["files"]] for g in groups]
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header as all-text columns named by the header, which all files share.
 
     NULL comes back as NULL and the empty string as the empty string. With
     ``multi_line`` a quoted value may span lines, and each file is read by one
@@ -105,11 +121,13 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
                    columns: list[str] | None = None) -> CsvLoad:
     """Read a CSV export of ``table``, binding ``columns`` (default all declared) by header name.
 
-    Extra columns are ignored and column order does not matter. A wanted
-    column absent from the header raises MissingColumnError.
+    Extra columns are ignored and column order does not matter; each file is
+    bound by its own header. A wanted column absent from a header raises
+    MissingColumnError.
     """
-    raw = read_csv_text(spark, path, multi_line)
-    return bind_text_columns(raw, table, columns)
+    loads = [bind_text_columns(read_csv_text(spark, files, multi_line), table, columns)
+             for files in paths_by_header(spark, path)]
+    return CsvLoad(table=table, flagged=union_all([load.flagged for load in loads]))
 
 
 def bind_text_columns(raw: DataFrame, table: str, columns: list[str] | None = None) -> CsvLoad:

@@ -41,6 +41,25 @@ def test_binds_by_header_name_with_extra_and_reordered_columns(spark, scratch):
     assert rows_of(back) == [(7, "NONE", dt.datetime(2024, 1, 1, 0, 0, 0, 1))]
 
 
+def test_each_file_is_bound_by_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "two exports")
+    os.mkdir(folder)
+    # Made-up exports of one table whose columns are in different order.
+    for name, text in {"a.csv": "CRASH_ID,DAMAGED_PROPERTY,LOAD_TS\n1,FENCE,2024-01-01T00:00:00Z\n",
+                       "b.csv": "LOAD_TS,NOTE,CRASH_ID,DAMAGED_PROPERTY\n2024-01-02 00:00:00,x,2,\"two\nlines\"\n",
+                       "c.csv": "CRASH_ID,DAMAGED_PROPERTY,LOAD_TS\n3,,2024-01-03T00:00:00Z\n"}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    load = read_csv_table(spark, folder, "crash_damages")
+    assert sorted(rows_of(load.typed)) == [(1, "FENCE", dt.datetime(2024, 1, 1)), (2, "two\nlines", dt.datetime(2024, 1, 2)),
+                                           (3, None, dt.datetime(2024, 1, 3))]
+    assert load.quarantine.count() == 0
+    with open(os.path.join(folder, "d.csv"), "w", encoding="utf-8") as fh:
+        fh.write("CRASH_ID,LOAD_TS\n4,2024-01-04T00:00:00Z\n")
+    with pytest.raises(MissingColumnError, match="crash_damages.*DAMAGED_PROPERTY"):
+        read_csv_table(spark, folder, "crash_damages")
+
+
 def test_bad_numbers_are_quarantined_not_raised(spark, scratch):
     # Deliberately broken numeric and timestamp fields, made up for the test.
     df = spark.createDataFrame([("12", "NONE", ""), ("abc", "FENCE", "not a time")],
