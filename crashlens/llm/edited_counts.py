@@ -10,7 +10,7 @@ longer such a place, and the sums above them are brought up to date.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +71,9 @@ def edited(text: str, edits: list[dict]) -> str:
     return "".join([*out, text[at:]])
 
 
-def apply_edits(text: str, chars: np.ndarray, tokens: np.ndarray, edits: list[dict],
-                vocabulary: Vocabulary) -> tuple[str, np.ndarray, np.ndarray, int]:
-    """The new text, its two trees, and how many characters were encoded again.
+def plan_edits(text: str, chars: np.ndarray, tokens: np.ndarray, edits: list[dict]
+               ) -> tuple[str, list[str], Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]:
+    """The new text, its pieces to encode again, and what makes its two trees from their token counts.
 
     Edits are sorted, don't overlap and name places in the old text.
     """
@@ -96,13 +96,24 @@ def apply_edits(text: str, chars: np.ndarray, tokens: np.ndarray, edits: list[di
     pieces = [new[moved[a]:moved[b]] for a, b in regions]
     if any(len(p) > 8 * LEAF_CHARS * (b - a) for p, (a, b) in zip(pieces, regions)):
         pieces = leaves_of(new)  # a leaf has grown too long: cut the text anew
-        return (new, tree_of(np.array([*map(len, pieces)])), tree_of(count_all(pieces, vocabulary)), len(new))
-    chars, tokens = chars.copy(), tokens.copy()
-    for piece, count, (a, b) in zip(pieces, count_all(pieces, vocabulary).tolist() if pieces else [], regions):
-        for leaf in range(a, b):
-            put(chars, leaf, len(piece) if leaf == a else 0)
-            put(tokens, leaf, count if leaf == a else 0)
-    return new, chars, tokens, sum(map(len, pieces))
+        return new, pieces, lambda counts: (tree_of(np.array([*map(len, pieces)])), tree_of(counts))
+
+    def updated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        new_chars, new_tokens = chars.copy(), tokens.copy()
+        for piece, count, (a, b) in zip(pieces, counts.tolist(), regions):
+            for leaf in range(a, b):
+                put(new_chars, leaf, len(piece) if leaf == a else 0)
+                put(new_tokens, leaf, count if leaf == a else 0)
+        return new_chars, new_tokens
+
+    return new, pieces, updated
+
+
+def apply_edits(text: str, chars: np.ndarray, tokens: np.ndarray, edits: list[dict],
+                vocabulary: Vocabulary) -> tuple[str, np.ndarray, np.ndarray, int]:
+    """The new text, its two trees, and how many characters were encoded again."""
+    new, pieces, updated = plan_edits(text, chars, tokens, edits)
+    return (new, *updated(count_all(pieces, vocabulary) if pieces else np.zeros(0, np.int64)), sum(map(len, pieces)))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -146,13 +157,18 @@ def recount(counted: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_col):
-            rows = []
+            plans = []
             for text, chars, tokens, edits in zip(*(batch.column(c).to_pylist() for c in (
                     text_col, "char_sums", "token_sums", edits_col))):
                 trees = np.array(chars), np.array(tokens)
-                rows.append(apply_edits(text or "", *trees, edits, vocabulary_of(shared)) if edits
-                            else (text, *trees, 0))
-            texts, chars, tokens, encoded = zip(*rows)
+                plans.append(plan_edits(text or "", *trees, edits) if edits else (text, [], lambda _, same=trees: same))
+            texts, pieces, finish = zip(*plans)
+            # The pieces of all texts are encoded in one go.
+            again = [p for own in pieces for p in own]
+            counts = count_all(again, vocabulary_of(shared)) if again else np.zeros(0, np.int64)
+            parts = np.split(counts, np.cumsum([*map(len, pieces)])[:-1])
+            chars, tokens = zip(*(f(part) for f, part in zip(finish, parts)))
+            encoded = [sum(map(len, own)) for own in pieces]
             yield _replaced(batch, **{text_col: pa.array(texts, batch.column(text_col).type)}, char_sums=_lists(chars),
                             token_sums=_lists(tokens), encoded_chars=pa.array(encoded, pa.int64()))
 
