@@ -142,7 +142,8 @@ def _differences(shingle_words: int, threshold: float):
             owner, found = owner[order], np.concatenate([a[added], b[removed]])[order]
             differ = np.bincount(owner, minlength=n)
             grown = np.bincount(of_b, minlength=n) - np.bincount(of_a, minlength=n)
-            common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6) + 1, 1)
+            # Without a change of size nothing is rounded, and one key more could be one that all texts have.
+            common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6 * (grown != 0)) + 1, 1)
             bits = 64 * SKETCH_WORDS
             fallen = np.bincount(owner * bits + (found % np.uint64(bits)).astype(np.int64), minlength=n * bits)
             sketches = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
@@ -170,7 +171,7 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), (-F.col("top.least")).alias("b")).where("a <> b").distinct())
 
 
-def _pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
+def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
                           shingle_words: int, threshold: float) -> DataFrame:
     """Pairs with a common leader that may be alike and are in different classes.
 
@@ -227,7 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = F.col("similarity") >= threshold
     tried = stored(jaccard(stored(_pairs_with_leaders(members), "led-pairs"), named, shingle_words), "led-links")
     links = tried.where(alike).select("a", "b").distinct()
-    left = _pairs_across_classes(tried, connected_components(links), named, shingle_words, threshold)
+    left = pairs_across_classes(tried, connected_components(links), named, shingle_words, threshold)
     left = stored(left.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
                             ["a", "b"], "left_anti"), "open-pairs")
     more = jaccard(left, named, shingle_words).where(alike).select("a", "b")

@@ -3,9 +3,9 @@
 A paragraph here is a sentence, with the very short ones before it; so a copied
 passage falls into the same paragraphs wherever it was pasted. Each has a hash of
 its words and MinHash keys of its word shingles. Paragraphs whose keys occur in
-no other document drop out first. Of the rest, those that share a key are
-compared by the exact Jaccard similarity of their shingles, and connected ones
-form a class. Neighbouring paragraphs of repeated classes make a passage.
+no other document drop out first. Of the rest, those that share a key and may be
+alike are compared by the exact Jaccard similarity of their shingles, and connected
+ones form a class. Neighbouring paragraphs of repeated classes make a passage.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, pack, ranges_for, unpack
-from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard
+from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard, pairs_across_classes
 from crashlens.llm.tables import texts_of
 from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
 from crashlens.operators.components import connected_components
@@ -164,6 +164,31 @@ def _shared_paragraphs(texts: DataFrame, keys: int) -> DataFrame:
         _shared_units, "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
 
 
+def alike_paragraphs(found: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Classes (node, component) of the hashes of paragraphs that are alike, but not equal.
+
+    ``found`` has doc_id, start, words, hash and bands of each paragraph. Those of
+    a band are compared with its shortest one. A frequent phrase brings unlike
+    paragraphs into one band; links among them are found by the shingles that they
+    share and the shortest one lacks.
+    """
+    banded = found.select("hash", "words", F.explode("bands").alias("band")).distinct()
+    least = F.struct("words", "hash")
+    leaders = (banded.groupBy("band").agg(F.min(least).alias("led"), F.max(least).alias("other")).where("led < other")
+               .select("band", F.col("led.hash").alias("b")))
+    pairs = stored(banded.join(leaders, "band").where("hash <> b").select(F.col("hash").alias("a"), "b").distinct(),
+                   "paragraph-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    samples = (found.join(wanted, "hash", "left_semi").groupBy("hash")
+               .agg(F.min(F.struct("doc_id", "start", "words")).alias("at")).select("hash", "at.*"))
+    written = stored(texts.join(samples, "doc_id").mapInArrow(_paragraph_texts, "doc_id long, text string"), "paragraph-texts")
+    alike = F.col("similarity") >= threshold
+    links = stored(jaccard(pairs, written).where(alike).select("a", "b"), "paragraph-links")
+    left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold)
+    more = jaccard(stored(left, "open-paragraph-pairs"), written).where(alike).select("a", "b")
+    return connected_components(links.unionByName(more))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       passage_words: int = PASSAGE_WORDS, threshold: float = THRESHOLD,
                       recall: float = RECALL) -> DataFrame:
@@ -178,17 +203,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
     found = _shared_paragraphs(texts, 1 + bands_for(threshold, recall))
 
-    banded = found.select("hash", F.explode("bands").alias("band")).distinct()
-    leaders = banded.groupBy("band").agg(F.min("hash").alias("b"), F.max("hash").alias("other")).where("b < other")
-    pairs = stored(banded.join(leaders, "band").where("hash <> b").select(F.col("hash").alias("a"), "b").distinct(),
-                   "paragraph-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    samples = (found.join(wanted, "hash", "left_semi").groupBy("hash")
-               .agg(F.min(F.struct("doc_id", "start", "words")).alias("at")).select("hash", "at.*"))
-    written = stored(texts.join(samples, "doc_id").mapInArrow(_paragraph_texts, "doc_id long, text string"), "paragraph-texts")
-    alike = jaccard(pairs, written).where(F.col("similarity") >= threshold).select("a", "b")
-    classes = connected_components(alike)
-
+    classes = alike_paragraphs(found, texts, threshold)
     placed = (found.select("doc_id", "start", "words", "hash").join(classes, found["hash"] == classes["node"], "left")
               .select("doc_id", "start", "words", F.coalesce("component", "hash").alias("class")))
     placed = stored(placed, "paragraph-classes")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crashlens.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
-from crashlens.llm.paragraph_dedup import bands_for, paragraphs, repeated_passages
+from crashlens.llm.paragraph_dedup import alike_paragraphs, bands_for, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
 
@@ -64,16 +64,8 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    draw, texts = random.Random(3), []
-    for family in range(12):
-        base = [f"w{draw.randrange(900)}" for _ in range(120)]
-        for copy in range(12):
-            # In every third family copies are made of copies, so that most are alike to a few others only.
-            words = texts[-1].split() if copy and family % 3 == 0 else list(base)
-            for _ in range(2 if family % 3 == 0 else copy // 2):
-                words[draw.randrange(len(words))] = f"new{draw.randrange(9999)}"
-            texts.append(" ".join(words))
+def _classes(texts):
+    """Brute force: the least index in each text's class."""
     sets = [_shingles(t) for t in texts]
     root = list(range(len(texts)))
 
@@ -84,9 +76,22 @@ def test_near_duplicates_equal_brute_force(spark):
         if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
             a, b = sorted((find(i), find(j)))
             root[b] = a
+    return [find(i) for i in range(len(texts))]
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    draw, texts = random.Random(3), []
+    for family in range(12):
+        base = [f"w{draw.randrange(900)}" for _ in range(120)]
+        for copy in range(12):
+            # In every third family copies are made of copies, so that most are alike to a few others only.
+            words = texts[-1].split() if copy and family % 3 == 0 else list(base)
+            for _ in range(2 if family % 3 == 0 else copy // 2):
+                words[draw.randrange(len(words))] = f"new{draw.randrange(9999)}"
+            texts.append(" ".join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(docs).collect()}
-    assert got == {i: find(i) for i in range(len(texts))}
+    assert got == dict(enumerate(_classes(texts)))
 
 
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
@@ -116,6 +121,21 @@ def test_a_pasted_passage_is_found_and_other_texts_are_not(spark):
         assert " ".join(words) in passage and len(words) >= 50
 
 
+def test_alike_paragraphs_with_a_common_phrase_equal_brute_force(spark):
+    draw, texts = random.Random(5), []
+    for family in range(30):
+        own = [f"w{draw.randrange(9999)}" for _ in range(draw.randint(14, 40))]
+        for copy in range(family % 4 + 1):
+            texts.append(" ".join(["as", "far", "as", "we", "know", "today", *own[:len(own) - copy], *["changed"] * (copy > 1)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # All share a band, as if the phrase had been drawn for it; none is like most of the others.
+    found = spark.createDataFrame([(i, 0, len(t.split()), i, [7]) for i, t in enumerate(texts)],
+                                  "doc_id long, start int, words int, hash long, bands array<long>")
+    got = {r["node"]: r["component"] for r in alike_paragraphs(found, docs).collect()}
+    assert [got.get(i, i) for i in range(len(texts))] == _classes(texts)
+    assert 30 <= len(set(_classes(texts))) < len(texts)
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     got = {(r["doc_id"], r["n_words"], r["kept"]) for r in repeated_passages(odd_docs).collect()}
     assert got == {(1, 80, True), (6, 80, False)}
