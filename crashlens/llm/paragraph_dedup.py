@@ -33,7 +33,8 @@ SHORT_SENTENCE = 5
 #: A repeated passage has at least so many words. One of 50 words whose first
 #: sentence has run together with what stands before it still counts.
 PASSAGE_WORDS = 25
-RECALL = 0.95
+#: Of the pairs at the threshold, so many share a band.
+RECALL = 0.9999
 
 _UNITS = "chunk string, n long, doc_ids binary, starts binary, sizes binary, keys binary"
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crashlens.llm.near_dedup import drop_near_duplicates, near_duplicates, signatures
-from crashlens.llm.paragraph_dedup import alike_paragraphs, bands_for, paragraphs, repeated_passages
+from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
 
@@ -147,4 +147,5 @@ def test_paragraphs_cover_every_word_once():
     owner, starts, sizes, keys = paragraphs(pa.array([t or "" for t in texts]), 3)
     assert list(zip(owner, starts, sizes)) == [(0, 0, 7), (0, 7, 1), (2, 0, 3), (2, 3, 6), (2, 9, 1)]
     assert keys.shape == (5, 3)
+    assert (1 - 0.8) ** bands_for(0.8, RECALL) < 1e-4  # hardly any alike pair is missed
     assert bands_for(0.8, 0.95) == 2 and bands_for(0.8, 0.99, 5) == 12
