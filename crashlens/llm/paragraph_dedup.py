@@ -1,11 +1,16 @@
-"""Passages that repeat across documents, found paragraph by paragraph.
+"""Passages that repeat across documents, found by sentences and by runs of words.
 
-A paragraph here is a sentence, with the very short ones before it; so a copied
-passage falls into the same paragraphs wherever it was pasted. Each has a hash of
-its words and MinHash keys of its word shingles. Paragraphs whose keys occur in
+A paragraph here is a sentence, with the very short ones before it. Each has a hash
+of its words and MinHash keys of its word shingles. Paragraphs whose keys occur in
 no other document drop out first. Of the rest, those that share a key and may be
 alike are compared by the exact Jaccard similarity of their shingles, and connected
-ones form a class. Neighbouring paragraphs of repeated classes make a passage.
+ones form a class.
+
+A copied passage may begin and end inside sentences, have none at all, or have a
+changed word. So texts also have anchors: shingles chosen by their hash alone, at
+least one in every run of a passage's length, and the same ones wherever the run
+stands. Around shared anchors and paragraphs, every short run of words is looked up
+in the other documents. Shared runs and paragraphs that touch make a passage.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, pack, ranges_for, unpack
+from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, from_planes, pack, planes, ranges_for, unpack
 from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard, pairs_across_classes
 from crashlens.llm.tables import texts_of
 from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
@@ -30,13 +35,17 @@ from crashlens.sources.tables import stored
 
 #: Sentences with fewer words belong to the next one in their line.
 SHORT_SENTENCE = 5
-#: A repeated passage has at least so many words. One of 50 words whose first
-#: sentence has run together with what stands before it still counts.
+#: A repeated passage has at least so many words.
 PASSAGE_WORDS = 25
+#: Shorter runs of equal words are found only as part of a paragraph.
+RUN_WORDS = 8
+#: So many words may be changed between two parts of one passage.
+CHANGED_WORDS = 2
 #: Of the pairs at the threshold, so many share a band.
 RECALL = 0.9999
 
-_UNITS = "chunk string, n long, doc_ids binary, starts binary, sizes binary, keys binary"
+#: Places in a chunk's texts with their keys: first ``n`` paragraphs with a row of keys each, then places with one key.
+_PLACES = "chunk string, n long, n_keys long, doc_ids binary, starts binary, sizes binary, keys binary"
 
 
 def bands_for(threshold: float, recall: float, rows: int = 1) -> int:
@@ -75,29 +84,88 @@ def paragraphs(texts: pa.Array, keys: int) -> tuple[np.ndarray, ...]:
     return owner, starts - text_starts, stops - starts, np.stack(rows, 1)
 
 
-def _listed(keys: int):
+def word_runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``size`` words inside a text: its hash, its first word among all words, and where each text begins."""
+    words, offsets = split_words(texts)
+    codes, hashes = numbered(words)
+    w = hashes[codes]
+    at = np.flatnonzero(np.arange(len(w)) + size <= np.repeat(offsets[1:], np.diff(offsets)))
+    found = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        found = mix(found * np.uint64(31) + w[at + k] + np.uint64(k + 1))
+    return found, at, offsets
+
+
+def _over_neighbours(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` neighbours."""
+    reached = 1
+    while reached < width:
+        further = min(reached, width - reached)
+        values, reached = pick(values[:-further], values[further:]), reached + further
+    return values
+
+
+def anchors(found: np.ndarray, width: int) -> np.ndarray:
+    """Which hashes are the least among some ``width`` neighbours."""
+    if len(found) < width:
+        return np.zeros(len(found), bool)
+    beyond = np.zeros(width - 1, np.uint64)
+    least = np.concatenate([beyond, _over_neighbours(np.minimum, found, width), beyond])
+    return _over_neighbours(np.maximum, least, width) == found
+
+
+def _places(n: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    row = [uuid.uuid4().hex, n, len(keys), ids.tobytes(), starts.astype(np.int32).tobytes(),
+           sizes.astype(np.int32).tobytes(), keys.tobytes()]
+    kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
+                                      [f.split()[0] for f in _PLACES.split(", ")])
+
+
+def _listed(keys: int, passage_words: int):
+    size = min(SHINGLE_WORDS, passage_words)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=LOOKUP_BYTES):
+            ids = batch.column("doc_id").to_numpy()
             owner, starts, sizes, found = paragraphs(batch.column("text"), keys)
-            ids = batch.column("doc_id").to_numpy()[owner]
-            row = [uuid.uuid4().hex, len(ids), *(a.tobytes() for a in (
-                ids, starts.astype(np.int32), sizes.astype(np.int32), np.ascontiguousarray(found)))]
-            kinds = [pa.string(), pa.int64(), *[pa.binary()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
-                                             [f.split()[0] for f in _UNITS.split(", ")])
+            runs, at, offsets = word_runs(batch.column("text"), size)
+            chosen = anchors(runs, passage_words - size + 1)
+            runs, at = runs[chosen], at[chosen]
+            of = np.searchsorted(offsets, at, "right") - 1
+            yield _places(len(owner), ids[np.concatenate([owner, of])], np.concatenate([starts, at - offsets[of]]),
+                          np.concatenate([sizes, np.full(len(at), size)]), np.concatenate([found.reshape(-1), runs]))
+    return run
+
+
+def _listed_runs(size: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, limit=LOOKUP_BYTES):
+            found, at, offsets = word_runs(batch.column("text"), size)
+            areas = batch.column("areas")
+            first, end = (areas.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(areas).to_numpy())
+            change = np.zeros(offsets[-1] + 1, np.int64)
+            np.add.at(change, np.minimum(offsets[text] + first, offsets[text + 1]), 1)
+            np.add.at(change, np.minimum(offsets[text] + end, offsets[text + 1]), -1)
+            inside = np.cumsum(change)[at] > 0
+            found, at = found[inside], at[inside]
+            of = np.searchsorted(offsets, at, "right") - 1
+            yield _places(0, batch.column("doc_id").to_numpy()[of], at - offsets[of], np.full(len(at), size), found)
     return run
 
 
-def _distinct_keys(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's distinct keys, whether each occurs in two of its documents, and every key's place among them."""
+def _distinct_keys(row: dict) -> tuple[np.ndarray, ...]:
+    """A chunk's distinct keys, whether each occurs in two of its documents, the least of these, and every key's place."""
     ids, keys = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["keys"], np.uint64)
     distinct, places = np.unique(keys, return_inverse=True)
-    ids = np.repeat(ids, len(keys) // max(len(ids), 1))
-    one = np.zeros(len(distinct), np.int64)
-    one[places] = ids
+    n = row["n"]
+    ids = np.concatenate([np.repeat(ids[:n], (len(keys) - len(ids) + n) // max(n, 1)), ids[n:]])
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, places, ids)
     several = np.zeros(len(distinct), bool)
-    several[places[one[places] != ids]] = True
-    return distinct, several, places
+    several[places[least[places] != ids]] = True
+    return distinct, several, least, places
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -106,43 +174,104 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _questions(ranges: int):
+def _questions(ranges: int, named: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            distinct, several, _ = _distinct_keys(row)
+            distinct, several, least, _ = _distinct_keys(row)
             parts = cuts(distinct, ranges)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(ranges), pa.int32()), pa.array([row["chunk"]] * ranges),
                  pa.array([pack(distinct[a:b]) for a, b in parts], pa.binary()),
-                 pa.array([np.packbits(several[a:b]).tobytes() for a, b in parts], pa.binary())],
-                ["part", "chunk", "keys", "several"])
+                 pa.array([np.packbits(several[a:b]).tobytes() for a, b in parts], pa.binary()),
+                 pa.array([planes(least[a:b]) if named else b"" for a, b in parts], pa.binary())],
+                ["part", "chunk", "keys", "several", "least"])
     return run
 
 
-def _answers(table: pa.Table) -> pa.Table:
-    """For each chunk and key of one range: whether it occurs in several documents."""
-    keys = [unpack(k) for k in table["keys"].to_pylist()]
-    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)) for s, k in zip(table["several"].to_pylist(), keys)]
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    shared = np.bincount(places) + np.bincount(places, np.concatenate(several)) > 1
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    return pa.table({"part": table["part"], "chunk": table["chunk"],
-                     "shared": pa.array([np.packbits(s).tobytes() for s in np.split(shared[places], ends)], pa.binary()),
-                     "n": pa.array([len(k) for k in keys], pa.int64())})
+def _answers(named: bool):
+    """For each chunk and key of one range: whether it may occur in several documents.
 
+    If ``named``, this is certain, and the least of the documents is given.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys = [unpack(k) for k in table["keys"].to_pylist()]
+        several = np.concatenate([np.unpackbits(np.frombuffer(s, np.uint8), count=len(k))
+                                  for s, k in zip(table["several"].to_pylist(), keys)])
+        distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        first = [b""] * len(keys)
+        if named:
+            ids = np.concatenate([from_planes(x, np.int64) for x in table["least"].to_pylist()])
+            least = np.full(len(distinct), np.iinfo(np.int64).max)
+            np.minimum.at(least, places, ids)
+            shared = np.bincount(places, several + (ids != least[places]), len(distinct)) > 0
+            first = [planes(x) for x in np.split(least[places], ends)]
+        else:
+            shared = np.bincount(places) + np.bincount(places, several) > 1
+        return pa.table({"part": table["part"], "chunk": table["chunk"],
+                         "shared": pa.array([np.packbits(s).tobytes() for s in np.split(shared[places], ends)], pa.binary()),
+                         "first": pa.array(first, pa.binary()), "n": pa.array([len(k) for k in keys], pa.int64())})
+    return run
+
+
+def _answered(listed: DataFrame, named: bool) -> DataFrame:
+    """The chunks with what all chunks together say about their keys."""
+    ranges = ranges_for(listed.agg(F.sum("n_keys")).first()[0] or 0)
+    answers = (listed.select("chunk", "n", "doc_ids", "keys")
+               .mapInArrow(_questions(ranges, named), "part int, chunk string, keys binary, several binary, least binary")
+               .groupBy("part").applyInArrow(_answers(named), "part int, chunk string, shared binary, first binary, n long")
+               .groupBy("chunk").agg(F.collect_list(F.struct("part", "shared", "first", "n")).alias("answers")))
+    return listed.join(answers, "chunk")
+
+
+def _told(row: dict) -> tuple[np.ndarray, ...]:
+    """Of every place: document, first word and words; of every key: whether it is shared, and its least document if known."""
+    _, _, _, places = _distinct_keys(row)
+    answers = sorted(row["answers"], key=lambda a: a["part"])
+    shared = np.concatenate([np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=a["n"]).astype(bool) for a in answers])
+    first = np.concatenate([from_planes(a["first"], np.int64) for a in answers])
+    return (*(np.frombuffer(row[c], t) for c, t in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32))),
+            shared[places], first[places] if len(first) else first)
+
+
+def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places that touch as one: the order of the places, where each joint one begins in it, document, start and end."""
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+    apart = np.cumsum(np.diff(ids, prepend=ids[:1]) != 0) << 32
+    reached = np.maximum.accumulate(ends + apart)
+    heads = np.flatnonzero(np.concatenate([np.ones(min(len(ids), 1), bool), (starts + apart)[1:] > reached[:-1]]))
+    lasts = np.append(heads[1:], len(ids))[:len(heads)] - 1
+    return order, heads, ids[heads], starts[heads], (reached - apart)[lasts]
 
-def _shared_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shared_places(reach: int):
+    """Paragraphs that may be shared, and (without hash) the areas within reach of a shared place."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            ids, starts, sizes, shared, _ = _told(row)
+            n = row["n"]
+            in_units = len(shared) - len(ids) + n
+            use = np.concatenate([shared[:in_units].reshape(n, -1).any(1) if n else np.zeros(0, bool), shared[in_units:]])
+            keys = np.frombuffer(row["keys"], np.int64)[:in_units].reshape(n, -1 if n else 1)[use[:n]]
+            _, _, of, first, end = _merged(ids[use], np.maximum(starts[use] - reach, 0), starts[use] + sizes[use] + reach)
+            bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * (keys.shape[1] - 1), keys[:, 1:].reshape(-1))
+            units = [*(pa.array(x[:n][use[:n]]) for x in (ids, starts, sizes)), pa.array(keys[:, 0]), bands]
+            areas = [pa.array(of), pa.array(first.astype(np.int32)), pa.array((end - first).astype(np.int32)),
+                     pa.nulls(len(of), pa.int64()), pa.nulls(len(of), bands.type)]
+            for columns in (units, areas):
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "words", "hash", "bands"])
+    return run
+
+
+def _shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        _, _, places = _distinct_keys(row)
-        shared = np.concatenate([np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=a["n"]).astype(bool)
-                                 for a in sorted(row["answers"], key=lambda a: a["part"])])
-        found = shared[places].reshape(row["n"], -1)
-        use = found.any(1)
-        keys = np.frombuffer(row["keys"], np.uint64).reshape(row["n"], -1)[use].view(np.int64)
-        columns = [np.frombuffer(row[c], t)[use] for c, t in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32))]
-        bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * (keys.shape[1] - 1), keys[:, 1:].reshape(-1))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(keys[:, 0]), bands],
-                                         ["doc_id", "start", "words", "hash", "bands"])
+        ids, starts, sizes, shared, least = _told(row)
+        if shared.any():
+            order, heads, of, first, end = _merged(ids[shared], starts[shared], starts[shared] + sizes[shared])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(of), pa.array(first.astype(np.int32)), pa.array((end - first).astype(np.int32)),
+                 pa.array(np.minimum.reduceat(least[shared][order], heads))], ["doc_id", "start", "words", "first_doc"])
 
 
 def _paragraph_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,16 +282,11 @@ def _paragraph_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(found, pa.string())], ["doc_id", "text"])
 
 
-def _shared_paragraphs(texts: DataFrame, keys: int) -> DataFrame:
-    """The paragraphs with a key that occurs in several documents."""
-    units = stored(texts.mapInArrow(_listed(keys), _UNITS), "paragraphs")
-    ranges = ranges_for(keys * (units.agg(F.sum("n")).first()[0] or 0))
-    answers = (units.select("chunk", "doc_ids", "keys")
-               .mapInArrow(_questions(ranges), "part int, chunk string, keys binary, several binary")
-               .groupBy("part").applyInArrow(_answers, "part int, chunk string, shared binary, n long")
-               .groupBy("chunk").agg(F.collect_list(F.struct("part", "shared", "n")).alias("answers")))
-    return stored(units.join(answers, "chunk").mapInArrow(
-        _shared_units, "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
+def _shared_words(texts: DataFrame, areas: DataFrame, size: int) -> DataFrame:
+    """Runs of at least ``size`` words inside the areas that stand in several documents, with the least of these."""
+    areas = areas.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end"))).alias("areas"))
+    listed = stored(texts.join(areas, "doc_id").mapInArrow(_listed_runs(size), _PLACES), "word-runs")
+    return _answered(listed, True).mapInArrow(_shared_runs, "doc_id long, start int, words int, first_doc long")
 
 
 def alike_paragraphs(found: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -196,25 +320,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per repeated passage of each document: doc_id, first_word, n_words, first_doc, kept.
 
     ``first_word`` counts a text's words from 0. ``first_doc`` is the least id
-    among the documents that share a paragraph of the passage; there the passage
+    among the documents that share a part of the passage; there the passage
     is kept, elsewhere it may be removed. Documents without such a passage don't
     appear, nor does what repeats inside one document only. Rows that share an id
     are one document. NULL texts are empty; rows with a NULL id are left out.
     """
     texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    found = _shared_paragraphs(texts, 1 + bands_for(threshold, recall))
-
+    listed = stored(texts.mapInArrow(_listed(1 + bands_for(threshold, recall), passage_words), _PLACES), "paragraphs")
+    places = stored(_answered(listed, False).mapInArrow(
+        _shared_places(passage_words), "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
+    found = places.where("hash IS NOT NULL")
+    runs = _shared_words(texts, places.where("hash IS NULL"), min(RUN_WORDS, passage_words))
     classes = alike_paragraphs(found, texts, threshold)
     placed = (found.select("doc_id", "start", "words", "hash").join(classes, found["hash"] == classes["node"], "left")
               .select("doc_id", "start", "words", F.coalesce("component", "hash").alias("class")))
     placed = stored(placed, "paragraph-classes")
     repeated = (placed.groupBy("class").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
                 .where("first_doc < last_doc"))
-    inside = W.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce((F.col("start") > F.lag(F.col("start") + F.col("words")).over(inside)).cast("int"), F.lit(1))
-    return (placed.join(repeated, "class").withColumn("begins", begins)
-            .withColumn("passage", F.sum("begins").over(inside))
+    parts = (placed.join(repeated, "class").select("doc_id", "start", "words", "first_doc").unionByName(runs)
+             .withColumn("end", F.col("start") + F.col("words")))
+    inside = W.partitionBy("doc_id").orderBy("start", "end")
+    before = F.max("end").over(inside.rowsBetween(W.unboundedPreceding, -1))
+    begins = F.coalesce((F.col("start") > before + CHANGED_WORDS).cast("int"), F.lit(1))
+    return (parts.withColumn("begins", begins)
+            .withColumn("passage", F.sum("begins").over(inside.rowsBetween(W.unboundedPreceding, 0)))
             .groupBy("doc_id", "passage")
-            .agg(F.min("start").alias("first_word"), F.sum("words").alias("n_words"), F.min("first_doc").alias("first_doc"))
+            .agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start")).cast("long").alias("n_words"),
+                 F.min("first_doc").alias("first_doc"))
             .where(F.col("n_words") >= passage_words)
             .select("doc_id", "first_word", "n_words", "first_doc", (F.col("doc_id") == F.col("first_doc")).alias("kept")))

@@ -121,6 +121,22 @@ def test_a_pasted_passage_is_found_and_other_texts_are_not(spark):
         assert " ".join(words) in passage and len(words) >= 50
 
 
+def test_passages_inside_running_text_are_found_word_by_word(spark):
+    def words(n, seed):
+        return [f"v{seed}x{i}" for i in range(n)]
+
+    inner, stops = words(40, 1), words(45, 2)
+    for i in (14, 29, 44):
+        stops[i] += "."
+    edited = [*stops[:22], "changed", *stops[23:]]
+    rows = [(1, words(33, 3) + inner + words(50, 4)), (2, words(71, 5) + inner + words(9, 6)),
+            (3, words(20, 7) + ["here."] + stops + words(20, 8)), (4, words(10, 9) + ["there."] + edited + words(30, 10)),
+            (5, words(30, 11) + inner[:24] + words(30, 12))]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {tuple(r) for r in repeated_passages(docs).collect()}
+    assert got == {(1, 33, 40, 1, True), (2, 71, 40, 1, False), (3, 21, 45, 3, True), (4, 11, 45, 3, False)}
+
+
 def test_alike_paragraphs_with_a_common_phrase_equal_brute_force(spark):
     draw, texts = random.Random(5), []
     for family in range(30):
