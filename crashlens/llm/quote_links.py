@@ -1,9 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 Replies in a mail or forum archive repeat what they answer behind ``>`` marks,
-once more for every earlier reply. Each quoted paragraph is normalised, hashed
-and joined to the message that first wrote it. The links give every message its
-place in a conversation, and the quotes themselves are left out.
+once more for every earlier reply. Quotes are normalised, hashed and joined to the
+messages that wrote them: as a whole and paragraph by paragraph, where greetings and
+signatures count little as many messages have them. The links give every message
+its place in a conversation, and the quotes themselves are left out.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.sets import join_group_values
 from crashlens.sources.tables import stored
 
 #: The marks before a line, such as ``> >``; each mark is one level.
@@ -52,6 +54,39 @@ def _passages(lines: Column) -> Column:
         F.sha2(F.btrim(F.regexp_replace(F.lower(F.regexp_replace(p, r"^\d+>", "")), r"\s+", " ")), 256).alias("hash")))
 
 
+def _traces(passages: Column, archive: Column) -> Column:
+    """What a message shares with those that quote it: (level, extent, key).
+
+    The extent is 1 for a paragraph, 2 for all paragraphs of a level, and 3 for
+    these together with the next level, which tells short answers apart.
+    """
+    def whole(level: Column) -> Column:
+        return F.array_join(F.transform(F.filter(passages, lambda p: p["level"] == level), lambda p: p["hash"]), " ")
+
+    def trace(level: Column, extent: int, text: Column) -> Column:
+        name = F.to_json(F.struct(archive.alias("archive"), F.lit(extent).alias("extent"), text.alias("text")))
+        return F.struct(level.alias("level"), F.lit(extent).alias("extent"), F.unhex(F.md5(name)).alias("key"))
+
+    levels = F.array_distinct(F.transform(passages, lambda p: p["level"]))
+    deeper = F.filter(levels, lambda n: F.array_contains(levels, n + 1))
+    return F.concat(F.array_distinct(F.transform(passages, lambda p: trace(p["level"], 1, p["hash"]))),
+                    F.transform(levels, lambda n: trace(n, 2, whole(n))),
+                    F.transform(deeper, lambda n: trace(n, 3, F.concat_ws("|", whole(n), whole(n + 1)))))
+
+
+def _answered(parsed: DataFrame) -> DataFrame:
+    """Each message (id) that quotes an earlier one, and that one (reply_to)."""
+    found = parsed.select("id", "sent", F.explode(_traces(F.col("passages"), F.col("archive"))).alias("t")).select("id", "sent", "t.*")
+    quoted = stored(found.where("level > 0"), "quotes")
+    written = found.where("level = 0").groupBy("key").agg(F.min(F.struct("sent", "id")).alias("first"), F.count("*").alias("writers"))
+    asked = quoted.groupBy("key").agg(F.count("*").alias("asked"))
+    known = join_group_values(quoted, stored(written.join(asked, "key"), "quoted-texts"), ["key"], "asked")
+    return (known.where("first.sent < sent").groupBy("id", "level", "first")
+            .agg(F.max(F.col("writers") == 1).alias("sure"), F.max("extent").alias("extent"), F.sum(1 / F.col("writers")).alias("weight"))
+            .groupBy("id").agg(F.max(F.struct("sure", (-F.col("level")).alias("near"), "extent", "weight", "first")).alias("best"))
+            .select("id", F.col("best.first.id").alias("reply_to")))
+
+
 def _threads(parents: DataFrame) -> DataFrame:
     """Root and depth of every message.
 
@@ -78,9 +113,11 @@ def link_quotes(messages: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """One row per message: conversation, depth, sent, id, reply_to, role, text, chat.
 
     ``messages`` has id (string), archive, sent (long), role and text; links stay
-    inside an archive. A message answers the earlier message whose paragraphs it
-    quotes at the lowest level, the one with most of them, then the latest. A
-    paragraph belongs to the message that wrote it first. Sorted by conversation,
+    inside an archive. A message answers the earlier message that it quotes at the
+    lowest level. Text that only one message wrote decides before text that several
+    wrote, then a whole quote before single paragraphs, and these count the more the
+    fewer messages wrote them. Texts that nothing tells apart belong to the message
+    that wrote them first. Sorted by conversation,
     depth, sent and id, every message follows the one it answers. ``text`` is
     without quotes; ``chat`` is the text in the template with its role.
 
@@ -97,16 +134,7 @@ def link_quotes(messages: DataFrame, template: str = TEMPLATE) -> DataFrame:
     parsed = stored(one.select("id", "archive", "sent", "role", _own_text(F.col("lines")).alias("text"),
                                _passages(F.col("lines")).alias("passages")), "parsed-messages")
 
-    found = parsed.select("id", "archive", "sent", F.explode("passages").alias("p")).select("id", "archive", "sent", "p.*")
-    written = (found.where("level = 0").groupBy(F.col("archive").alias("of"), "hash")
-               .agg(F.min(F.struct("sent", "id")).alias("first")))
-    quoted = found.where("level > 0").distinct()
-    answered = (quoted.join(written, quoted["archive"].eqNullSafe(written["of"]) & (quoted["hash"] == written["hash"]))
-                .where("first.sent < sent")
-                .groupBy("id", "level", "first").agg(F.count("*").alias("n"))
-                .groupBy("id").agg(F.max(F.struct((-F.col("level")).alias("near"), "n", "first")).alias("best"))
-                .select("id", F.col("best.first.id").alias("reply_to")))
-    parents = stored(parsed.select("id").join(answered, "id", "left"), "replies")
+    parents = stored(parsed.select("id").join(_answered(parsed), "id", "left"), "replies")
     placed = parents.join(_threads(parents), "id")
     return (parsed.join(placed, "id")
             .select(F.col("root").alias("conversation"), "depth", "sent", "id", "reply_to", "role", "text",

@@ -86,6 +86,21 @@ def test_replies_follow_what_they_quote(spark, no_docs):
     assert link_quotes(mails.limit(0)).count() == 0
 
 
+def test_greetings_and_signatures_do_not_choose_the_parent(spark):
+    # Made-up mails.
+    def quote(text):
+        return "".join(f"> {line}\n" for line in text.split("\n"))
+
+    first, second = (f"Hi all,\n\n{news}\n\nBest wishes\nAnn" for news in ("The hall is closed.", "The trip is on Monday."))
+    rows = [("a1", 1, first), ("a2", 2, second), ("b1", 3, quote(second) + "I will come."), ("b2", 4, quote(first) + "Thanks!"),
+            ("b3", 5, quote(second) + "Thanks!"), ("c1", 6, ">" + quote(second).replace("\n>", "\n>>")[:-1] + "\n> Thanks!\nSee you."),
+            ("c2", 7, "> Hi all,\n>\n> The trip is on Monday.\nWhere to?")]
+    mails = spark.createDataFrame([(i, "list", sent, "user", text) for i, sent, text in rows],
+                                  "id string, archive string, sent long, role string, text string")
+    got = {r["id"]: r["reply_to"] for r in link_quotes(mails).collect()}
+    assert got == {"a1": None, "a2": None, "b1": "a2", "b2": "a1", "b3": "a2", "c1": "b3", "c2": "a2"}
+
+
 def test_the_plan_runs_no_python(spark):
     mails = spark.createDataFrame(MAILS, "id string, archive string, sent long, role string, text string")
     plan = link_quotes(mails)._jdf.queryExecution().executedPlan().toString()
