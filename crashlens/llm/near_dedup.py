@@ -35,7 +35,8 @@ from crashlens.operators.sets import join_group_values
 from crashlens.sources.tables import stored
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
-#: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996.
+#: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996
+#: if shingles occur equally often in both, and 0.999 if one text repeats half of them 20 times.
 BANDS, BAND_ROWS = 20, 5
 #: 64-bit words in the sketch of a text's differences from its leader.
 SKETCH_WORDS = 8
@@ -64,13 +65,13 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     return holder.reshape(n_sets, registers)
 
 
-def _banded(shingle_words: int, bands: int, rows: int):
+def banded(shingle_words: int, bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             texts = batch.column("text")
             found, owner, counts = shingle_counts(texts, shingle_words)
-            # Damped counts keep the estimate close to the plain Jaccard similarity.
-            held = signatures(found, 1 + np.log(counts), owner, len(texts), bands * rows)
+            # Strongly damped counts keep the estimate close to the plain Jaccard similarity, by which pairs are checked.
+            held = signatures(found, 1 + np.log(counts) / 10, owner, len(texts), bands * rows)
             keys = np.arange(bands, dtype=np.uint64)[None, :].repeat(len(texts), 0)
             for r in range(rows):
                 keys = mix(keys * np.uint64(31) + held[:, r::rows] + np.uint64(1))
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = texts_of(docs, id_col, text_col)
     named = texts.where("doc_id IS NOT NULL")
-    signed = stored(named.mapInArrow(_banded(shingle_words, bands, band_rows),
+    signed = stored(named.mapInArrow(banded(shingle_words, bands, band_rows),
                                      "doc_id long, digest binary, bands array<long>"), "signatures")
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("same"))
     copies = signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "same").where("doc_id <> same")
