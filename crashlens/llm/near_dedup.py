@@ -65,7 +65,7 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     return holder.reshape(n_sets, registers)
 
 
-def banded(shingle_words: int, bands: int, rows: int):
+def band_keys(shingle_words: int, bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             texts = batch.column("text")
@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = texts_of(docs, id_col, text_col)
     named = texts.where("doc_id IS NOT NULL")
-    signed = stored(named.mapInArrow(banded(shingle_words, bands, band_rows),
+    signed = stored(named.mapInArrow(band_keys(shingle_words, bands, band_rows),
                                      "doc_id long, digest binary, bands array<long>"), "signatures")
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("same"))
     copies = signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "same").where("doc_id <> same")

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from crashlens.llm.near_dedup import banded, drop_near_duplicates, near_duplicates, signatures
+from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, signatures
 from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
@@ -87,7 +87,7 @@ def test_texts_that_repeat_a_part_still_share_a_band():
     a, b = map(_shingles, texts[:2])
     assert 0.8 <= len(a & b) / len(a | b) < 0.81
     batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
-    found = [set(bands) for out in banded(5, 20, 5)([batch]) for bands in out.column("bands").to_pylist()]
+    found = [set(bands) for out in band_keys(5, 20, 5)([batch]) for bands in out.column("bands").to_pylist()]
     assert sum(not x & y for x, y in zip(found[::2], found[1::2])) <= 2
 
 
