@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm import benchmark_overlap as overlap
 from crashlens.llm import byte_pairs, exact_dedup, interpolated_lm, mixing, near_dedup, paragraph_dedup, quality_classifier, quality_rules
 from crashlens.llm.tables import read_table, texts_of
 
@@ -61,3 +62,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage that stands in several documents, once for each of them."""
     return paragraph_dedup.repeated_passages(read_table(spark, root, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words and items that it shares with the benchmark."""
+    found = overlap.benchmark_overlap(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
