@@ -156,10 +156,12 @@ def pre_tokens(texts: list[str]) -> tuple[list[str], np.ndarray]:
 class Vocabulary(dict):
     """Ranks of byte strings; as a mapping, the packed ids of each pre-token, merged when first asked for."""
 
-    MOST = 1 << 20
+    #: Memory for what was merged before; a task gives it back when it ends.
+    MOST_BYTES, ENTRY_BYTES = 48 << 20, 250
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.used = 0
         self.ranks = ranks
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
@@ -171,11 +173,18 @@ class Vocabulary(dict):
     def __missing__(self, pre_token: str) -> bytes:
         ids = merge(pre_token.encode(), self.ranks)
         ids = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= self.MOST:
+        size = self.ENTRY_BYTES + 4 * len(pre_token) + len(ids)
+        if self.used + size > self.MOST_BYTES:
             self.clear()
-        self[pre_token] = ids
+        if size < self.MOST_BYTES // 8:
+            self[pre_token] = ids
+            self.used += size
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.used = 0
+
 
 def merge(content: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Join the neighbouring pieces of lowest rank, leftmost first, until no pair has a rank."""
@@ -301,6 +310,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
         for batch in chunks(batches, text_col):
             ids, ends = encode_texts(pc.fill_null(batch.column(text_col), "").to_pylist(), vocabulary)
             yield _with(batch, text_col, token_ids=pa.array(ids, pa.binary()), token_ends=pa.array(ends, pa.binary()))
+        vocabulary.clear()
 
     schema = docs.drop(text_col).withColumns({"token_ids": F.lit(b""), "token_ends": F.lit(b"")}).schema
     return docs.mapInArrow(run, schema)

@@ -3,7 +3,8 @@
 The probability of a word is a mix of its relative frequency after the word
 before it, its relative frequency anywhere, and a uniform share. The weights of
 the mix depend on how often the word before was seen; expectation maximisation
-learns them on counts from which each chunk's own occurrences are deleted.
+learns them on the training tokens, each held out in turn: its own occurrence is
+deleted from all counts by which it is predicted.
 
 Texts are handled in chunks. A chunk asks for the corpus counts of its distinct
 words and word pairs. The questions are dealt out by ranges of a 64-bit hash, so
@@ -28,6 +29,8 @@ from crashlens.sources.tables import stored
 
 END, BEFORE_FIRST = np.uint64(2), np.uint64(4)
 ODD = np.uint64(1)
+#: Pairs are told apart by 48 bits, words by all 63; most keys are pairs, and shorter ones take less space.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Contexts are grouped by the bits of their count; ratios are kept to a quarter of an octave.
 LEVELS, STEPS, OCTAVES = 24, 4, 64
 
@@ -48,7 +51,8 @@ def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.append(hashes & ~ODD, END)
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
         ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
-        row = [uuid.uuid4().hex, ids.tobytes(), held.tobytes(), ends.astype(np.int64).tobytes(), planes(tokens),
+        unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+        row = [uuid.uuid4().hex, ids.tobytes(), (held + 2 * unnamed).astype(np.uint8).tobytes(), ends.astype(np.int64).tobytes(), planes(tokens),
                hashes.tobytes(), len(tokens), int(np.diff(ends, prepend=0)[held == 0].sum()), int((held == 0).sum())]
         kinds = [pa.string(), *[pa.binary()] * 5, *[pa.int64()] * 3]
         yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
@@ -60,14 +64,15 @@ class _Chunk:
 
     def __init__(self, row: dict):
         self.ids = np.frombuffer(row["doc_ids"], np.int64)
-        self.held_out = np.frombuffer(row["held_out"], np.uint8).astype(bool)
+        marks = np.frombuffer(row["held_out"], np.uint8)
+        self.held_out, self.unnamed = marks % 2 > 0, marks > 1
         self.ends = np.frombuffer(row["ends"], np.int64)
         hashes = np.frombuffer(row["words"], np.uint64)
         words = hashes[from_planes(row["tokens"], np.int32)]
         before = np.concatenate([[BEFORE_FIRST], words[:-1]])
         self.starts = np.concatenate([[0], self.ends[:-1]])
         before[self.starts] = BEFORE_FIRST
-        pairs = mix(before * np.uint64(31) + words) | ODD
+        pairs = mix(before * np.uint64(31) + words) & PAIR_BITS | ODD
         self.keys, places = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         self.word, self.pair = places[:len(words)], places[len(words):]
         self.trained = np.repeat(~self.held_out, self.ends - self.starts)
@@ -88,9 +93,9 @@ def _questions(ranges: int):
                 chunk = _Chunk(row)
                 parts = cuts(chunk.keys, ranges)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(ranges), pa.int32()), pa.array([row["chunk"]] * ranges),
-                     pa.array([pack(chunk.keys[a:b]) for a, b in parts], pa.binary()),
-                     pa.array([planes(chunk.counts[a:b].astype(np.uint32)) for a, b in parts], pa.binary())],
+                    [pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts)),
+                     pa.array([pack(chunk.keys[a:b]) for _, a, b in parts], pa.binary()),
+                     pa.array([planes(chunk.counts[a:b].astype(np.uint32)) for _, a, b in parts], pa.binary())],
                     ["part", "chunk", "keys", "counts"])
     return run
 
@@ -130,14 +135,13 @@ def _cells(n: int, v: int, texts: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, totals in _with_totals(batch):
-                rest = totals - chunk.counts
-                own = int((~chunk.held_out).sum())
-                context = chunk.of_context(rest, texts - own)
-                pair = rest[chunk.pair] / np.maximum(context, 1)
-                word = rest[chunk.word] / max(n - int(chunk.trained.sum()), 1)
+                used = chunk.trained
+                context = chunk.of_context(totals, texts)[used] - 1
+                pair = (totals[chunk.pair[used]] - 1) / np.maximum(context, 1)
+                word = (totals[chunk.word[used]] - 1) / max(n - 1, 1)
                 size = OCTAVES * STEPS
                 cell = (_level(context) * size + place(pair)) * size + place(word)
-                found, counts = np.unique(cell[chunk.trained], return_counts=True)
+                found, counts = np.unique(cell, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["cell", "n"])
     return run
 
@@ -147,8 +151,7 @@ def learn_weights(cells: dict[int, int], rounds: int = 100) -> np.ndarray:
     if not cells:
         return np.tile([0.0, 0.0, 1.0], (LEVELS, 1))
     size = OCTAVES * STEPS
-    cell = np.fromiter(cells, np.int64, len(cells))
-    n = np.fromiter(cells.values(), float, len(cells))
+    cell, n = (np.array(x) for x in zip(*sorted(cells.items())))
     level = cell // size ** 2
     codes = np.stack([cell // size % size, cell % size])
     ratio = np.vstack([np.where(codes > 0, 2.0 ** (codes / STEPS - OCTAVES / 2), 0), np.ones(len(cell))])
@@ -173,7 +176,7 @@ def _scores(n: int, v: int, texts: int, weights: np.ndarray):
                 base = np.log10((seen + 0.5) / (n + 0.5 * (v + 1)))
                 added = lambda x: np.add.reduceat(x, chunk.starts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(chunk.ids), pa.array(chunk.held_out), pa.array(chunk.ends - chunk.starts),
+                    [pa.array(chunk.ids, mask=chunk.unnamed), pa.array(chunk.held_out), pa.array(chunk.ends - chunk.starts),
                      pa.array(added((seen > 0).astype(np.int64))), pa.array(np.full(len(chunk.ids), n)),
                      pa.array(added(base)), pa.array(added(np.log10(p)))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -187,7 +190,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     all. Tokens are words with A-Z in lower case, and one end for each text; a
     NULL or empty text is its end only. ``score`` is the log10 probability of the
     text, ``base_score`` that of single words with half a count added.
-    Repeated rows count as often as they stand. A NULL id is returned as 0. If
+    Repeated rows count as often as they stand. If
     there is nothing to learn from, the model is uniform over no known words and
     gives every token probability 1.
     """

@@ -8,6 +8,7 @@ a key occurs: a chunk names it once.
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 
 #: Keys that one task compares at a time.
 KEYS_PER_RANGE = 1 << 20
@@ -20,22 +21,23 @@ def ranges_for(keys: int) -> int:
     return 1 << max(0, (-(-keys // KEYS_PER_RANGE) - 1).bit_length())
 
 
-def cuts(keys: np.ndarray, ranges: int) -> list[tuple[int, int]]:
-    """Where each range's keys lie in a sorted array."""
-    if ranges == 1:
-        return [(0, len(keys))]
-    width = np.uint64(65 - ranges.bit_length())
-    at = np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) << width).tolist()
-    return list(zip([0, *at], [*at, len(keys)]))
+def cuts(keys: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
+    """The ranges in which a sorted array has keys, and where they lie in it."""
+    if not len(keys):
+        return []
+    of = (keys >> np.uint64(1)) >> np.uint64(64 - ranges.bit_length())  # two steps, as 64 bits can't be shifted out
+    starts = np.flatnonzero(np.diff(of, prepend=of[0] + np.uint64(1)))
+    return list(zip(of[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]))
 
 
 def planes(values: np.ndarray) -> bytes:
-    """First the lowest byte of every number, then the next ones; small numbers then compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """First the lowest byte of every number, then the next ones, compressed; small numbers then take little space."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def from_planes(packed: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    raw = np.frombuffer(zstandard.decompress(packed) if packed else b"", np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def pack(keys: np.ndarray) -> bytes:

@@ -44,6 +44,9 @@ CHANGED_WORDS = 2
 #: Of the pairs at the threshold, so many share a band.
 RECALL = 0.9999
 
+#: Keys that only tell what may be shared are cut to 48 bits.
+SHORT_KEY = np.uint64(0xFFFFFFFFFFFF0000)
+
 #: Places in a chunk's texts with their keys: first ``n`` paragraphs with a row of keys each, then places with one key.
 _PLACES = "chunk string, n long, n_keys long, doc_ids binary, starts binary, sizes binary, keys binary"
 
@@ -115,8 +118,8 @@ def anchors(found: np.ndarray, width: int) -> np.ndarray:
 
 
 def _places(n: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    row = [uuid.uuid4().hex, n, len(keys), ids.tobytes(), starts.astype(np.int32).tobytes(),
-           sizes.astype(np.int32).tobytes(), keys.tobytes()]
+    row = [uuid.uuid4().hex, n, len(keys), planes(ids), planes(starts.astype(np.int32)),
+           planes(sizes.astype(np.int32)), planes(keys)]
     kinds = [pa.string(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)],
                                       [f.split()[0] for f in _PLACES.split(", ")])
@@ -129,12 +132,14 @@ def _listed(keys: int, passage_words: int):
         for batch in chunks(batches, limit=LOOKUP_BYTES):
             ids = batch.column("doc_id").to_numpy()
             owner, starts, sizes, found = paragraphs(batch.column("text"), keys)
+            found[:, 1:] &= SHORT_KEY
             runs, at, offsets = word_runs(batch.column("text"), size)
             chosen = anchors(runs, passage_words - size + 1)
             runs, at = runs[chosen], at[chosen]
             of = np.searchsorted(offsets, at, "right") - 1
             yield _places(len(owner), ids[np.concatenate([owner, of])], np.concatenate([starts, at - offsets[of]]),
-                          np.concatenate([sizes, np.full(len(at), size)]), np.concatenate([found.reshape(-1), runs]))
+                          np.concatenate([sizes, np.full(len(at), size)]),
+                          np.concatenate([found.reshape(-1), runs & SHORT_KEY]))
     return run
 
 
@@ -157,7 +162,7 @@ def _listed_runs(size: int):
 
 def _distinct_keys(row: dict) -> tuple[np.ndarray, ...]:
     """A chunk's distinct keys, whether each occurs in two of its documents, the least of these, and every key's place."""
-    ids, keys = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["keys"], np.uint64)
+    ids, keys = from_planes(row["doc_ids"], np.int64), from_planes(row["keys"], np.uint64)
     distinct, places = np.unique(keys, return_inverse=True)
     n = row["n"]
     ids = np.concatenate([np.repeat(ids[:n], (len(keys) - len(ids) + n) // max(n, 1)), ids[n:]])
@@ -180,10 +185,10 @@ def _questions(ranges: int, named: bool):
             distinct, several, least, _ = _distinct_keys(row)
             parts = cuts(distinct, ranges)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(ranges), pa.int32()), pa.array([row["chunk"]] * ranges),
-                 pa.array([pack(distinct[a:b]) for a, b in parts], pa.binary()),
-                 pa.array([np.packbits(several[a:b]).tobytes() for a, b in parts], pa.binary()),
-                 pa.array([planes(least[a:b]) if named else b"" for a, b in parts], pa.binary())],
+                [pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts)),
+                 pa.array([pack(distinct[a:b]) for _, a, b in parts], pa.binary()),
+                 pa.array([np.packbits(several[a:b]).tobytes() for _, a, b in parts], pa.binary()),
+                 pa.array([planes(least[a:b]) if named else b"" for _, a, b in parts], pa.binary())],
                 ["part", "chunk", "keys", "several", "least"])
     return run
 
@@ -230,7 +235,7 @@ def _told(row: dict) -> tuple[np.ndarray, ...]:
     answers = sorted(row["answers"], key=lambda a: a["part"])
     shared = np.concatenate([np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=a["n"]).astype(bool) for a in answers])
     first = np.concatenate([from_planes(a["first"], np.int64) for a in answers])
-    return (*(np.frombuffer(row[c], t) for c, t in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32))),
+    return (*(from_planes(row[c], t) for c, t in (("doc_ids", np.int64), ("starts", np.int32), ("sizes", np.int32))),
             shared[places], first[places] if len(first) else first)
 
 
@@ -253,7 +258,7 @@ def _shared_places(reach: int):
             n = row["n"]
             in_units = len(shared) - len(ids) + n
             use = np.concatenate([shared[:in_units].reshape(n, -1).any(1) if n else np.zeros(0, bool), shared[in_units:]])
-            keys = np.frombuffer(row["keys"], np.int64)[:in_units].reshape(n, -1 if n else 1)[use[:n]]
+            keys = from_planes(row["keys"], np.int64)[:in_units].reshape(n, -1 if n else 1)[use[:n]]
             _, _, of, first, end = _merged(ids[use], np.maximum(starts[use] - reach, 0), starts[use] + sizes[use] + reach)
             bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * (keys.shape[1] - 1), keys[:, 1:].reshape(-1))
             units = [*(pa.array(x[:n][use[:n]]) for x in (ids, starts, sizes)), pa.array(keys[:, 0]), bands]

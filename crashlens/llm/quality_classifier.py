@@ -2,10 +2,10 @@
 
 Features say which short runs of bytes a text contains, and in how long
 stretches it repeats itself. Each is scaled by the log ratio of how common it is
-in good and in bad texts, counted over all labelled texts. A hinge-loss model is
-then fitted to a bounded sample by dual coordinate descent, and a logistic curve
-fitted on a part of the sample it has not seen turns its margins into
-probabilities.
+in good and in bad texts. A hinge-loss model is then fitted by dual coordinate
+descent, and a logistic curve fitted on texts that it has not seen turns its margins
+into probabilities. All this is learned from a bounded sample of the labels, so only
+the sampled texts are gathered and no other text is moved.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
 
 FEATURES = 1 << 18
 BYTES, REPEAT_WORDS = 3, 2
-#: Labelled texts that the model is fitted to; the log ratios come from all of them.
-SAMPLE = 6000
+#: Labelled texts that the model is learned from, chosen by a hash of their ids.
+SAMPLE = 8000
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,29 +55,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys % FEATURES).astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) * FEATURES)
 
 
-def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many good and bad texts each feature stands; feature -1 stands for the texts themselves."""
-    totals = np.zeros((2, FEATURES), np.int64)
-    texts = np.zeros(2, np.int64)
-    for batch in chunks(batches):
-        found, places = features(batch.column("text"))
-        label = batch.column("label").to_numpy()
-        each = np.repeat(label, np.diff(places))
-        for k in (0, 1):
-            totals[k] += np.bincount(found[each == k], minlength=FEATURES)
-            texts[k] += (label == k).sum()
-    used = np.flatnonzero(totals.any(0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.append(used, -1).astype(np.int32)), *(pa.array(np.append(totals[k][used], texts[k])) for k in (0, 1))],
-        ["feature", "bad", "good"])
-
-
 def _sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         found, places = features(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array([found[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary())],
-            ["label", "features"])
+            [batch.column("doc_id"), batch.column("label"),
+             pa.array([found[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary())],
+            ["doc_id", "label", "features"])
 
 
 def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, sign: np.ndarray, c: float = 1.0,
@@ -130,47 +114,42 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(*features(texts)) + self.offset, -30, 30)))
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """A model from rows of doc_id, text and label (1 good, 0 bad).
+def train(found: list[np.ndarray], good: np.ndarray) -> Model:
+    """A model from the features of texts and whether each is good.
 
-    With labels of one kind only, every score leans to that kind; without any it is 0.5.
+    With texts of one kind only, every score leans to that kind; without any it is 0.5.
     """
-    rows = (labelled.select("text", "label").mapInArrow(_counts, "feature int, bad long, good long")
-            .groupBy("feature").agg(F.sum("bad"), F.sum("good")).collect())  # at most FEATURES + 1 rows
-    counts = np.zeros((2, FEATURES + 1))
-    for f, bad, good in rows:
-        counts[:, f] = bad, good
-    share = (counts[:, :-1] + 1) / (counts[:, -1:] + 2)
-    scale = np.log(share[1] / share[0])
-
-    key = F.xxhash64("doc_id")
-    chosen = labelled.select("doc_id", "label").orderBy(key, "doc_id").limit(sample).select("doc_id").distinct()
-    drawn = (labelled.join(F.broadcast(chosen), "doc_id").select("text", "label")
-             .mapInArrow(_sampled, "label int, features binary").collect())
-    if not drawn:
-        return Model(scale, np.zeros(FEATURES + 1), 0.0, 0.0)
-    found = [np.frombuffer(r["features"], np.int32) for r in drawn]
-    good = np.array([r["label"] == 1 for r in drawn])
+    if not found:
+        return Model(np.zeros(FEATURES), np.zeros(FEATURES + 1), 0.0, 0.0)
+    # Each fourth text is left for the curve.
     kept = np.arange(len(found)) % 4 > 0 if len(found) >= 8 else np.ones(len(found), bool)
-    weights = fit_hinge([r for r, k in zip(found, kept) if k], scale, np.where(good[kept], 1, -1))
-    model = Model(scale, weights, 1.0, 0.0)
+    learned = [r for r, k in zip(found, kept) if k]
+    each = np.repeat(good[kept], [len(r) for r in learned])
+    counts = np.stack([np.bincount(np.concatenate(learned)[each == k], minlength=FEATURES) for k in (False, True)])
+    texts = np.array([[(~good[kept]).sum()], [good[kept].sum()]])
+    scale = np.log((counts[1] + 1) / (texts[1] + 2)) - np.log((counts[0] + 1) / (texts[0] + 2))
+    weights = fit_hinge(learned, scale, np.where(good[kept], 1, -1))
     rest = [r for r, k in zip(found, kept) if not k] or found
-    places = np.cumsum([0, *map(len, rest)])
-    curve = fit_curve(model.margins(np.concatenate(rest), places), good[~kept] if (~kept).any() else good)
-    return Model(scale, weights, *curve)
+    margins = Model(scale, weights, 1.0, 0.0).margins(np.concatenate(rest), np.cumsum([0, *map(len, rest)]))
+    return Model(scale, weights, *fit_curve(margins, good[~kept] if (~kept).any() else good))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   sample: int = SAMPLE) -> DataFrame:
     """One row per document: doc_id, score (0 to 1), predicted (1 from 0.5).
 
-    ``labels`` has doc_id and label of the texts to learn from; rows with a NULL
-    in either are left out. Only the text decides a score: repeated rows have
-    equal ones, and a NULL text is scored as an empty one.
+    ``labels`` has doc_id and label (1 good, 0 bad) of texts to learn from, of which
+    ``sample`` are used; rows with a NULL in either are left out. Only the text
+    decides a score: repeated rows have equal ones, and a NULL text is scored as an
+    empty one.
     """
     texts = texts_of(docs, id_col, text_col)
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
-    model = train(texts.join(known.dropna(), "doc_id"), sample)
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label")).dropna()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
+    drawn = (texts.join(F.broadcast(chosen), "doc_id").select("text", "label", "doc_id").mapInArrow(_sampled, "doc_id long, label int, features binary")
+             .limit(2 * sample).collect())  # more than the sample only if ids repeat
+    drawn.sort(key=lambda r: (mix(np.array([r["doc_id"]]).view(np.uint64))[0], r["label"], r["features"]))
+    model = train([np.frombuffer(r["features"], np.int32) for r in drawn], np.array([r["label"] == 1 for r in drawn], bool))
     # The model has a fixed size.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

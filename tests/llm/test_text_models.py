@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.interpolated_lm import learn_weights, score_texts
+from crashlens.llm.interpolated_lm import LEVELS, OCTAVES, STEPS, learn_weights, score_texts
 from crashlens.llm.quality_classifier import fit_hinge, score_quality
 from crashlens.llm.quality_rules import RULES, drop_low_quality, judge, learn, measure
 from tests.llm.conftest import ROWS, prose, varied
@@ -24,13 +24,52 @@ def test_base_scores_equal_brute_force(odd_docs):
     learned = [r for r in ROWS if r[0] is None or zlib.crc32(str(r[0]).encode()) % 5 != 1]
     counts = collections.Counter(t for r in learned for t in tokens(r[1]))
     n, v = sum(counts.values()), len(counts)
-    expected = sorted((r[0] or 0, len(tokens(r[1])), sum(counts[t] > 0 for t in tokens(r[1])), n, pytest.approx(
-        sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in tokens(r[1])))) for r in ROWS)
+    expected = [(r[0] or 0, len(tokens(r[1])), sum(counts[t] > 0 for t in tokens(r[1])), n, pytest.approx(
+        sum(math.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in tokens(r[1])))) for r in ROWS]
     got = score_texts(odd_docs, held_out()).collect()
-    assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in got) == expected
+    assert sum(r["doc_id"] is None for r in got) == 1
+    found = [(r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"]) for r in got]
+    assert sorted(found) == sorted(expected, key=lambda r: r[:4])
     assert all(r["score"] <= 0 for r in got)
 
 
+def _model_scores(texts, learned):
+    """log10 of each text's probability, from counts in dictionaries; ``learned`` marks the texts to learn from."""
+    tokens = [[None, *t.lower().split(), "<end>"] for t in texts]
+    used = [t for t, k in zip(tokens, learned) if k]
+    words = collections.Counter(w for t in used for w in t[1:])
+    seen = collections.Counter(w for t in used for w in t[:-1])
+    pairs = collections.Counter(p for t in used for p in zip(t, t[1:]))
+    n, v, size = sum(words.values()), len(words), OCTAVES * STEPS
+
+    def level(count):
+        return min(int(count).bit_length(), LEVELS - 1)
+
+    def step(share):
+        return round((min(max(math.log2(share * (v + 1)), 1 - OCTAVES / 2), OCTAVES / 2 - 1) + OCTAVES / 2) * STEPS) if share else 0
+
+    cells = collections.Counter()
+    for (before, word), count in pairs.items():
+        left = seen[before] - 1
+        cells[(level(left) * size + step((count - 1) / max(left, 1))) * size + step((words[word] - 1) / (n - 1))] += count
+    weights = learn_weights(cells)
+
+    def chance(before, word):
+        w = weights[level(seen[before])]
+        return w[0] * pairs[before, word] / max(seen[before], 1) + w[1] * words[word] / n + w[2] / (v + 1)
+
+    return [sum(math.log10(chance(*p)) for p in zip(t, t[1:])) for t in tokens]
+
+
+def test_model_scores_equal_brute_force_however_the_texts_are_split(spark):
+    texts = [prose(60 + i, i % 9) if i % 4 else varied(50, i % 11) for i in range(90)] + ["", "the the the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = _model_scores(texts, [zlib.crc32(str(i).encode()) % 5 != 1 for i in range(len(texts))])
+    for parts in (1, 8, 40):
+        got = {r["doc_id"]: r["score"] for r in score_texts(docs.repartition(parts), held_out()).collect()}
+        assert [got[i] for i in range(len(texts))] == pytest.approx(expected)
+
+
 def test_the_model_predicts_unseen_texts_better_than_single_words(spark):
     docs = spark.createDataFrame([(i, prose(200, i % 7)) for i in range(60)], "doc_id long, text string")
     got = score_texts(docs, held_out()).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
