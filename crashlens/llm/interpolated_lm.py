@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, from_planes, pack, planes, ranges_for, unpack
+from crashlens.llm.key_ranges import cuts, from_planes, pack, planes, ranges_for, unpack
 from crashlens.llm.words import chunks, mix, numbered, split_words
 from crashlens.sources.tables import stored
 
@@ -31,6 +31,8 @@ END, BEFORE_FIRST = np.uint64(2), np.uint64(4)
 ODD = np.uint64(1)
 #: Pairs are told apart by 48 bits, words by all 63; most keys are pairs, and shorter ones take less space.
 PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+#: Text of one chunk. The larger it is, the fewer chunks ask for the same keys.
+CHUNK_BYTES = 3 << 20
 #: Contexts are grouped by the bits of their count; ratios are kept to a quarter of an octave.
 LEVELS, STEPS, OCTAVES = 24, 4, 64
 
@@ -39,7 +41,7 @@ _CHUNK = "chunk string, doc_ids binary, held_out binary, ends binary, tokens bin
 
 def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk: its documents, where they end, and each token's number among the distinct words."""
-    for batch in chunks(batches, limit=LOOKUP_BYTES):
+    for batch in chunks(batches, limit=CHUNK_BYTES):
         words, offsets = split_words(pc.ascii_lower(batch.column("text")))
         codes, hashes = numbered(words)
         ends = offsets[1:] + np.arange(1, batch.num_rows + 1)

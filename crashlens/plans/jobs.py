@@ -117,9 +117,9 @@ def configured_result(spark: SparkSession, config: dict, analysis_id: int) -> Da
                             config.get("multi_line", True))
 
 
-def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
-    """Compute one analysis and write it as one CSV file; returns the folder."""
-    result = configured_result(spark, config, analysis_id)
+def run_analysis(spark: SparkSession, config: dict, analysis_id: int, result: DataFrame | None = None) -> str:
+    """Compute one analysis (or take its lazy ``result``) and write it as one CSV file; returns the folder."""
+    result = configured_result(spark, config, analysis_id) if result is None else result
     folder = result_folder(config["destination_path"], analysis_id)
     write_csv(result, folder, mode=config.get("mode", "overwrite"), single_file=True,
               small_result=ANALYSES[int(analysis_id)].small_result)
@@ -129,9 +129,9 @@ def run_analysis(spark: SparkSession, config: dict, analysis_id: int) -> str:
 
 def written_result(spark: SparkSession, config: dict, analysis_id: int) -> DataFrame:
     """Run one analysis and return the rows it wrote, in the types it computed."""
-    schema = configured_result(spark, config, analysis_id).schema
-    rows = read_csv_text(spark, run_analysis(spark, config, analysis_id))
-    return rows.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+    result = configured_result(spark, config, analysis_id)
+    rows = read_csv_text(spark, run_analysis(spark, config, analysis_id, result), header=result.columns)
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in result.schema))
 
 
 def written_row_count(spark: SparkSession, folder: str) -> DataFrame:

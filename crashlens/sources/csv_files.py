@@ -5,7 +5,9 @@ leading and trailing spaces, writes NULL as an empty field and the empty
 string as ``""`` so the two stay apart, and keeps timestamps to the
 microsecond. Reading binds columns by header name, never by position: every
 field is first read as text and then converted to its declared type with
-``try_cast``. A blank field of a non-text column is missing (NULL). A field
+``try_cast``. A blank field of a non-text column is missing (NULL). A line with
+nothing in it is no row, so a table with a single column has ``\\N`` for NULL, and a
+text there that begins with a backslash gets one more. A field
 that holds text but does not convert is kept as NULL and the row is reported
 in a quarantine, so a bad export never aborts a load.
 """
@@ -20,7 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.plans.concurrency import map_concurrently
 from crashlens.schema import MissingColumnError, schema_of
+from crashlens.sources.files import first_line
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -45,6 +49,24 @@ _READ = {**_COMMON, "emptyValue": EMPTY_MARK, "ignoreLeadingWhiteSpace": "false"
          "enforceSchema": "false"}
 
 
+#: NULL in a table with one column.
+NULL_MARK = "\\N"
+
+
+def _marked(df: DataFrame) -> DataFrame:
+    """A table of one column whose NULLs and leading backslashes can be told apart when written."""
+    field = df.schema[0]
+    if not isinstance(field.dataType, T.StringType):
+        return df
+    value = F.col(df.columns[0])
+    return df.select(F.when(value.isNull(), NULL_MARK).when(value.startswith("\\"), F.concat(F.lit("\\"), value))
+                     .otherwise(value).alias(field.name))
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value != NULL_MARK, F.when(value.startswith("\\\\"), F.substr(value, F.lit(2))).otherwise(value))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True,
               small_result: bool = False) -> None:
     """Write ``df`` as CSV with a header.
@@ -58,39 +80,45 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     ``single_file=False`` for tables that grow with the input. ``mode`` is a
     Spark save mode: overwrite, append, ignore or error.
     """
+    options = dict(_WRITE)
+    if len(df.columns) == 1:
+        df, options["nullValue"] = _marked(df), NULL_MARK
     if single_file:
         out = df.coalesce(1) if small_result else df.repartition(1)
     else:
         out = df
-    out.write.mode(mode).options(**_WRITE).csv(path)
+    out.write.mode(mode).options(**options).csv(path)
 
 
 def paths_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
     """The files of ``path`` in groups with the same header line; ``path`` itself when all have one.
 
-    With more than one file this reads the lines of all files once.
+    Of each file only the beginning is read.
     """
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) < 2:
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    if len(files) < 2:
         return [path]
-    firsts = (lines.where("_metadata.file_block_start = 0 AND value <> ''")
-              .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
-              .groupBy("file").agg(F.min_by("value", "line").alias("header")))
-    groups = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).sort("header").collect()
-    return [path] if len(groups) < 2 else [[unquote(f) for f in g["files"]] for g in groups]
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, map_concurrently(lambda f: first_line(spark, f), files, 16)):
+        groups.setdefault(header, []).append(file)
+    return [path] if len(groups) < 2 else list(groups.values())
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = True,
+                  header: list[str] | None = None) -> DataFrame:
     """Read CSV with a header as all-text columns named by the header, which all files share.
 
     NULL comes back as NULL and the empty string as the empty string. With
     ``multi_line`` a quoted value may span lines, and each file is read by one
     task; exports known to hold no line breaks in values can pass False so
-    that large files are split across tasks.
+    that large files are split across tasks. If the ``header`` is known, no file
+    is opened to find it.
     """
-    raw = spark.read.options(**{**_READ, "multiLine": str(multi_line).lower()}).csv(path)
+    schema = header and T.StructType([T.StructField(c, T.StringType()) for c in header])
+    raw = spark.read.options(**{**_READ, "multiLine": str(multi_line).lower()}).csv(path, schema=schema)
+    restored = _unmarked if len(raw.columns) == 1 else lambda value: value
     return raw.select(*[
-        F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns
+        F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(restored(F.col(c))).alias(c) for c in raw.columns
     ])
 
 
@@ -123,19 +151,21 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool
 
     Extra columns are ignored and column order does not matter; each file is
     bound by its own header. A wanted column absent from a header raises
-    MissingColumnError.
+    MissingColumnError, which names the file.
     """
-    loads = [bind_text_columns(read_csv_text(spark, files, multi_line), table, columns)
+    loads = [bind_text_columns(read_csv_text(spark, files, multi_line), table, columns, files)
              for files in paths_by_header(spark, path)]
     return CsvLoad(table=table, flagged=union_all([load.flagged for load in loads]))
 
 
-def bind_text_columns(raw: DataFrame, table: str, columns: list[str] | None = None) -> CsvLoad:
+def bind_text_columns(raw: DataFrame, table: str, columns: list[str] | None = None,
+                      source: str | list[str] = "") -> CsvLoad:
     fields = [f for f in schema_of(table).fields if columns is None or f.name in columns]
     header = set(raw.columns)
     for f in fields:
         if f.name not in header:
-            raise MissingColumnError(table, f.name)
+            file = source if isinstance(source, str) else source[0]
+            raise MissingColumnError(table, f.name, f"is missing in {file}" if file else "is missing")
     typed_cols: list[Column] = []
     failed: list[Column] = []
     for f in fields:

@@ -23,3 +23,18 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file that is not empty; no more than the beginning of the file is read."""
+    fs, p = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        while (line := reader.readLine()) == "":
+            pass
+        return line or ""
+    finally:
+        reader.close()

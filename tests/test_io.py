@@ -56,7 +56,7 @@ def test_each_file_is_bound_by_its_own_header(spark, scratch):
     assert load.quarantine.count() == 0
     with open(os.path.join(folder, "d.csv"), "w", encoding="utf-8") as fh:
         fh.write("CRASH_ID,LOAD_TS\n4,2024-01-04T00:00:00Z\n")
-    with pytest.raises(MissingColumnError, match="crash_damages.*DAMAGED_PROPERTY"):
+    with pytest.raises(MissingColumnError, match="crash_damages.*DAMAGED_PROPERTY.*d.csv"):
         read_csv_table(spark, folder, "crash_damages")
 
 
@@ -92,6 +92,27 @@ def test_save_modes(spark, scratch, mode, factor, fails):
     assert read_csv_text(spark, folder).count() == 5 * factor
 
 
+@pytest.mark.parametrize("kind,values", [("string", [None, "", "\\N", "\\", "\\\\x", " a ", None]), ("int", [None, 3])])
+def test_one_column_keeps_its_nulls(spark, scratch, kind, values):
+    df = spark.createDataFrame([(v,) for v in values], f"make {kind}")
+    write_csv(df, os.path.join(scratch, "one"))
+    back = read_csv_text(spark, os.path.join(scratch, "one"))
+    assert rows_of(back.select(back.make.cast(kind))) == rows_of(df)
+
+
+def test_a_null_among_the_top_makes_is_written_and_counted(spark, scratch):
+    makes = [None, None, "FORD"]
+    keys = [{"CRASH_ID": i, "UNIT_NBR": 1} for i in range(3)]
+    for name, rows in {"crash_units": [{**k, "VEH_MAKE_ID": m, "VEH_COLOR_ID": "WHI", "VEH_LIC_STATE_ID": "Pellanmor"}
+                                       for k, m in zip(keys, makes)],
+                       "unit_charges": [{**k, "CHARGE": "SPEEDING"} for k in keys],
+                       "crash_persons": [{**k, "DRVR_LIC_CLS_ID": "CLASS C"} for k in keys]}.items():
+        table(spark, name, rows).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    config = {"source_path": scratch, "destination_path": os.path.join(scratch, "out"), "analysis_id": 10}
+    assert rows_of(J.written_result(spark, config, 10)) == [("FORD",), (None,)]
+    assert J.run_all(spark, config, [10]).first().row_count == 2
+
+
 def test_empty_result_writes_header_only_file(spark, scratch):
     df = spark.range(0).selectExpr("id AS CRASH_ID", "id AS total_deaths")
     write_csv(df, os.path.join(scratch, "empty"))
