@@ -19,8 +19,10 @@ from crashlens.plans import exploration as E
 from crashlens.plans import histories as H
 from crashlens.plans import ingest as I
 from crashlens.plans import jobs as J
+from crashlens.plans import publishing as P
 from crashlens.plans import quality as Q
 from crashlens.plans import questions as W
+from crashlens.plans import records as K
 from crashlens.plans import reports as R
 from crashlens.plans import versions as V
 from crashlens.schema import UNIT_KEY
@@ -340,3 +342,30 @@ def linked_crash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def crash_month_revisions(spark: SparkSession, root: str) -> DataFrame:
     return H.crash_month_revisions(_t(spark, root, _U, *UNIT_KEY, "CRASH_TS", "LOAD_TS", "TOT_INJRY_CNT", "DEATH_CNT"))
+
+
+def build_current_crash_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state copies of all six tables, published together below the shared folder."""
+    return P.build_current_tables(spark, root, fresh_dir(spark, "published-tables"))
+
+
+def unit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each unit with its span of validity, written and returned as stored."""
+    return _written(spark, K.unit_history(_t(spark, root, _U)), "unit-history", UNIT_KEY)
+
+
+def charges_with_unit_as_known(spark: SparkSession, root: str) -> DataFrame:
+    return K.charges_with_unit_as_known(_t(spark, root, _C), _t(spark, root, _U, *UNIT_KEY, "LOAD_TS", *K.KNOWN_COLUMNS))
+
+
+def severity_cube(spark: SparkSession, root: str) -> DataFrame:
+    return K.severity_cube(_t(spark, root, _U, *UNIT_KEY, "LOAD_TS", "CRASH_TS", "UNIT_DESC_ID", "DEATH_CNT", "TOT_INJRY_CNT"))
+
+
+def make_harm_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return K.make_harm_ratios(_t(spark, root, _U, *UNIT_KEY, "LOAD_TS", "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_MOD_YEAR",
+                                 "DEATH_CNT", "TOT_INJRY_CNT"))
+
+
+def report_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return K.report_delay_quantiles(spark, _t(spark, root, _U, "CRASH_TS", "LOAD_TS"))

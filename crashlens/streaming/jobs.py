@@ -6,8 +6,8 @@ and outputs), and ``*_result`` reads the current result from ``state_dir``.
 Running ``run_*`` again later, or after a stop, continues from the checkpoint.
 
 Running aggregates keep their per-key state in Spark's state store and emit
-only the keys a micro-batch changed ("update" mode). Those changes go to a
-BatchLog; the current result is the latest change per key. Results whose
+only the keys a micro-batch changed ("update" mode). Each micro-batch stores its
+changes in a folder; the current result is the latest change per key. Results whose
 key is coarse (a day, a charge text) are kept per finer key (day and crash,
 text and crash) so that distinct crash counts stay exact, and are rolled up
 when read.
@@ -15,6 +15,8 @@ when read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,43 +25,26 @@ from crashlens.functions.labels import flag, has_valid_licence, is_motorcycle
 from crashlens.functions.time import utc_date
 from crashlens.operators.ranking import top_k
 from crashlens.operators.snapshots import SnapshotTable
-from crashlens.plans.versions import UNIT_COLUMNS, latest_by_key
+from crashlens.plans.versions import UNIT_COLUMNS, latest_by_key, merge_latest
 from crashlens.schema import UNIT_KEY, schema_of
-from crashlens.streaming.batch_log import BatchLog
+from crashlens.sources.csv_files import union_all
+from crashlens.streaming.outputs import read_batches, store_batch
 from crashlens.streaming.sources import run_available
 
 
-def _log(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> BatchLog:
-    return BatchLog(spark, f"{state_dir}/{name}", schema)
-
-
-def _run_to_log(updates: DataFrame, state_dir: str, keys: list[str], name: str = "log",
-                mode: str = "update") -> None:
-    """Log the changed rows of every micro-batch, then fold the log to one row per key."""
-    spark = updates.sparkSession
-    log = _log(spark, state_dir, name, updates.schema)
-    writer = (updates.writeStream.outputMode(mode)
-              .foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
-    run_available(writer, f"{state_dir}/checkpoint")
-    compact_current(spark, state_dir, updates.schema, keys, name)
+def _run_updates(updates: DataFrame, state_dir: str,
+                 then: Callable[[SparkSession], None] = lambda spark: None) -> None:
+    """Store the changed rows of every micro-batch, each time followed by ``then``."""
+    def store(df: DataFrame, batch_id: int) -> None:
+        store_batch(df, f"{state_dir}/changes", batch_id)
+        then(df.sparkSession)
 
+    run_available(updates.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
 
-def _current(spark: SparkSession, state_dir: str, schema: T.StructType, keys: list[str],
-             name: str = "log") -> DataFrame:
-    """Latest logged row per key (later micro-batches replace earlier ones)."""
-    rows = _log(spark, state_dir, name, schema).read()
-    return latest_by_key(rows, keys, "_batch").drop("_batch")
 
-
-def compact_current(spark: SparkSession, state_dir: str, schema: T.StructType,
-                    keys: list[str], name: str = "log") -> int | None:
-    """Fold a running aggregate's log into a snapshot of its latest row per key.
-
-    Every run ends with it; reads touch the snapshot and the micro-batches that
-    follow it only.
-    """
-    log = _log(spark, state_dir, name, schema)
-    return log.compact(lambda rows: latest_by_key(rows, keys, "_batch"))
+def _current(spark: SparkSession, state_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Latest stored row per key (later micro-batches replace earlier ones)."""
+    return latest_by_key(read_batches(spark, f"{state_dir}/changes", schema), keys, "batch_id").drop("batch_id")
 
 # ------------------------------------------------------------------ ingest
 
@@ -82,39 +67,23 @@ def ingested_units(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_latest_unit_versions(units: DataFrame, state_dir: str) -> None:
-    """Upsert arriving unit rows by unit key: keep the row with the latest LOAD_TS.
+    """Upsert every micro-batch of unit rows into ``<state_dir>/table`` by unit key.
 
-    Each micro-batch is reduced to its latest row per key and appended to the
-    log; the run ends by folding the log into a table with one row per key. Ties
-    go to the row stored first, so an older or equally old late row never
-    replaces a newer one.
+    The stored row of a unit is replaced only by one with a later LOAD_TS, so an
+    older or equally old late row never replaces it. Merging a micro-batch again
+    changes nothing, and readers see the table before or after a merge.
     """
-    batch_latest = units.select(*UNIT_COLUMNS)
-    spark = units.sparkSession
-    log = _log(spark, state_dir, "log", schema_of("crash_units"))
-
     def upsert(df: DataFrame, batch_id: int) -> None:
-        log.write(latest_by_key(df, UNIT_KEY, "LOAD_TS").select(*UNIT_COLUMNS), batch_id)
-
-    writer = batch_latest.writeStream.outputMode("append").foreachBatch(upsert)
-    run_available(writer, f"{state_dir}/checkpoint")
-    compact_latest_unit_versions(spark, state_dir)
-
+        table = SnapshotTable(df.sparkSession, f"{state_dir}/table")
+        arrived = latest_by_key(df, UNIT_KEY, "LOAD_TS").select(*UNIT_COLUMNS)
+        table.commit(arrived if table.current_version() is None else
+                     merge_latest(table.current(), arrived, UNIT_KEY, "LOAD_TS"))
 
-def _resolve_unit_upserts(rows: DataFrame) -> DataFrame:
-    """Latest LOAD_TS per unit key; on a tie the row stored first stays."""
-    ranked = rows.withColumn("_first", -F.col("_batch"))
-    return latest_by_key(ranked, UNIT_KEY, "LOAD_TS", prefer="_first").drop("_first")
+    run_available(units.select(*UNIT_COLUMNS).writeStream.foreachBatch(upsert), f"{state_dir}/checkpoint")
 
 
 def latest_unit_versions_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = _log(spark, state_dir, "log", schema_of("crash_units")).read()
-    return _resolve_unit_upserts(rows).select(*UNIT_COLUMNS)
-
-
-def compact_latest_unit_versions(spark: SparkSession, state_dir: str) -> int | None:
-    """Fold the upsert log into a snapshot of the current units table."""
-    return _log(spark, state_dir, "log", schema_of("crash_units")).compact(_resolve_unit_upserts)
+    return SnapshotTable(spark, f"{state_dir}/table").current()
 
 # ------------------------------------------------------------------ analysis 1
 
@@ -123,7 +92,7 @@ def run_male_fatality_crashes(persons: DataFrame, state_dir: str) -> None:
     """Running sum of DEATH_CNT of MALE rows per crash, in the state store."""
     sums = (persons.where(F.col("PRSN_GNDR_ID") == "MALE").groupBy("CRASH_ID")
             .agg(F.sum("DEATH_CNT").cast("bigint").alias("total_deaths")))
-    _run_to_log(sums, state_dir, ["CRASH_ID"])
+    _run_updates(sums, state_dir)
 
 
 _MALE_SCHEMA = T.StructType([T.StructField("CRASH_ID", T.LongType()),
@@ -142,7 +111,7 @@ def run_two_wheeler_count(units: DataFrame, state_dir: str) -> None:
     """Exact distinct motorcycle VINs: the state store remembers every VIN seen."""
     counts = (units.where(is_motorcycle() & F.col("VIN").isNotNull()).select("VIN")
               .dropDuplicates(["VIN"]).groupBy().agg(F.count(F.lit(1)).alias("count")))
-    _run_to_log(counts.withColumn("_k", F.lit(0)), state_dir, ["_k"])
+    _run_updates(counts.withColumn("_k", F.lit(0)), state_dir)
 
 
 def two_wheeler_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -201,7 +170,7 @@ def run_daily_crash_counts(units: DataFrame, state_dir: str) -> None:
     """Per UTC crash day and crash: unit rows and deaths, late rows included."""
     per_crash = (units.groupBy(utc_date("CRASH_TS").alias("day"), "CRASH_ID")
                  .agg(F.count(F.lit(1)).alias("unit_rows"), F.sum("DEATH_CNT").alias("deaths")))
-    _run_to_log(per_crash, state_dir, ["day", "CRASH_ID"])
+    _run_updates(per_crash, state_dir)
 
 
 _DAILY_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("CRASH_ID", T.LongType()),
@@ -247,7 +216,7 @@ def daily_crash_counts_watermarked_result(spark: SparkSession, state_dir: str) -
 
 def run_charge_text_counts(charges: DataFrame, state_dir: str) -> None:
     per_crash = charges.groupBy("CHARGE", "CRASH_ID").agg(F.count(F.lit(1)).alias("charges"))
-    _run_to_log(per_crash, state_dir, ["CHARGE", "CRASH_ID"])
+    _run_updates(per_crash, state_dir)
 
 
 def charge_text_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -265,7 +234,7 @@ def run_top_alcohol_zips(persons: DataFrame, state_dir: str) -> None:
     """Running count of 'Positive' rows for every postal code (not only the top five)."""
     counts = (persons.where((F.col("PRSN_ALC_RSLT_ID") == "Positive") & F.col("DRVR_ZIP").isNotNull())
               .groupBy("DRVR_ZIP").agg(F.count(F.lit(1)).alias("Crashes")))
-    _run_to_log(counts, state_dir, ["DRVR_ZIP"])
+    _run_updates(counts, state_dir)
 
 
 def top_alcohol_zips_result(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
@@ -285,8 +254,8 @@ def run_crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
 
     The four streams are one stream of rows that name their table. Its running
     sums per crash, table and unit wait in the state store for as long as it
-    takes until the crash's first unit arrives. Each run ends by storing the
-    summary as a new version of ``<state_dir>/summary``.
+    takes until the crash's first unit arrives. After every micro-batch the summary is
+    stored as a new version of ``<state_dir>/summary``.
     """
     def arrived(rows: DataFrame, source: str) -> DataFrame:
         return rows.select("CRASH_ID", F.lit(source).alias("source"), F.lit(None).cast("int").alias("UNIT_NBR"),
@@ -301,8 +270,7 @@ def run_crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame,
             .agg(F.count(F.lit(1)).alias("row_count"), F.sum("DEATH_CNT").alias("deaths"),
                  F.sum("TOT_INJRY_CNT").alias("injuries"), F.max(flag(F.col("VEH_HNR_FL") == "Y")).alias("fled"),
                  F.min("CRASH_TS").alias("first_crash_ts")))
-    _run_to_log(sums, state_dir, ["CRASH_ID", "source", "UNIT_NBR"])
-    SnapshotTable(units.sparkSession, f"{state_dir}/summary").commit(_summed_up(units.sparkSession, state_dir))
+    _run_updates(sums, state_dir, lambda spark: SnapshotTable(spark, f"{state_dir}/summary").commit(_summed_up(spark, state_dir)))
 
 
 def _summed_up(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -341,30 +309,19 @@ def run_validate_persons(persons: DataFrame, units: DataFrame, state_dir: str) -
     spark = persons.sparkSession
     known = units.select(*UNIT_KEY).distinct().checkpoint().withColumn("_known", F.lit(True))
     routed = persons.join(known, UNIT_KEY, "left")
-    person_schema = schema_of("crash_persons")
-    accepted = _log(spark, state_dir, "accepted", person_schema)
-    quarantine_schema = T.StructType(person_schema.fields + [T.StructField("reason", T.StringType())])
-    quarantined = _log(spark, state_dir, "quarantined", quarantine_schema)
+    columns = schema_of("crash_persons").fieldNames()
 
     def route(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        accepted.write(df.where(F.col("_known").isNotNull()).select(*person_schema.fieldNames()),
-                       batch_id)
-        quarantined.write(df.where(F.col("_known").isNull())
-                          .select(*person_schema.fieldNames(),
-                                  F.lit("no crash_units row with this CRASH_ID and UNIT_NBR")
-                                  .alias("reason")), batch_id)
+        store_batch(df.where("_known").select(*columns), f"{state_dir}/accepted", batch_id)
+        reason = F.lit("no crash_units row with this CRASH_ID and UNIT_NBR")
+        store_batch(df.where("_known IS NULL").select(*columns, reason.alias("reason")), f"{state_dir}/quarantined", batch_id)
         df.unpersist()
 
-    writer = routed.writeStream.outputMode("append").foreachBatch(route)
-    run_available(writer, f"{state_dir}/checkpoint")
+    run_available(routed.writeStream.foreachBatch(route), f"{state_dir}/checkpoint")
 
 
 def validate_persons_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    person_schema = schema_of("crash_persons")
-    quarantine_schema = T.StructType(person_schema.fields + [T.StructField("reason", T.StringType())])
-    acc = _log(spark, state_dir, "accepted", person_schema).read()
-    qua = _log(spark, state_dir, "quarantined", quarantine_schema).read()
-    return (acc.agg(F.lit("accepted").alias("outcome"), F.count(F.lit(1)).alias("row_count"))
-            .unionByName(qua.agg(F.lit("quarantined").alias("outcome"),
-                                 F.count(F.lit(1)).alias("row_count"))))
+    return union_all([read_batches(spark, f"{state_dir}/{outcome}", schema_of("crash_persons"))
+                      .agg(F.lit(outcome).alias("outcome"), F.count(F.lit(1)).alias("row_count"))
+                      for outcome in ("accepted", "quarantined")])

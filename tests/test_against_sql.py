@@ -14,8 +14,10 @@ from crashlens.plans import exploration as E
 from crashlens.plans import histories as H
 from crashlens.plans import ingest as I
 from crashlens.plans import jobs as J
+from crashlens.plans import publishing as P
 from crashlens.plans import quality as Q
 from crashlens.plans import questions as W
+from crashlens.plans import records as K
 from crashlens.plans import reports as R
 from crashlens.plans import versions as V
 from tests.conftest import TABLES, sf_dir
@@ -81,6 +83,10 @@ CASES = {
     "late_row_impact": (q.late_row_impact, N.LATE_ROW_IMPACT_SQL),
     "linked_crash_groups": (q.linked_crash_groups, H.LINKED_CRASH_GROUPS_SQL),
     "crash_month_revisions": (q.crash_month_revisions, H.CRASH_MONTH_REVISIONS_SQL),
+    "build_current_crash_tables": (q.build_current_crash_tables, P.BUILD_CURRENT_TABLES_SQL),
+    "unit_history": (q.unit_history, K.UNIT_HISTORY_SQL),
+    "charges_with_unit_as_known": (q.charges_with_unit_as_known, K.CHARGES_WITH_UNIT_AS_KNOWN_SQL),
+    "severity_cube": (q.severity_cube, K.SEVERITY_CUBE_SQL),
     "run_configured_analysis": (q.run_configured_analysis, J.RUN_CONFIGURED_ANALYSIS_SQL),
 }
 

@@ -59,8 +59,6 @@ def test_upsert_ignores_older_late_rows(spark, scratch):
     got = S.latest_unit_versions_result(spark, state)
     assert rows_of(got) == rows_of(V.latest_unit_versions(w1.unionByName(w2)))
     assert rows_of(got.select("CRASH_ID", "VEH_MAKE_ID")) == [(1, "NEW"), (2, "B"), (3, "C")]
-    assert S.compact_latest_unit_versions(spark, state) is not None
-    assert rows_of(S.latest_unit_versions_result(spark, state)) == rows_of(got)
 
 
 def test_male_fatalities_count_late_rows(spark, scratch):
@@ -141,25 +139,10 @@ def test_validate_persons_routes_against_stored_units(spark, scratch):
     assert rows_of(S.validate_persons_result(spark, state)) == [("accepted", 2), ("quarantined", 3)]
 
 
-def test_compaction_keeps_the_current_result(spark, scratch):
-    w1 = table(spark, "crash_persons", [_person(1, PRSN_GNDR_ID="MALE", DEATH_CNT=1),
-                                        _person(2, PRSN_GNDR_ID="MALE", DEATH_CNT=2)])
-    w2 = table(spark, "crash_persons", [_person(1, 2, PRSN_GNDR_ID="MALE", DEATH_CNT=1)])
-    w3 = table(spark, "crash_persons", [_person(3, PRSN_GNDR_ID="MALE", DEATH_CNT=5)])
-    state = _waves(spark, scratch, "crash_persons", [[w1], [w2]], S.run_male_fatality_crashes)
-    before = rows_of(S.male_fatality_crashes_result(spark, state))
-    assert S.compact_current(spark, state, S._MALE_SCHEMA, ["CRASH_ID"]) is not None
-    assert rows_of(S.male_fatality_crashes_result(spark, state)) == before == [(1, 2), (2, 2)]
-    w3.write.mode("append").parquet(os.path.join(scratch, "land", "crash_persons"))
-    S.run_male_fatality_crashes(table_stream(spark, os.path.join(scratch, "land", "crash_persons"),
-                                             "crash_persons", 1), state)
-    assert rows_of(S.male_fatality_crashes_result(spark, state)) == [(1, 2), (2, 2), (3, 5)]
-
-
 def test_replayed_micro_batch_is_applied_once(spark, scratch):
     from pyspark.sql import functions as F
 
-    from crashlens.streaming.batch_log import BatchLog
+    from crashlens.streaming.outputs import store_batch
     from crashlens.streaming.sources import run_available
 
     rows = [_person(i % 4, PRSN_GNDR_ID="MALE", DEATH_CNT=1) for i in range(12)]
@@ -168,11 +151,10 @@ def test_replayed_micro_batch_is_applied_once(spark, scratch):
         table(spark, "crash_persons", rows[i * 4:(i + 1) * 4]).write.mode("append").parquet(land)
     sums = (table_stream(spark, land, "crash_persons", 1).groupBy("CRASH_ID")
             .agg(F.sum("DEATH_CNT").cast("bigint").alias("total_deaths")))
-    log = BatchLog(spark, os.path.join(scratch, "state", "log"), S._MALE_SCHEMA)
     stopped = []
 
     def write_then_stop_once(df, batch_id):
-        log.write(df, batch_id)
+        store_batch(df, os.path.join(scratch, "state", "changes"), batch_id)
         if batch_id == 1 and not stopped:
             stopped.append(batch_id)
             raise RuntimeError("stopped after the output was written")
@@ -205,20 +187,13 @@ def test_crash_summary_over_tables_in_any_order(spark, scratch):
     assert rows_of(S.crash_summary_result(spark, state)) == rows_of(want)
 
 
-def test_log_calls_do_not_grow_with_the_batches(spark, scratch, monkeypatch):
-    from crashlens.streaming import batch_log
-
-    calls = []
-    exists = batch_log.path_exists
-    monkeypatch.setattr(batch_log, "path_exists", lambda *a: calls.append(a) or exists(*a))
-    log = batch_log.BatchLog(spark, os.path.join(scratch, "log"), S._MALE_SCHEMA)
-    rows = spark.createDataFrame([(1, 1)], S._MALE_SCHEMA)
-    made = []
-    for batch in range(6):
-        calls.clear()
-        log.write(rows, batch)
-        log.compact(lambda found: V.latest_by_key(found, ["CRASH_ID"], "_batch"))
-        log.read()
-        made.append(len(calls))
-    assert made[1:] == made[1:2] * 5
-    assert log.read().count() == 1
+def test_the_units_table_is_current_after_every_micro_batch(spark, scratch):
+    from crashlens.operators.snapshots import SnapshotTable
+
+    waves = [table(spark, "crash_units", [_unit(i, load_days=1), _unit(9, load_days=i, VEH_MAKE_ID=f"M{i}")]) for i in range(3)]
+    state = _waves(spark, scratch, "crash_units", [[w] for w in waves], S.run_latest_unit_versions)
+    stored = SnapshotTable(spark, os.path.join(state, "table"))
+    assert stored.current_version() == 3
+    for n in (1, 2, 3):
+        rows = spark.read.parquet(os.path.join(state, "table", f"v={n}"))
+        assert rows.count() == n + 1 and rows.where("CRASH_ID = 9").first().VEH_MAKE_ID == f"M{n - 1}"
