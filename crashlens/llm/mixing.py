@@ -87,10 +87,10 @@ def find_exponent(totals: DataFrame, most_repeats: float | None = 2.0, entropy:
 
 
 def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
-                blocks: int = BLOCKS, seed: int = 0, **target) -> DataFrame:
-    """``docs`` with each row as often as the mix uses it, and a struct column ``mix``.
+                blocks: int = BLOCKS, seed: int = 0, report: str = "mix", **target) -> DataFrame:
+    """``docs`` with each row as often as the mix uses it, and a struct column ``report``.
 
-    ``mix`` holds the source's weight, the epoch, and the place of the row's block
+    It takes the place of a column of that name, and holds the source's weight, the epoch, and the place of the row's block
     between 0 and 1; sorted by place, any stretch of the corpus has about the
     target weights. A NULL source is a source of its own. Repeated rows stay
     repeated. Budgets are met to about one block, 1/256 of a source. For the
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
     sized = docs.select(F.col(source_col).alias("source"), block.alias("block"), token_estimate(text_col).alias("tokens"))
     sizes = stored(sized.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "block-tokens")
     totals = stored(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source-tokens")
-    shape = docs.withColumn("mix", F.lit(None).cast("struct<weight:double,epoch:int,place:double>"))
+    shape = docs.withColumn(report, F.lit(None).cast("struct<weight:double,epoch:int,place:double>"))
     if totals.isEmpty():
         return shape
     found = find_exponent(totals, **target)
@@ -118,8 +118,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
             .withColumn("start", F.col("epoch") + F.coalesce(before, F.lit(0)) / F.col("source_tokens"))
             .where(F.col("start") + F.col("tokens") / F.col("source_tokens") / 2 <= F.col("runs"))
             .select(F.col("source").alias("_source"), F.col("block").alias("_block"),
-                    F.struct("weight", "epoch", (F.col("start") / F.col("runs")).alias("place")).alias("mix")))
+                    F.struct("weight", "epoch", (F.col("start") / F.col("runs")).alias("place")).alias(report)))
     plan = stored(plan, "mix-plan")
-    return (docs.drop("mix").withColumn("_own_block", block)
+    return (docs.drop(report).withColumn("_own_block", block)
             .join(plan, F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_own_block") == F.col("_block")))
             .drop("_source", "_block", "_own_block"))

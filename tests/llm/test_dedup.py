@@ -7,7 +7,8 @@ import pyarrow as pa
 
 from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, signatures
+from crashlens.llm.near_dedup import (_pairs_with_leaders, band_keys, drop_near_duplicates, jaccard, near_duplicates,
+                                      pairs_across_classes, signatures)
 from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
@@ -106,6 +107,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(_classes(texts)))
 
 
+def test_texts_from_one_template_make_no_pairs_of_all_with_all(spark):
+    draw = random.Random(4)
+    made = []
+    for n in (40, 160):
+        texts = [" ".join([*(f"frame{i}" for i in range(50)), *(f"own{t}x{i}" for i in range(draw.randint(25, 60)))]) for t in range(n)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        banded = spark.createDataFrame([(i, len(_shingles(t)), 7) for i, t in enumerate(texts)], "doc_id long, size long, band long")
+        tried = jaccard(_pairs_with_leaders(banded), docs).cache()
+        classes = connected_components(tried.where("similarity >= 0.8").select("a", "b"))
+        made.append((tried.count(), pairs_across_classes(tried, classes, docs, 5, 0.8).count()))
+    assert [t for t, _ in made] == [39, 159] and all(pairs <= tried for tried, pairs in made)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {(r["doc_id"], r["class_id"], r["kept"]) for r in near_duplicates(odd_docs).collect()}
     assert got == {(1, 1, True), (6, 1, False), (2, 2, True), (3, 3, True), (4, 3, False), (5, 5, True), (7, 7, True),

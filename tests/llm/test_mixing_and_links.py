@@ -120,4 +120,5 @@ def test_stages_hand_on_whole_documents(spark, odd_docs, no_docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             found = stage(spark, docs, "")
             assert found.columns == docs.columns
+            assert {r["mix"] for r in found.collect()} <= {"y"}
         assert corpus_pipeline.encode(spark, docs, "").count() == docs.count()
