@@ -33,7 +33,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice."""
-    return mix_sources(docs, most_repeats=2.0).select(*docs.columns)
+    return mix_sources(docs, most_repeats=2.0, report="_mix").drop("_mix")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
