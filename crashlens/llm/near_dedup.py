@@ -80,8 +80,8 @@ def band_keys(shingle_words: int, bands: int, rows: int):
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             digest = [xxhash.xxh3_128_digest(t) for t in texts.cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digest, pa.binary()), pa.array(np.bincount(owner, minlength=len(texts))),
-                 pa.ListArray.from_arrays(ends, flat)], ["doc_id", "digest", "size", "bands"])
+                [batch.column("doc_id"), pa.array(digest, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
+                ["doc_id", "digest", "bands"])
     return run
 
 
@@ -163,17 +163,13 @@ def _differences(shingle_words: int, threshold: float):
     return run
 
 
-def _pairs_with_leaders(banded: DataFrame) -> DataFrame:
-    """Each member of a band with its member that has the fewest shingles.
-
-    Where texts share a frame and differ in the rest, the shortest has little that
-    all others lack. What they lack together would bring them all into one group when
-    they are compared by their differences from it.
-    """
-    least = F.struct("size", "doc_id")
-    led = (banded.groupBy("band").agg(F.min(least).alias("led"), F.max(least).alias("other")).where("led < other")
-           .select("band", F.col("led.doc_id").alias("b")))
-    return banded.join(led, "band").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """Each member of a band with the member that shares most bands with others."""
+    shared = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
+    led = (members.join(shared, "doc_id").groupBy("band")
+           .agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("least"))).alias("top")))
+    return (members.join(led, "band")
+            .select(F.col("doc_id").alias("a"), (-F.col("top.least")).alias("b")).where("a <> b").distinct())
 
 
 def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
@@ -221,17 +217,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = texts_of(docs, id_col, text_col)
     named = texts.where("doc_id IS NOT NULL")
     signed = stored(named.mapInArrow(band_keys(shingle_words, bands, band_rows),
-                                     "doc_id long, digest binary, size long, bands array<long>"), "signatures")
+                                     "doc_id long, digest binary, bands array<long>"), "signatures")
     # One row of each text goes on; the others are linked to it.
-    texts_once = stored(signed.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "bands")).alias("first"),
+    texts_once = stored(signed.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"),
                                                      F.count("*").alias("n")).select("digest", "first.*", "n"), "distinct-texts")
     repeated = texts_once.where("n > 1").select("digest", F.col("doc_id").alias("same"), "n")
     copies = (join_group_values(signed.select("doc_id", "digest"), repeated, ["digest"], "n")
               .select("doc_id", "same").where("doc_id <> same"))
-    banded = stored(texts_once.select("doc_id", "size", F.explode("bands").alias("band")).distinct(), "band-members")
+    banded = texts_once.select("doc_id", F.explode("bands").alias("band")).distinct()
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "band"), "band-members")
 
     alike = F.col("similarity") >= threshold
-    tried = stored(jaccard(stored(_pairs_with_leaders(banded), "led-pairs"), named, shingle_words), "led-links")
+    tried = stored(jaccard(stored(_pairs_with_leaders(members), "led-pairs"), named, shingle_words), "led-links")
     links = tried.where(alike).select("a", "b").distinct()
     left = pairs_across_classes(tried, connected_components(links), named, shingle_words, threshold)
     left = stored(left.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
