@@ -103,7 +103,8 @@ def _similarity(shingle_words: int):
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first: the join is then planned by its real size, and if that is small no text moves.
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
     texts = stored(texts.join(used, "doc_id", "left_semi"), "pair-texts")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
