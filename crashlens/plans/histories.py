@@ -107,3 +107,43 @@ SELECT strftime(m, '%Y-%m') AS report_month, strftime(crashed AT TIME ZONE 'UTC'
        CAST(COALESCE(SUM(i), 0) AS BIGINT) AS injuries, CAST(COALESCE(SUM(d), 0) AS BIGINT) AS deaths
 FROM known GROUP BY 1, 2
 """
+
+
+MEASURES = ["crashes", "units", "injuries", "deaths"]
+
+
+def project_monthly_figures(units: DataFrame, as_of: str = "2025-01") -> DataFrame:
+    """What each crash month will come to once late reports are in, from how earlier months grew.
+
+    Uses what was known by the start of the month ``as_of``. The growth at an age (months
+    since the crash month) is the sum of a measure one month later divided by its sum at
+    that age, over the crash months seen at both. A month grows by the ages ahead of it, up
+    to that of the oldest month. There are only as many rows as pairs of months.
+    """
+    number = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int")
+    known = stored(crash_month_revisions(units).where((F.col("report_month") < as_of) & (F.col("report_month") >= F.col("crash_month")))
+                   .withColumn("age", number("report_month") - number("crash_month"))
+                   .unpivot(["report_month", "crash_month", "age"], MEASURES, "measure", "reported"), "known-figures")
+    later = known.select("crash_month", "measure", (F.col("age") - 1).alias("age"), F.col("reported").alias("next"))
+    growth = (known.join(later, ["crash_month", "measure", "age"]).groupBy("measure", "age")
+              .agg((F.sum("next") / F.nullif(F.sum("reported"), F.lit(0))).alias("growth")))
+    last = known.join(known.agg(F.max("report_month").alias("report_month")), "report_month", "left_semi")
+    oldest = last.agg(F.max("age")).first()[0]
+    ahead = F.explode_outer(F.when(F.col("age") < F.lit(oldest), F.sequence("age", F.lit(oldest) - 1)))
+    return (last.select("crash_month", "measure", "reported", ahead.alias("age")).join(growth, ["measure", "age"], "left")
+            .groupBy("crash_month", "measure", "reported").agg(F.product(F.coalesce("growth", F.lit(1.0))).alias("factor"))
+            .select("crash_month", "measure", "reported", (F.col("reported") * F.col("factor")).alias("projected")))
+
+
+PROJECT_MONTHLY_FIGURES_SQL = f"""
+WITH r AS (SELECT *, date_diff('month', strptime(crash_month, '%Y-%m'), strptime(report_month, '%Y-%m')) AS age
+           FROM ({CRASH_MONTH_REVISIONS_SQL}) WHERE report_month < '2025-01' AND report_month >= crash_month),
+k AS (UNPIVOT r ON crashes, units, injuries, deaths INTO NAME measure VALUE reported),
+g AS (SELECT a.measure, a.age, SUM(b.reported) / NULLIF(SUM(a.reported), 0) AS growth
+      FROM k a JOIN k b ON b.measure = a.measure AND b.crash_month = a.crash_month AND b.age = a.age + 1 GROUP BY ALL),
+l AS (SELECT * FROM k WHERE report_month = (SELECT MAX(report_month) FROM k))
+SELECT crash_month, measure, reported, reported * COALESCE(
+         (SELECT PRODUCT(COALESCE(growth, 1)) FROM g WHERE g.measure = l.measure AND g.age >= l.age
+          AND g.age < (SELECT MAX(age) FROM l)), 1) AS projected
+FROM l
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.plans import anonymity as Y
 from crashlens.plans import answers as N
 from crashlens.plans import approx as X
 from crashlens.plans import exploration as E
@@ -369,3 +370,12 @@ def make_harm_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def report_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return K.report_delay_quantiles(spark, _t(spark, root, _U, "CRASH_TS", "LOAD_TS"))
+
+
+def publish_anonymous_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Person records for public release, written below the shared folder."""
+    return Y.publish_anonymous_persons(spark, _t(spark, root, _P, *Y.COLUMNS), fresh_dir(spark, "anonymous-persons"))
+
+
+def project_monthly_figures(spark: SparkSession, root: str) -> DataFrame:
+    return H.project_monthly_figures(_t(spark, root, _U, *UNIT_KEY, "CRASH_TS", "LOAD_TS", "TOT_INJRY_CNT", "DEATH_CNT"))

@@ -8,6 +8,7 @@ import pytest
 
 from crashlens import queries as q
 from crashlens.plans import analyses as A
+from crashlens.plans import anonymity as Y
 from crashlens.plans import answers as N
 from crashlens.plans import approx as X
 from crashlens.plans import exploration as E
@@ -84,6 +85,8 @@ CASES = {
     "linked_crash_groups": (q.linked_crash_groups, H.LINKED_CRASH_GROUPS_SQL),
     "crash_month_revisions": (q.crash_month_revisions, H.CRASH_MONTH_REVISIONS_SQL),
     "build_current_crash_tables": (q.build_current_crash_tables, P.BUILD_CURRENT_TABLES_SQL),
+    "publish_anonymous_persons": (q.publish_anonymous_persons, Y.ANONYMOUS_PERSONS_SQL),
+    "project_monthly_figures": (q.project_monthly_figures, H.PROJECT_MONTHLY_FIGURES_SQL),
     "unit_history": (q.unit_history, K.UNIT_HISTORY_SQL),
     "charges_with_unit_as_known": (q.charges_with_unit_as_known, K.CHARGES_WITH_UNIT_AS_KNOWN_SQL),
     "severity_cube": (q.severity_cube, K.SEVERITY_CUBE_SQL),

@@ -8,6 +8,8 @@ import pytest
 
 from crashlens.plans import publishing as P
 from crashlens.plans import records as K
+from crashlens.plans.anonymity import COLUMNS, publish_anonymous_persons
+from crashlens.plans.histories import project_monthly_figures
 from crashlens.plans.vins import vin_near_matches
 from crashlens.sources.tables import read_table
 from tests.conftest import TABLES, rows_of, table
@@ -128,3 +130,31 @@ def test_near_vins_equal_brute_force(spark):
     assert {tuple(r)[:3] for r in found} == want and len(found) == len(want)
     crashes = {v: len({i % 4 for i, w in enumerate(vins * 3) if w == v}) for v in valid}
     assert all((r.crashes, r.other_crashes) == (crashes[r.VIN], crashes[r.other_VIN]) for r in found)
+
+
+def test_released_persons_share_their_traits_with_enough_others(spark, scratch):
+    def persons(first, n, **kw):
+        return [{"CRASH_ID": first + i, "UNIT_NBR": 1, "PRSN_NBR": 1, "LOAD_TS": T0, "PRSN_INJRY_SEV_ID": f"S{i % 2}", **kw} for i in range(n)]
+
+    rows = [*persons(0, 5, PRSN_GNDR_ID="MALE", PRSN_AGE=34, DRVR_ZIP="01234"), *persons(10, 2, PRSN_GNDR_ID="MALE", PRSN_AGE=39, DRVR_ZIP=" 55555-1"),
+            *persons(20, 1, PRSN_GNDR_ID="MALE", PRSN_AGE=-1, DRVR_ZIP="UNK"), *persons(30, 2, PRSN_GNDR_ID="FEMALE", PRSN_AGE=34)]
+    rows += [{**rows[0], "LOAD_TS": at(-5), "PRSN_GNDR_ID": "FEMALE"}, {**rows[1]}, {**rows[2], "UNIT_NBR": None}]
+    found = publish_anonymous_persons(spark, table(spark, "crash_persons", rows).select(*COLUMNS), scratch + "/out", k=3)
+    # Two men give up postal area and age and are then like the one who had neither; two women stay rare.
+    assert rows_of(found) == [("MALE", None, 30, "012", f"S{i}") for i in (0, 0, 0, 1, 1)] + [("MALE", None, None, None, f"S{i}") for i in (0, 0, 1)]
+    assert {(r.released, r.persons) for r in spark.read.parquet(scratch + "/out/report").collect()} == {(True, 8), (False, 2)}
+
+
+def test_young_months_grow_as_older_ones_did(spark):
+    def units(month, loaded, first, n):
+        return [{"CRASH_ID": first + i, "UNIT_NBR": 1, "CRASH_TS": dt.datetime(2024, month, 2), "LOAD_TS": dt.datetime(2024, loaded, 5)} for i in range(n)]
+
+    # October has 10 units at first, 15 a month later and 18 at last; November 20 and 30; December 8.
+    rows = (units(10, 10, 0, 10) + units(10, 11, 100, 5) + units(10, 12, 200, 3) + units(11, 11, 300, 20) + units(11, 12, 400, 10)
+            + units(12, 12, 500, 8))
+    found = {(r.crash_month, r.measure): (r.reported, r.projected) for r in project_monthly_figures(table(spark, "crash_units", rows)).collect()}
+    assert len(found) == 12
+    assert found["2024-10", "units"] == (18, 18.0)
+    assert found["2024-11", "crashes"] == (30, pytest.approx(30 * 18 / 15))
+    assert found["2024-12", "units"] == (8, pytest.approx(8 * (45 / 30) * (18 / 15)))
+    assert found["2024-12", "deaths"] == (0, 0.0)
