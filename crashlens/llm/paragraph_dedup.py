@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, from_planes, pack, planes, ranges_for, unpack
 from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard, pairs_across_classes
-from crashlens.llm.tables import texts_of
+from crashlens.llm.tables import in_buckets, texts_of
 from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
 from crashlens.operators.components import connected_components
 from crashlens.sources.tables import stored
@@ -49,6 +49,9 @@ SHORT_KEY = np.uint64(0xFFFFFFFFFFFF0000)
 
 #: Places in a chunk's texts with their keys: first ``n`` paragraphs with a row of keys each, then places with one key.
 _PLACES = "chunk string, n long, n_keys long, doc_ids binary, starts binary, sizes binary, keys binary"
+_PARTS = pa.schema([("chunk", pa.string()), ("n", pa.int64()), ("n_keys", pa.int64()), ("doc_ids", pa.binary()),
+                    ("starts", pa.binary()), ("sizes", pa.binary()), ("keys", pa.binary()),
+                    ("hash", pa.int64()), ("words", pa.string())])
 
 
 def bands_for(threshold: float, recall: float, rows: int = 1) -> int:
@@ -143,20 +146,40 @@ def _listed(keys: int, passage_words: int):
     return run
 
 
-def _listed_runs(size: int):
+def _with_columns(columns: list[pa.Array], names: list[str]) -> pa.RecordBatch:
+    """Rows of either kind that texts are read for; what a kind doesn't have is NULL."""
+    given = dict(zip(names, columns))
+    return pa.RecordBatch.from_arrays([given.get(f.name, pa.nulls(len(columns[0]), f.type)) for f in _PARTS], schema=_PARTS)
+
+
+def _read_parts(size: int):
+    """Of texts with their ``parts``: the word runs inside those without a hash, and the words of those with one."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=LOOKUP_BYTES):
+            parts = batch.column("parts")
+            first, end = (parts.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(parts).to_numpy())
+            hashes = parts.flatten().field(2)
+            named = hashes.is_valid().to_numpy(zero_copy_only=False)
+            if named.any():
+                words, begins = split_words(batch.column("text"))
+                begins = begins[text[named]]
+                written = [" ".join(words.slice(a, n).to_pylist()) for a, n in zip(
+                    (begins + first[named]).tolist(), (end - first)[named].tolist())]
+                yield _with_columns([pa.array([uuid.uuid4().hex] * len(written)), hashes.drop_null(),
+                                     pa.array(written, pa.string())], ["chunk", "hash", "words"])
+            first, end, text = (x[~named] for x in (first, end, text))
+            if not len(text):
+                continue
             found, at, offsets = word_runs(batch.column("text"), size)
-            areas = batch.column("areas")
-            first, end = (areas.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(areas).to_numpy())
             change = np.zeros(offsets[-1] + 1, np.int64)
             np.add.at(change, np.minimum(offsets[text] + first, offsets[text + 1]), 1)
             np.add.at(change, np.minimum(offsets[text] + end, offsets[text + 1]), -1)
             inside = np.cumsum(change)[at] > 0
             found, at = found[inside], at[inside]
             of = np.searchsorted(offsets, at, "right") - 1
-            yield _places(0, batch.column("doc_id").to_numpy()[of], at - offsets[of], np.full(len(at), size), found)
+            runs = _places(0, batch.column("doc_id").to_numpy()[of], at - offsets[of], np.full(len(at), size), found)
+            yield _with_columns(runs.columns, runs.schema.names)
     return run
 
 
@@ -279,39 +302,26 @@ def _shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.minimum.reduceat(least[shared][order], heads))], ["doc_id", "start", "words", "first_doc"])
 
 
-def _paragraph_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches):
-        words, offsets = split_words(batch.column("text"))
-        found = [" ".join(words.slice(int(at) + s, n).to_pylist()) for at, s, n in zip(
-            offsets, batch.column("start").to_pylist(), batch.column("words").to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(found, pa.string())], ["doc_id", "text"])
-
-
-def _shared_words(texts: DataFrame, areas: DataFrame, size: int) -> DataFrame:
-    """Runs of at least ``size`` words inside the areas that stand in several documents, with the least of these."""
-    areas = areas.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end"))).alias("areas"))
-    listed = stored(texts.join(areas, "doc_id").mapInArrow(_listed_runs(size), _PLACES), "word-runs")
-    return _answered(listed, True).mapInArrow(_shared_runs, "doc_id long, start int, words int, first_doc long")
-
+def paragraph_pairs(found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the hashes of paragraphs that share a band; b is the band's shortest one.
 
-def alike_paragraphs(found: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Classes (node, component) of the hashes of paragraphs that are alike, but not equal.
-
-    ``found`` has doc_id, start, words, hash and bands of each paragraph. Those of
-    a band are compared with its shortest one. A frequent phrase brings unlike
-    paragraphs into one band; links among them are found by the shingles that they
-    share and the shortest one lacks.
+    ``found`` has words, hash and bands of each paragraph.
     """
     banded = found.select("hash", "words", F.explode("bands").alias("band")).distinct()
     least = F.struct("words", "hash")
     leaders = (banded.groupBy("band").agg(F.min(least).alias("led"), F.max(least).alias("other")).where("led < other")
                .select("band", F.col("led.hash").alias("b")))
-    pairs = stored(banded.join(leaders, "band").where("hash <> b").select(F.col("hash").alias("a"), "b").distinct(),
-                   "paragraph-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    samples = (found.join(wanted, "hash", "left_semi").groupBy("hash")
-               .agg(F.min(F.struct("doc_id", "start", "words")).alias("at")).select("hash", "at.*"))
-    written = stored(texts.join(samples, "doc_id").mapInArrow(_paragraph_texts, "doc_id long, text string"), "paragraph-texts")
+    return stored(banded.join(leaders, "band").where("hash <> b").select(F.col("hash").alias("a"), "b").distinct(),
+                  "paragraph-pairs")
+
+
+def alike_paragraphs(pairs: DataFrame, written: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Classes (node, component) of the hashes of paragraphs that are alike, but not equal.
+
+    ``written`` has each hash as doc_id with the paragraph's text. A frequent phrase
+    brings unlike paragraphs into one band; links among them are found by the
+    shingles that they share and the shortest one lacks.
+    """
     alike = F.col("similarity") >= threshold
     links = stored(jaccard(pairs, written).where(alike).select("a", "b"), "paragraph-links")
     left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold)
@@ -319,6 +329,18 @@ def alike_paragraphs(found: DataFrame, texts: DataFrame, threshold: float = THRE
     return connected_components(links.unionByName(more))
 
 
+def _read_once(texts: DataFrame, areas: DataFrame, found: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The word runs inside the areas, and one text of each paragraph in the pairs, from one pass over the texts."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    samples = (found.join(wanted, "hash", "left_semi").groupBy("hash")
+               .agg(F.min(F.struct("doc_id", "start", "words")).alias("at")).select("hash", "at.*"))
+    parts = (areas.select("doc_id", "start", "words", "hash").unionByName(samples)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("words")).alias("end"), "hash"))
+                                    .alias("parts")))
+    columns = f"{_PLACES}, hash long, words string"
+    return in_buckets(texts.join(parts, "doc_id").mapInArrow(_read_parts(size), columns), "chunk", "text-parts")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       passage_words: int = PASSAGE_WORDS, threshold: float = THRESHOLD,
                       recall: float = RECALL) -> DataFrame:
@@ -331,12 +353,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are one document. NULL texts are empty; rows with a NULL id are left out.
     """
     texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    listed = stored(texts.mapInArrow(_listed(1 + bands_for(threshold, recall), passage_words), _PLACES), "paragraphs")
+    listed = in_buckets(texts.mapInArrow(_listed(1 + bands_for(threshold, recall), passage_words), _PLACES),
+                        "chunk", "paragraphs")
     places = stored(_answered(listed, False).mapInArrow(
         _shared_places(passage_words), "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
     found = places.where("hash IS NOT NULL")
-    runs = _shared_words(texts, places.where("hash IS NULL"), min(RUN_WORDS, passage_words))
-    classes = alike_paragraphs(found, texts, threshold)
+    pairs = paragraph_pairs(found)
+    read = _read_once(texts, places.where("hash IS NULL"), found, pairs, min(RUN_WORDS, passage_words))
+    runs = (_answered(read.where("hash IS NULL").drop("hash", "words"), True)
+            .mapInArrow(_shared_runs, "doc_id long, start int, words int, first_doc long"))
+    written = read.where("hash IS NOT NULL").select(F.col("hash").alias("doc_id"), F.col("words").alias("text"))
+    classes = alike_paragraphs(pairs, written, threshold)
     placed = (found.select("doc_id", "start", "words", "hash").join(classes, found["hash"] == classes["node"], "left")
               .select("doc_id", "start", "words", F.coalesce("component", "hash").alias("class")))
     placed = stored(placed, "paragraph-classes")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.session import fresh_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -14,3 +18,15 @@ def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """Only the id and the text, as ``doc_id`` and ``text``; a NULL text is empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def in_buckets(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, in buckets by ``key``.
+
+    A join by ``key`` then reads these rows where they are, and only the other side moves.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.write.format("parquet").bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", fresh_dir(spark, purpose)).saveAsTable(name))
+    return spark.table(name)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from crashlens.operators.components import connected_components
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, signatures
-from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraphs, repeated_passages
+from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraph_pairs, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
 
@@ -159,7 +159,7 @@ def test_alike_paragraphs_with_a_common_phrase_equal_brute_force(spark):
     # All share a band, as if the phrase had been drawn for it; none is like most of the others.
     found = spark.createDataFrame([(i, 0, len(t.split()), i, [7]) for i, t in enumerate(texts)],
                                   "doc_id long, start int, words int, hash long, bands array<long>")
-    got = {r["node"]: r["component"] for r in alike_paragraphs(found, docs).collect()}
+    got = {r["node"]: r["component"] for r in alike_paragraphs(paragraph_pairs(found), docs).collect()}
     assert [got.get(i, i) for i in range(len(texts))] == _classes(texts)
     assert 30 <= len(set(_classes(texts))) < len(texts)
 
