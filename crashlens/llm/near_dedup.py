@@ -38,7 +38,7 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996
 #: if shingles occur equally often in both, and 0.999 if one text repeats half of them 20 times.
 BANDS, BAND_ROWS = 20, 5
-#: 64-bit words in the sketch of a text's differences from its leader.
+#: 64-bit words in the sketch of a document's differences from its leader.
 SKETCH_WORDS = 8
 
 
@@ -102,10 +102,14 @@ def _similarity(shingle_words: int):
     return run
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def used_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that the pairs name."""
     # Written first: the join is then planned by its real size, and if that is small no text moves.
     used = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-    texts = stored(texts.join(used, "doc_id", "left_semi"), "pair-texts")
+    return stored(texts.join(used, "doc_id", "left_semi"), "pair-texts")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -115,7 +119,7 @@ def jaccard(pairs: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE_WOR
     return _with_texts(pairs, texts).mapInArrow(_similarity(shingle_words), "a long, b long, similarity double")
 
 
-def _differences(shingle_words: int, threshold: float):
+def _differences(shingle_words: int, threshold: float, sketch_words: int):
     """The shingles by which a text (a) differs from its leader (b), as keys that name the leader, too.
 
     Say x is not alike to leader b, but alike to y. With D for the number of
@@ -146,10 +150,10 @@ def _differences(shingle_words: int, threshold: float):
             grown = np.bincount(of_b, minlength=n) - np.bincount(of_a, minlength=n)
             # Without a change of size nothing is rounded, and one key more could be one that all texts have.
             common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6 * (grown != 0)) + 1, 1)
-            bits = 64 * SKETCH_WORDS
+            bits = 64 * sketch_words
             fallen = np.bincount(owner * bits + (found % np.uint64(bits)).astype(np.int64), minlength=n * bits)
             sketches = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
-            sketches = pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32), sketches)
+            sketches = pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, sketch_words, dtype=np.int32), sketches)
             place = np.arange(len(owner)) - (np.cumsum(differ) - differ)[owner]
             asked = place <= (differ - common)[owner]
             apart = batch.column("apart").to_numpy(zero_copy_only=False)[owner]
@@ -174,10 +178,11 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
 
 
 def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
-                          shingle_words: int, threshold: float) -> DataFrame:
+                          shingle_words: int, threshold: float, sketch_words: int = SKETCH_WORDS) -> DataFrame:
     """Pairs with a common leader that may be alike and are in different classes.
 
-    ``tried`` has the pairs of a member (a) and its leader (b).
+    ``tried`` has the pairs of a member (a) and its leader (b). Short texts have
+    few differences and need only a short sketch.
     """
     def placed(pairs: DataFrame, column: str, name: str) -> DataFrame:
         return (pairs.join(classes.select(F.col("node").alias(column), "component"), column, "left")
@@ -187,7 +192,7 @@ def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
     led = stored(led.select("a", "b", "class", (F.col("class") != F.col("of_leader")).alias("apart")), "led-classes")
     mixed = led.groupBy("b").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 AND any")
     found = stored(_with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
-        _differences(shingle_words, threshold),
+        _differences(shingle_words, threshold, sketch_words),
         "difference long, doc_id long, class long, asked boolean, apart boolean, size long, sketch array<long>"), "differences")
     # A difference that only one class has can't lead to a pair.
     shared = found.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
@@ -197,7 +202,7 @@ def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
         return found.where(marked).select("difference", F.col("doc_id").alias(name),
                                           *(F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "sketch")))
 
-    unlike = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
+    unlike = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(sketch_words))
     most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b")) + 1e-6
     return (side("apart", "a").join(side("asked", "b"), "difference").where("class_a <> class_b").where(unlike <= most)
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -230,12 +235,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(banded.join(shared, "band"), "band-members")
 
     alike = F.col("similarity") >= threshold
-    tried = stored(jaccard(stored(_pairs_with_leaders(members), "led-pairs"), named, shingle_words), "led-links")
+    pairs = stored(_pairs_with_leaders(members), "led-pairs")
+    paired = used_texts(pairs, named)
+    tried = stored(jaccard(pairs, paired, shingle_words), "led-links")
     links = tried.where(alike).select("a", "b").distinct()
-    left = pairs_across_classes(tried, connected_components(links), named, shingle_words, threshold)
+    left = pairs_across_classes(tried, connected_components(links), paired, shingle_words, threshold)
     left = stored(left.join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
                             ["a", "b"], "left_anti"), "open-pairs")
-    more = jaccard(left, named, shingle_words).where(alike).select("a", "b")
+    more = jaccard(left, used_texts(left, paired), shingle_words).where(alike).select("a", "b")
 
     edges = links.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("same").alias("b")))
     classes = connected_components(edges)

@@ -44,6 +44,9 @@ CHANGED_WORDS = 2
 #: Of the pairs at the threshold, so many share a band.
 RECALL = 0.9999
 
+#: 64-bit words in the sketch of a paragraph's differences from the shortest one.
+SKETCH_WORDS = 2
+
 #: Keys that only tell what may be shared are cut to 48 bits.
 SHORT_KEY = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -324,7 +327,7 @@ def alike_paragraphs(pairs: DataFrame, written: DataFrame, threshold: float = TH
     """
     alike = F.col("similarity") >= threshold
     links = stored(jaccard(pairs, written).where(alike).select("a", "b"), "paragraph-links")
-    left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold)
+    left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold, SKETCH_WORDS)
     more = jaccard(stored(left, "open-paragraph-pairs"), written).where(alike).select("a", "b")
     return connected_components(links.unionByName(more))
 
