@@ -16,6 +16,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import anonymity as Y
 from crashlens.plans import answers as N
 from crashlens.plans import approx as X
+from crashlens.plans import circumstances as C
 from crashlens.plans import exploration as E
 from crashlens.plans import histories as H
 from crashlens.plans import ingest as I
@@ -379,3 +380,9 @@ def publish_anonymous_persons(spark: SparkSession, root: str) -> DataFrame:
 
 def project_monthly_figures(spark: SparkSession, root: str) -> DataFrame:
     return H.project_monthly_figures(_t(spark, root, _U, *UNIT_KEY, "CRASH_TS", "LOAD_TS", "TOT_INJRY_CNT", "DEATH_CNT"))
+
+
+def frequent_label_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Circumstances that at least 5 % of the units with injured or killed people share."""
+    return C.frequent_label_sets(_t(spark, root, _U, *UNIT_KEY, *C.UNIT_LABELS, "TOT_INJRY_CNT", "DEATH_CNT"),
+                                 _t(spark, root, _P, *UNIT_KEY, *C.PERSON_LABELS))
