@@ -68,7 +68,7 @@ def _unmarked(value: Column) -> Column:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True,
-              small_result: bool = False) -> None:
+              small_result: bool = False, rows_per_file: int = 0) -> None:
     """Write ``df`` as CSV with a header.
 
     ``single_file`` writes one part file, as result folders are expected to
@@ -77,10 +77,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     their parallelism and only the final write is one task. ``small_result``
     declares a result of bounded size that already ends in a single partition
     (a count or a top-k); it is then coalesced without a shuffle. Pass
-    ``single_file=False`` for tables that grow with the input. ``mode`` is a
-    Spark save mode: overwrite, append, ignore or error.
+    ``single_file=False`` for tables that grow with the input; ``rows_per_file``
+    then bounds each file, since one with quoted line breaks is read by one task.
+    ``mode`` is a Spark save mode: overwrite, append, ignore or error.
     """
-    options = dict(_WRITE)
+    options = {**_WRITE, "maxRecordsPerFile": str(rows_per_file)}
     if len(df.columns) == 1:
         df, options["nullValue"] = _marked(df), NULL_MARK
     if single_file:
