@@ -12,7 +12,7 @@ from crashlens.plans.versions import latest_by_key
 from crashlens.schema import SCHEMAS, UNIT_KEY
 from crashlens.session import fresh_dir
 from crashlens.sources.csv_files import union_all
-from crashlens.sources.tables import read_table, stored
+from crashlens.sources.tables import dealt_by, read_table, stored
 
 #: Of these tables later rows with the same key replace earlier ones.
 VERSION_KEYS = {"crash_units": UNIT_KEY, "crash_persons": [*UNIT_KEY, "PRSN_NBR"]}
@@ -39,7 +39,9 @@ def build_current_tables(spark: SparkSession, root: str, published: str) -> Data
     def build(table: str) -> DataFrame:
         rows = read_table(spark, root, table)
         keys = DEPENDENT_KEYS.get(table, UNIT_KEY)
-        checked = stored(route_by_unit(rows.dropDuplicates(), units, keys, known[len(keys)]), f"checked-{table}")
+        # Equal rows have equal keys, so rows that are dealt by key once meet both their repeats and their unit.
+        dealt = dealt_by(rows, keys, rows.count())
+        checked = stored(route_by_unit(dealt.dropDuplicates(), units, keys, known[len(keys)]), f"checked-{table}")
         reason = f"no crash_units row with this {' and '.join(keys)}"
         checked.where("NOT accepted").drop("accepted").withColumns({"table_name": F.lit(table), "reason": F.lit(reason)}).write.parquet(
             f"{folder}/quarantined/{table}.parquet")

@@ -17,6 +17,21 @@ from crashlens.session import fresh_dir
 from crashlens.sources.csv_files import read_csv_table
 
 
+#: So many rows of a crash table are sorted or deduplicated within a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+def dealt_by(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df``, which has about so many ``rows``, partitioned by ``keys``.
+
+    The partitions are the session's number, or more where these would grow too large.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, *keys)
+    return df.repartition(*keys)
+
+
 def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}.{fmt}"
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import os
+import re
 
 import pytest
 
@@ -10,6 +11,7 @@ from crashlens.plans import publishing as P
 from crashlens.plans import records as K
 from crashlens.plans.anonymity import COLUMNS, publish_anonymous_persons
 from crashlens.plans.histories import project_monthly_figures
+from crashlens.plans.quality import route_by_unit
 from crashlens.plans.vins import vin_near_matches
 from crashlens.sources.tables import read_table
 from tests.conftest import TABLES, rows_of, table
@@ -53,6 +55,21 @@ def test_every_row_is_counted_once_and_a_second_build_removes_nothing(spark, fol
     assert P.current_tables(spark, published) != first
 
 
+def test_rows_move_once_to_meet_their_repeats_and_their_unit(spark, folder, monkeypatch):
+    seen = []
+
+    def route(rows, *rest):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        return route_by_unit(rows, *rest)
+
+    monkeypatch.setattr(P, "route_by_unit", route)
+    P.build_current_tables(spark, folder, os.path.join(folder, "published"))
+    assert len(seen) == len(TABLES)
+    for plan in seen:
+        moves = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+        assert moves and all(re.fullmatch(r"CRASH_ID#\d+L?(, UNIT_NBR#\d+)?, \d+", m) for m in moves)
+
+
 def test_a_stop_midway_leaves_the_old_tables_published(spark, folder, monkeypatch):
     published = os.path.join(folder, "published")
     P.build_current_tables(spark, folder, published)
