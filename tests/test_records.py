@@ -12,7 +12,7 @@ from crashlens.plans import records as K
 from crashlens.plans.anonymity import COLUMNS, publish_anonymous_persons
 from crashlens.plans.histories import project_monthly_figures
 from crashlens.plans.quality import route_by_unit
-from crashlens.plans.vins import vin_near_matches
+from crashlens.plans.vins import vin_near_matches, with_a_neighbour
 from crashlens.sources.tables import read_table
 from tests.conftest import TABLES, rows_of, table
 
@@ -175,3 +175,9 @@ def test_young_months_grow_as_older_ones_did(spark):
     assert found["2024-11", "crashes"] == (30, pytest.approx(30 * 18 / 15))
     assert found["2024-12", "units"] == (8, pytest.approx(8 * (45 / 30) * (18 / 15)))
     assert found["2024-12", "deaths"] == (0, 0.0)
+
+
+def test_only_vins_with_a_neighbour_are_compared_as_text(spark):
+    near = ["1HGCM82633A004352", "1HGCM82633A004353", "1HGCM82603A004353"]
+    vins = spark.createDataFrame([(v, 1) for v in [*near, "2FTRX18W1XCA01234", "1HGCM82644A004399"]], "VIN string, crashes long")
+    assert {r.VIN for r in with_a_neighbour(vins).collect()} == set(near)
