@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.snapshots import SnapshotTable
 from crashlens.schema import CRASH_UNITS, UNIT_KEY
+from crashlens.sources.tables import dealt_by
 
 UNIT_COLUMNS = CRASH_UNITS.fieldNames()
 
@@ -59,17 +60,20 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY CRASH_ID, UNIT_NBR ORDER BY {LATEST_UNIT
 
 
 def merge_latest(target: DataFrame, changes: DataFrame, keys: list[str],
-                 order_col: str) -> DataFrame:
+                 order_col: str, rows: int | None = None) -> DataFrame:
     """Upsert ``changes`` into ``target`` by ``keys``.
 
     A new key is inserted; an existing key is replaced by the change with the
     greatest ``order_col`` only when that is strictly later than the target's
     row; on a tie the target row stays. Merging the same changes twice gives
-    the same table.
+    the same table. If the changes have one row per key, the number of ``rows`` in
+    the target may be given; large tables are then merged in more tasks.
     """
     cols = target.columns
     both = (target.select(*cols, F.lit(1).alias("_from_target"))
             .unionByName(changes.select(*cols, F.lit(0).alias("_from_target"))))
+    if rows is not None:
+        both = dealt_by(both, keys, rows)
     return latest_by_key(both, keys, order_col, prefer="_from_target").select(*cols)
 
 

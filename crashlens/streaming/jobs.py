@@ -76,8 +76,11 @@ def run_latest_unit_versions(units: DataFrame, state_dir: str) -> None:
     def upsert(df: DataFrame, batch_id: int) -> None:
         table = SnapshotTable(df.sparkSession, f"{state_dir}/table")
         arrived = latest_by_key(df, UNIT_KEY, "LOAD_TS").select(*UNIT_COLUMNS)
-        table.commit(arrived if table.current_version() is None else
-                     merge_latest(table.current(), arrived, UNIT_KEY, "LOAD_TS"))
+        if table.current_version() is None:
+            table.commit(arrived)
+        else:
+            current = table.current()
+            table.commit(merge_latest(current, arrived, UNIT_KEY, "LOAD_TS", current.count()))
 
     run_available(units.select(*UNIT_COLUMNS).writeStream.foreachBatch(upsert), f"{state_dir}/checkpoint")
 

@@ -8,6 +8,7 @@ import os
 from crashlens.plans import analyses as A
 from crashlens.plans import reports as R
 from crashlens.plans import versions as V
+from crashlens.sources import tables
 from crashlens.streaming import jobs as S
 from crashlens.streaming.sources import table_stream
 from tests.conftest import rows_of, table
@@ -51,6 +52,15 @@ def test_ingest_restart_keeps_every_row_once(spark, scratch):
     assert rows_of(S.ingested_units(spark, state)) == rows_of(w1.unionByName(w2))
 
 
+def test_a_large_table_is_merged_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 5)
+    w1, w2 = (table(spark, "crash_units", [_unit(c, load_days=d) for c in range(200)]) for d in (0, 1))
+    state = _waves(spark, scratch, "crash_units", [[w1], [w2]], S.run_latest_unit_versions)
+    got = S.latest_unit_versions_result(spark, state)
+    assert len(got.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(got) == rows_of(w2)
+
+
 def test_upsert_ignores_older_late_rows(spark, scratch):
     w1 = table(spark, "crash_units", [_unit(1, load_days=5, VEH_MAKE_ID="NEW"), _unit(2, VEH_MAKE_ID="A")])
     w2 = table(spark, "crash_units", [_unit(1, load_days=1, VEH_MAKE_ID="OLD"),
