@@ -23,7 +23,14 @@ def unit_versions(units: DataFrame) -> DataFrame:
 
 
 def current_units(units: DataFrame) -> DataFrame:
-    return latest_by_key(unit_versions(units), UNIT_KEY, "LOAD_TS")
+    """The latest version of each unit, with the columns that ``units`` has.
+
+    The greatest pair of LOAD_TS and value is the largest value loaded last, so each
+    column is found in the same aggregation.
+    """
+    latest = [F.max(F.struct("LOAD_TS", F.col(c).alias("value"))).alias(c) for c in units.columns if c not in (*UNIT_KEY, "LOAD_TS")]
+    found = units.groupBy(*UNIT_KEY).agg(F.max("LOAD_TS").alias("LOAD_TS"), *latest)
+    return found.select(*(c if c in (*UNIT_KEY, "LOAD_TS") else F.col(f"{c}.value").alias(c) for c in units.columns))
 
 
 _VERSIONS_SQL = "SELECT CRASH_ID, UNIT_NBR, LOAD_TS, {} FROM crash_units GROUP BY CRASH_ID, UNIT_NBR, LOAD_TS".format(
@@ -89,19 +96,33 @@ CUBE_COLUMNS = ["crash_year", "UNIT_DESC_ID", "severity"]
 def severity_cube(units: DataFrame) -> DataFrame:
     """Crashes and units by year, unit type and severity, with every subtotal and the grand total.
 
-    Units are first counted per crash and combination. Each subtotal then has one row
-    per crash, so distinct crashes are a plain count that tasks add up in parts.
+    Units are first counted per crash and combination. A crash has few combinations.
+    They are gathered into one row, which tells by itself in which subtotals the crash
+    counts, so that tasks add up the subtotals in parts and no crash is moved for each.
     """
     severity = F.when(F.col("DEATH_CNT") > 0, "FATAL").when(F.col("TOT_INJRY_CNT") > 0, "INJURY").otherwise("NONE")
     cells = (current_units(units).select("CRASH_ID", F.year(utc_date("CRASH_TS")).alias("crash_year"), "UNIT_DESC_ID",
                                          severity.alias("severity"))
              .groupBy("CRASH_ID", *CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
-    choices = [[c for i, c in enumerate(CUBE_COLUMNS) if k >> i & 1] for k in range(2 ** len(CUBE_COLUMNS))]
+    per_crash = cells.groupBy("CRASH_ID").agg(F.collect_list(F.struct(*CUBE_COLUMNS, "n")).alias("cells"))
     alls = dict(zip(CUBE_COLUMNS, ["all_years", "all_types", "all_severities"]))
-    per_crash = (cells.groupingSets([["CRASH_ID", *c] for c in choices], "CRASH_ID", *CUBE_COLUMNS)
-                 .agg(F.sum("n").alias("n"), *((F.grouping(c) == 1).alias(a) for c, a in alls.items())))
-    return (per_crash.groupBy(*alls.values(), *CUBE_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("crashes"), F.sum("n").cast("bigint").alias("units")))
+
+    def covering(left_out: int) -> Column:
+        """The crash's rows of one subtotal: each once for the crash, then once for the units of each combination."""
+        gone = {c: bool(left_out >> i & 1) for i, c in enumerate(CUBE_COLUMNS)}
+        flags = [F.lit(gone[c]).alias(a) for c, a in alls.items()]
+        kinds = {c: cells.schema[c].dataType for c in CUBE_COLUMNS}
+
+        def row(cell: Column, crashes: Column, units: Column) -> Column:
+            values = [(F.lit(None).cast(kinds[c]) if gone[c] else cell[c]).alias(c) for c in CUBE_COLUMNS]
+            return F.struct(*flags, *values, crashes.cast("bigint").alias("crashes"), units.cast("bigint").alias("units"))
+
+        return F.concat(F.array_distinct(F.transform("cells", lambda cell: row(cell, F.lit(1), F.lit(0)))),
+                        F.transform("cells", lambda cell: row(cell, F.lit(0), cell["n"])))
+
+    rows = per_crash.select(F.explode(F.concat(*map(covering, range(2 ** len(CUBE_COLUMNS))))).alias("row")).select("row.*")
+    return (rows.groupBy(*alls.values(), *CUBE_COLUMNS)
+            .agg(F.sum("crashes").cast("bigint").alias("crashes"), F.sum("units").cast("bigint").alias("units")))
 
 
 SEVERITY_CUBE_SQL = f"""

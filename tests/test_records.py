@@ -181,3 +181,17 @@ def test_only_vins_with_a_neighbour_are_compared_as_text(spark):
     near = ["1HGCM82633A004352", "1HGCM82633A004353", "1HGCM82603A004353"]
     vins = spark.createDataFrame([(v, 1) for v in [*near, "2FTRX18W1XCA01234", "1HGCM82644A004399"]], "VIN string, crashes long")
     assert {r.VIN for r in with_a_neighbour(vins).collect()} == set(near)
+
+
+def test_subtotals_count_a_crash_once_without_moving_it_for_each(spark):
+    units = table(spark, "crash_units", [
+        unit(1, 1, UNIT_DESC_ID="CAR", DEATH_CNT=1), unit(1, 2, UNIT_DESC_ID="CAR"), unit(1, 3), unit(1, 4, UNIT_DESC_ID="CAR"),
+        unit(2, 1, UNIT_DESC_ID="CAR", TOT_INJRY_CNT=2), unit(2, 1, hours=1, UNIT_DESC_ID="CAR")])
+    cube = K.severity_cube(units)
+    found = {tuple(r)[:6]: (r.crashes, r.units) for r in cube.collect()}
+    assert found[True, True, True, None, None, None] == (2, 5)
+    assert found[True, False, True, None, "CAR", None] == (2, 4)
+    assert found[True, False, True, None, None, None] == (1, 1)
+    assert found[True, True, False, None, None, "NONE"] == (2, 4)
+    assert found[False, False, False, 2024, "CAR", "NONE"] == (2, 3)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
