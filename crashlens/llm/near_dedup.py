@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import texts_of
+from crashlens.llm.tables import interim, texts_of
 from crashlens.llm.words import chunks, mix, shingle_counts, step
 from crashlens.operators.components import connected_components
 from crashlens.operators.sets import join_group_values
@@ -191,12 +191,13 @@ def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
     led = placed(placed(tried.select("a", "b"), "a", "class"), "b", "of_leader")
     led = stored(led.select("a", "b", "class", (F.col("class") != F.col("of_leader")).alias("apart")), "led-classes")
     mixed = led.groupBy("b").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 AND any")
-    found = stored(_with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
+    found = _with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
         _differences(shingle_words, threshold, sketch_words),
-        "difference long, doc_id long, class long, asked boolean, apart boolean, size long, sketch array<long>"), "differences")
-    # A difference that only one class has can't lead to a pair.
-    shared = found.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
-    found = stored(found.join(shared.select("difference"), "difference", "left_semi"), "shared-differences")
+        "difference long, doc_id long, class long, asked boolean, apart boolean, size long, sketch array<long>")
+    with interim(found, "differences") as every:
+        # A difference that only one class has can't lead to a pair.
+        shared = every.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
+        found = stored(every.join(shared.select("difference"), "difference", "left_semi"), "shared-differences")
 
     def side(marked: str, name: str) -> DataFrame:
         return found.where(marked).select("difference", F.col("doc_id").alias(name),

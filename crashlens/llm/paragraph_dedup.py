@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.key_ranges import LOOKUP_BYTES, cuts, from_planes, pack, planes, ranges_for, unpack
 from crashlens.llm.near_dedup import SHINGLE_WORDS, THRESHOLD, jaccard, pairs_across_classes
-from crashlens.llm.tables import in_buckets, texts_of
+from crashlens.llm.tables import in_buckets, interim, texts_of
 from crashlens.llm.words import chunks, mix, numbered, shingles, split_words
 from crashlens.operators.components import connected_components
 from crashlens.sources.tables import stored
@@ -318,6 +318,19 @@ def paragraph_pairs(found: DataFrame) -> DataFrame:
                   "paragraph-pairs")
 
 
+def _pairs_beside_leaders(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of paragraphs that have two leaders in common; b is the least one that has them.
+
+    Near copies share most of their bands and so their leaders. A large group of them that is unlike its leaders
+    is linked by these few pairs instead of by all of its own.
+    """
+    leaders = pairs.groupBy("a").agg(F.collect_set("b").alias("led"))
+    both = (leaders.select("a", "led", F.explode("led").alias("x")).select("a", "x", F.explode("led").alias("y"))
+            .where("x < y"))
+    least = both.groupBy("x", "y").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+    return both.join(least, ["x", "y"]).where("a <> b").select("a", "b").distinct()
+
+
 def alike_paragraphs(pairs: DataFrame, written: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Classes (node, component) of the hashes of paragraphs that are alike, but not equal.
 
@@ -326,7 +339,8 @@ def alike_paragraphs(pairs: DataFrame, written: DataFrame, threshold: float = TH
     shingles that they share and the shortest one lacks.
     """
     alike = F.col("similarity") >= threshold
-    links = stored(jaccard(pairs, written).where(alike).select("a", "b"), "paragraph-links")
+    tried = stored(pairs.unionByName(_pairs_beside_leaders(pairs)).distinct(), "tried-paragraph-pairs")
+    links = stored(jaccard(tried, written).where(alike).select("a", "b"), "paragraph-links")
     left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold, SKETCH_WORDS)
     more = jaccard(stored(left, "open-paragraph-pairs"), written).where(alike).select("a", "b")
     return connected_components(links.unionByName(more))
@@ -356,10 +370,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     are one document. NULL texts are empty; rows with a NULL id are left out.
     """
     texts = texts_of(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    listed = in_buckets(texts.mapInArrow(_listed(1 + bands_for(threshold, recall), passage_words), _PLACES),
-                        "chunk", "paragraphs")
-    places = stored(_answered(listed, False).mapInArrow(
-        _shared_places(passage_words), "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
+    with interim(texts.mapInArrow(_listed(1 + bands_for(threshold, recall), passage_words), _PLACES),
+                 "paragraphs", "chunk") as listed:
+        places = stored(_answered(listed, False).mapInArrow(
+            _shared_places(passage_words), "doc_id long, start int, words int, hash long, bands array<long>"), "shared-paragraphs")
     found = places.where("hash IS NOT NULL")
     pairs = paragraph_pairs(found)
     read = _read_once(texts, places.where("hash IS NULL"), found, pairs, min(RUN_WORDS, passage_words))

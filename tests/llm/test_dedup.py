@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from crashlens.operators.components import connected_components
+from crashlens.llm import paragraph_dedup
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, signatures
 from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraph_pairs, paragraphs, repeated_passages
@@ -164,6 +165,23 @@ def test_alike_paragraphs_with_a_common_phrase_equal_brute_force(spark):
     assert 30 <= len(set(_classes(texts))) < len(texts)
 
 
+def test_near_copies_unlike_their_leaders_do_not_make_all_pairs(spark, monkeypatch):
+    own = [f"w{i}" for i in range(40)]
+    texts = ["as far as we know", "on the other hand it"] + [" ".join([*own, f"end{i}"]) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = spark.createDataFrame([(i, len(t.split()), [[7], [8]][i] if i < 2 else [7, 8]) for i, t in enumerate(texts)],
+                                  "hash long, words int, bands array<long>")
+    left, across = [], paragraph_dedup.pairs_across_classes
+
+    def counted(*args):
+        left.append(across(*args).count())
+        return across(*args)
+
+    monkeypatch.setattr(paragraph_dedup, "pairs_across_classes", counted)
+    got = {r["node"]: r["component"] for r in alike_paragraphs(paragraph_pairs(found), docs).collect()}
+    assert got == {i: 2 for i in range(2, 22)} and left == [0]
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     got = {(r["doc_id"], r["n_words"], r["kept"]) for r in repeated_passages(odd_docs).collect()}
     assert got == {(1, 80, True), (6, 80, False)}
