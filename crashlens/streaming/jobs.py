@@ -15,8 +15,6 @@ when read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,16 +26,15 @@ from crashlens.operators.snapshots import SnapshotTable
 from crashlens.plans.versions import UNIT_COLUMNS, latest_by_key, merge_latest
 from crashlens.schema import UNIT_KEY, schema_of
 from crashlens.sources.csv_files import union_all
+from crashlens.sources.tables import dealt_by
 from crashlens.streaming.outputs import read_batches, store_batch
 from crashlens.streaming.sources import run_available
 
 
-def _run_updates(updates: DataFrame, state_dir: str,
-                 then: Callable[[SparkSession], None] = lambda spark: None) -> None:
-    """Store the changed rows of every micro-batch, each time followed by ``then``."""
+def _run_updates(updates: DataFrame, state_dir: str) -> None:
+    """Store the changed rows of every micro-batch."""
     def store(df: DataFrame, batch_id: int) -> None:
         store_batch(df, f"{state_dir}/changes", batch_id)
-        then(df.sparkSession)
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(store), f"{state_dir}/checkpoint")
 
@@ -247,51 +244,48 @@ def top_alcohol_zips_result(spark: SparkSession, state_dir: str, k: int = 5) ->
 
 # ------------------------------------------------------------------ crash summary
 
-_ARRIVED_SCHEMA = ("CRASH_ID long, source string, UNIT_NBR int, row_count long, deaths long, injuries long, "
-                   "fled int, first_crash_ts timestamp")
-
 
 def run_crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame,
                       state_dir: str) -> None:
     """Keep one summary row per crash from four tables that arrive in any order.
 
-    The four streams are one stream of rows that name their table. Its running
-    sums per crash, table and unit wait in the state store for as long as it
-    takes until the crash's first unit arrives. After every micro-batch the summary is
-    stored as a new version of ``<state_dir>/summary``.
+    The four streams are one stream of rows that name their table. What has arrived of
+    a crash is summed up in the state store, also before its first unit arrives.
+    Every micro-batch replaces the rows of the crashes that it changed in
+    ``<state_dir>/summary``; merging it again after a stop changes nothing.
     """
     def arrived(rows: DataFrame, source: str) -> DataFrame:
         return rows.select("CRASH_ID", F.lit(source).alias("source"), F.lit(None).cast("int").alias("UNIT_NBR"),
                            F.lit(None).cast("int").alias("DEATH_CNT"), F.lit(None).cast("int").alias("TOT_INJRY_CNT"),
                            F.lit(None).cast("string").alias("VEH_HNR_FL"), F.lit(None).cast("timestamp").alias("CRASH_TS"))
 
+    def of(source: str, value: Column = F.lit(1)) -> Column:
+        return F.when(F.col("source") == source, value)
+
     own = units.select("CRASH_ID", F.lit("units").alias("source"), "UNIT_NBR", "DEATH_CNT", "TOT_INJRY_CNT",
                        "VEH_HNR_FL", "CRASH_TS")
     rows = (own.unionByName(arrived(persons, "persons")).unionByName(arrived(charges, "charges"))
             .unionByName(arrived(damages, "damages")))
-    sums = (rows.groupBy("CRASH_ID", "source", "UNIT_NBR")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("DEATH_CNT").alias("deaths"),
-                 F.sum("TOT_INJRY_CNT").alias("injuries"), F.max(flag(F.col("VEH_HNR_FL") == "Y")).alias("fled"),
-                 F.min("CRASH_TS").alias("first_crash_ts")))
-    _run_updates(sums, state_dir, lambda spark: SnapshotTable(spark, f"{state_dir}/summary").commit(_summed_up(spark, state_dir)))
-
-
-def _summed_up(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = T.StructType.fromDDL(_ARRIVED_SCHEMA)
-    current = _current(spark, state_dir, schema, ["CRASH_ID", "source", "UNIT_NBR"])
-
-    def rows_of(source: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("source") == source, F.col("row_count"))), F.lit(0)).cast("bigint")
-
-    return (current.groupBy("CRASH_ID")
-            .agg(rows_of("units").alias("unit_rows"),
-                 F.sum(flag(F.col("source") == "units")).cast("bigint").alias("units"),
-                 rows_of("persons").alias("person_rows"), rows_of("charges").alias("charge_rows"),
-                 F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
-                 F.coalesce(F.sum("injuries"), F.lit(0)).cast("bigint").alias("injuries"),
-                 (F.coalesce(F.max("fled"), F.lit(0)) == 1).alias("any_hit_and_run"),
-                 (rows_of("damages") > 0).alias("has_damaged_property"), F.min("first_crash_ts").alias("first_crash_ts"))
-            .where("unit_rows > 0"))
+    sums = (rows.groupBy("CRASH_ID")
+            .agg(F.count(of("units")).alias("unit_rows"),
+                 # In a struct, a missing number counts as a unit, too.
+                 F.size(F.collect_set(of("units", F.struct("UNIT_NBR")))).cast("bigint").alias("units"),
+                 F.count(of("persons")).alias("person_rows"), F.count(of("charges")).alias("charge_rows"),
+                 F.coalesce(F.sum("DEATH_CNT"), F.lit(0)).cast("bigint").alias("deaths"),
+                 F.coalesce(F.sum("TOT_INJRY_CNT"), F.lit(0)).cast("bigint").alias("injuries"),
+                 (F.coalesce(F.max(flag(F.col("VEH_HNR_FL") == "Y")), F.lit(0)) == 1).alias("any_hit_and_run"),
+                 (F.count(of("damages")) > 0).alias("has_damaged_property"), F.min("CRASH_TS").alias("first_crash_ts")))
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        table = SnapshotTable(df.sparkSession, f"{state_dir}/summary")
+        changed = df.where("unit_rows > 0")
+        if table.current_version() is not None:
+            current = table.current()
+            both = (current.withColumn("_changed", F.lit(0)).unionByName(changed.withColumn("_changed", F.lit(1))))
+            changed = latest_by_key(dealt_by(both, ["CRASH_ID"], current.count()), ["CRASH_ID"], "_changed").drop("_changed")
+        table.commit(changed)
+
+    run_available(sums.writeStream.outputMode("update").foreachBatch(merge), f"{state_dir}/checkpoint")
 
 
 def crash_summary_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -207,3 +207,14 @@ def test_the_units_table_is_current_after_every_micro_batch(spark, scratch):
     for n in (1, 2, 3):
         rows = spark.read.parquet(os.path.join(state, "table", f"v={n}"))
         assert rows.count() == n + 1 and rows.where("CRASH_ID = 9").first().VEH_MAKE_ID == f"M{n - 1}"
+
+
+def test_a_micro_batch_of_the_crash_summary_changes_only_its_crashes(spark, scratch):
+    tables = ["crash_units", "crash_persons", "unit_charges", "crash_damages"]
+    none = [table(spark, t, []) for t in tables]
+    first = table(spark, "crash_units", [_unit(1, None), _unit(1, None), _unit(2)])
+    second = table(spark, "crash_units", [_unit(1, 2, load_days=3, DEATH_CNT=1)])
+    state = _waves(spark, scratch, None, [[first, *none[1:]], [second, None, None, None]], S.run_crash_summary, tables)
+    assert not os.path.exists(os.path.join(state, "changes"))  # sums are not kept beside the summary
+    got = S.crash_summary_result(spark, state).select("CRASH_ID", "unit_rows", "units", "deaths")
+    assert rows_of(got) == [(1, 3, 2, 1), (2, 1, 1, 0)]
