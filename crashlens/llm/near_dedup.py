@@ -10,12 +10,12 @@ Bands of registers propose pairs. In each band the members are compared with one
 leader instead of with each other, and every proposed pair is checked by the
 exact Jaccard similarity of the two shingle sets.
 
-Members of one band may be alike without being like their leader. Two such texts
-must differ from the leader in the same way: they share more than half of the
-shingles by which the less changed one differs from it. So only members that have
-one of these few differences in common are compared, no link is lost, and a large
-group of copies never makes all of its pairs. A short sketch of each member's
-differences rules out most of the remaining pairs before their texts are read.
+Members of one band may be alike without being like their leader. Two alike texts
+differ in few shingles, so they share one of these few and one more that are rarest
+in each. Only texts of different classes that share such a shingle are compared, and
+no link is lost. Each is first linked to one text that has the same rare shingle, so a
+large group of copies never makes all of its pairs. A short sketch of each text's
+shingles rules out most of the remaining pairs before their texts are read.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ SHINGLE_WORDS, THRESHOLD = 5, 0.8
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8 ** 5) ** 20 = 0.9996
 #: if shingles occur equally often in both, and 0.999 if one text repeats half of them 20 times.
 BANDS, BAND_ROWS = 20, 5
-#: 64-bit words in the sketch of a document's differences from its leader.
+#: 64-bit words in the sketch of a text's shingles.
 SKETCH_WORDS = 8
 
 
@@ -119,55 +119,49 @@ def jaccard(pairs: DataFrame, texts: DataFrame, shingle_words: int = SHINGLE_WOR
     return _with_texts(pairs, texts).mapInArrow(_similarity(shingle_words), "a long, b long, similarity double")
 
 
-def _differences(shingle_words: int, threshold: float, sketch_words: int):
-    """The shingles by which a text (a) differs from its leader (b), as keys that name the leader, too.
+def _sets(shingle_words: int, threshold: float):
+    """Each text's shingles, how many of the rarest may be the only ones that it shares with an alike text, and a sketch.
 
-    Say x is not alike to leader b, but alike to y. With D for the number of
-    differences between two sets, alike means D <= r * (sum of sizes), where
-    r = (1 - threshold) / (1 + threshold). The differences of x and y from b then
-    have at least (D(x, b) + D(y, b) - D(x, y)) / 2 members in common, which is more
-    than (D(y, b) + r * (|b| - |y|)) / 2. Hence x has one of any so many differences
-    of y that fewer than this number are left out. Those are marked ``asked``,
-    shingles that y added first, as few other texts have them.
+    A text of n shingles has at least threshold * n in common with one that is alike. In
+    any order of all shingles, the first ones of both texts then meet if each has one more
+    than it may lack.
 
-    ``sketch`` tells for each of its bits whether an odd number of differences
-    fall on it. What x and y don't share is what their differences from b don't
-    share, so D(x, y) is at least the number of bits in which their sketches differ.
+    ``sketch`` tells for each of its bits whether an odd number of shingles fall on it.
+    Two texts differ in at least as many shingles as their sketches in bits.
     """
-    ratio = (1 - threshold) / (1 + threshold)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text_a"):
+        for batch in chunks(batches):
             n = batch.num_rows
-            a, of_a, _ = shingle_counts(batch.column("text_a"), shingle_words)
-            b, of_b, _ = shingle_counts(batch.column("text_b"), shingle_words)
-            in_a, in_b = mix(a + mix(of_a.astype(np.uint64))), mix(b + mix(of_b.astype(np.uint64)))
-            added, removed = ~np.isin(in_a, in_b), ~np.isin(in_b, in_a)
-            owner = np.concatenate([of_a[added], of_b[removed]])
-            order = np.argsort(owner, kind="stable")
-            owner, found = owner[order], np.concatenate([a[added], b[removed]])[order]
-            differ = np.bincount(owner, minlength=n)
-            grown = np.bincount(of_b, minlength=n) - np.bincount(of_a, minlength=n)
-            # Without a change of size nothing is rounded, and one key more could be one that all texts have.
-            common = np.maximum(np.floor((differ + ratio * grown) / 2 - 1e-6 * (grown != 0)) + 1, 1)
-            bits = 64 * sketch_words
+            found, owner, _ = shingle_counts(batch.column("text"), shingle_words)
+            sizes = np.bincount(owner, minlength=n)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            # Rows that share an id may have different texts, so a set is named by both.
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found))])
+            names = mix(mix(sums[ends[1:]] - sums[ends[:-1]]) + batch.column("doc_id").to_numpy().view(np.uint64))
+            bits = 64 * SKETCH_WORDS
             fallen = np.bincount(owner * bits + (found % np.uint64(bits)).astype(np.int64), minlength=n * bits)
             sketches = np.packbits((fallen & 1).astype(np.uint8)).view(np.int64)
-            sketches = pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, sketch_words, dtype=np.int32), sketches)
-            place = np.arange(len(owner)) - (np.cumsum(differ) - differ)[owner]
-            asked = place <= (differ - common)[owner]
-            apart = batch.column("apart").to_numpy(zero_copy_only=False)[owner]
-            used = asked | apart
-            leader = batch.column("b").to_numpy().view(np.uint64)[owner]
-            rows = pa.array(owner[used])
+            first = sizes - np.ceil(threshold * sizes - 1e-6).astype(np.int64) + 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(found + mix(leader))[used].view(np.int64)), batch.column("a").take(rows),
-                 batch.column("class").take(rows), pa.array(asked[used]), pa.array(apart[used]),
-                 pa.array(np.bincount(of_a, minlength=n)).take(rows), sketches.take(rows)],
-                ["difference", "doc_id", "class", "asked", "apart", "size", "sketch"])
+                [pa.array(names.view(np.int64)), batch.column("doc_id"), batch.column("class"), pa.array(sizes), pa.array(first),
+                 pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, SKETCH_WORDS, dtype=np.int32), sketches),
+                 pa.ListArray.from_arrays(ends.astype(np.int32), found.view(np.int64))],
+                ["name", "doc_id", "class", "size", "first", "sketch", "shingles"])
     return run
 
 
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, one per row; those that only one class has come first and are left out."""
+    listed = sets.select("name", "class", F.explode("shingles").alias("shingle"))
+    shared = (listed.groupBy("shingle").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.count("*").alias("n"))
+              .where("x < y").select("shingle", "n"))
+    rarest = (listed.join(shared, "shingle").groupBy("name")
+              .agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("shared")))
+    left = (F.col("first") - F.col("size") + F.size("shared")).cast("int")
+    return (sets.drop("shingles").join(rarest, "name").where(left > 0)
+            .select("doc_id", "class", "size", "sketch", F.explode(F.slice("shared", F.lit(1), left)["shingle"]).alias("shingle")))
+
+
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     """Each member of a band with the member that shares most bands with others."""
     shared = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
@@ -178,11 +172,11 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
 
 
 def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
-                          shingle_words: int, threshold: float, sketch_words: int = SKETCH_WORDS) -> DataFrame:
-    """Pairs with a common leader that may be alike and are in different classes.
+                          shingle_words: int, threshold: float) -> DataFrame:
+    """Pairs of texts in different classes that may be alike, enough to link all that are.
 
-    ``tried`` has the pairs of a member (a) and its leader (b). Short texts have
-    few differences and need only a short sketch.
+    ``tried`` has the pairs of a member (a) and its leader (b). Only members whose
+    leader has members of several classes are looked at.
     """
     def placed(pairs: DataFrame, column: str, name: str) -> DataFrame:
         return (pairs.join(classes.select(F.col("node").alias(column), "component"), column, "left")
@@ -191,22 +185,32 @@ def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
     led = placed(placed(tried.select("a", "b"), "a", "class"), "b", "of_leader")
     led = stored(led.select("a", "b", "class", (F.col("class") != F.col("of_leader")).alias("apart")), "led-classes")
     mixed = led.groupBy("b").agg(F.count("*").alias("n"), F.max("apart").alias("any")).where("n > 1 AND any")
-    found = _with_texts(led.join(mixed.select("b"), "b", "left_semi"), texts).mapInArrow(
-        _differences(shingle_words, threshold, sketch_words),
-        "difference long, doc_id long, class long, asked boolean, apart boolean, size long, sketch array<long>")
-    with interim(found, "differences") as every:
-        # A difference that only one class has can't lead to a pair.
-        shared = every.groupBy("difference").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y")
-        found = stored(every.join(shared.select("difference"), "difference", "left_semi"), "shared-differences")
-
-    def side(marked: str, name: str) -> DataFrame:
-        return found.where(marked).select("difference", F.col("doc_id").alias(name),
-                                          *(F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "sketch")))
-
-    unlike = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(sketch_words))
+    members = led.join(mixed.select("b"), "b", "left_semi").select(F.col("a").alias("doc_id"), "class").distinct()
+    with interim(texts.join(members, "doc_id").mapInArrow(
+            _sets(shingle_words, threshold), "name long, doc_id long, class long, size long, first long, "
+            "sketch array<long>, shingles array<long>"), "shingle-sets") as sets:
+        found = stored(_rare_shingles(sets), "rare-shingles")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("class", "size", "sketch")))
+
+    unlike = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
     most = (1 - threshold) / (1 + threshold) * (F.col("size_a") + F.col("size_b")) + 1e-6
-    return (side("apart", "a").join(side("asked", "b"), "difference").where("class_a <> class_b").where(unlike <= most)
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    def near(rows: DataFrame, others: DataFrame, apart: str) -> DataFrame:
+        return (side(rows, "a").join(side(others, "b"), "shingle").where(apart).where(unlike <= most)
+                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "class_a", "class_b").distinct())
+
+    # Drawn anew for each shingle, so that most of them fall into the largest group of copies.
+    drawn = F.min(F.struct(F.xxhash64("shingle", "doc_id").alias("draw"), "doc_id", "class", "size", "sketch"))
+    leaders = found.groupBy("shingle").agg(drawn.alias("led")).select("shingle", "led.*")
+    beside = stored(near(found, leaders, "class_a <> class_b"), "pairs-by-shingle")
+    links = stored(jaccard(beside.select("a", "b").distinct(), texts, shingle_words)
+                   .where(F.col("similarity") >= threshold).select("a", "b").distinct(), "links-by-shingle")
+    joined = connected_components(beside.join(links, ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    found = (found.join(joined, found["class"] == joined["node"], "left")
+             .withColumn("class", F.coalesce("component", "class")).drop("node", "component"))
+    return links.unionByName(near(found, found, "class_a < class_b").select("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -44,9 +44,6 @@ CHANGED_WORDS = 2
 #: Of the pairs at the threshold, so many share a band.
 RECALL = 0.9999
 
-#: 64-bit words in the sketch of a paragraph's differences from the shortest one.
-SKETCH_WORDS = 2
-
 #: Keys that only tell what may be shared are cut to 48 bits.
 SHORT_KEY = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -336,12 +333,12 @@ def alike_paragraphs(pairs: DataFrame, written: DataFrame, threshold: float = TH
 
     ``written`` has each hash as doc_id with the paragraph's text. A frequent phrase
     brings unlike paragraphs into one band; links among them are found by the
-    shingles that they share and the shortest one lacks.
+    rarest shingles that they share.
     """
     alike = F.col("similarity") >= threshold
     tried = stored(pairs.unionByName(_pairs_beside_leaders(pairs)).distinct(), "tried-paragraph-pairs")
     links = stored(jaccard(tried, written).where(alike).select("a", "b"), "paragraph-links")
-    left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold, SKETCH_WORDS)
+    left = pairs_across_classes(pairs, connected_components(links), written, SHINGLE_WORDS, threshold)
     more = jaccard(stored(left, "open-paragraph-pairs"), written).where(alike).select("a", "b")
     return connected_components(links.unionByName(more))
 

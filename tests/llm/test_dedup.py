@@ -8,7 +8,7 @@ import pyarrow as pa
 from crashlens.operators.components import connected_components
 from crashlens.llm import paragraph_dedup
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, signatures
+from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, pairs_across_classes, signatures
 from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraph_pairs, paragraphs, repeated_passages
 from crashlens.llm.words import mix
 from tests.llm.conftest import ROWS, prose
@@ -182,6 +182,18 @@ def test_near_copies_unlike_their_leaders_do_not_make_all_pairs(spark, monkeypat
     assert got == {i: 2 for i in range(2, 22)} and left == [0]
 
 
+def test_alike_texts_of_different_classes_are_linked_by_few_pairs(spark):
+    own = [f"w{i}" for i in range(40)]
+    texts = ["as far as we know"] + [" ".join([*own, f"end{i}"]) for i in range(40)] + [" ".join([*own[:20], "x", *own[21:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tried = spark.createDataFrame([(i, 0) for i in range(1, len(texts))], "a long, b long")
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = pairs_across_classes(tried, none, docs, 5, 0.8)
+    assert pairs.count() < 2 * len(texts)  # all pairs would be 780
+    got = {r["node"]: r["component"] for r in connected_components(pairs).collect()}
+    assert [got.get(i, i) for i in range(len(texts))] == _classes(texts)
+
+
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     got = {(r["doc_id"], r["n_words"], r["kept"]) for r in repeated_passages(odd_docs).collect()}
     assert got == {(1, 80, True), (6, 80, False)}
