@@ -201,8 +201,8 @@ def pairs_across_classes(tried: DataFrame, classes: DataFrame, texts: DataFrame,
         return (side(rows, "a").join(side(others, "b"), "shingle").where(apart).where(unlike <= most)
                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "class_a", "class_b").distinct())
 
-    # Drawn anew for each shingle, so that most of them fall into the largest group of copies.
-    drawn = F.min(F.struct(F.xxhash64("shingle", "doc_id").alias("draw"), "doc_id", "class", "size", "sketch"))
+    # Drawn by chance, so that a leader most likely belongs to the largest group of copies.
+    drawn = F.min(F.struct(F.xxhash64("doc_id").alias("draw"), "doc_id", "class", "size", "sketch"))
     leaders = found.groupBy("shingle").agg(drawn.alias("led")).select("shingle", "led.*")
     beside = stored(near(found, leaders, "class_a <> class_b"), "pairs-by-shingle")
     links = stored(jaccard(beside.select("a", "b").distinct(), texts, shingle_words)
