@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each text, and the text as decoded from them."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    return byte_pairs.round_trip(docs, ranks)
 
 
 STAGES = [

@@ -294,6 +294,25 @@ def _with(batch: pa.RecordBatch, drop: str | None, **columns) -> pa.RecordBatch:
                                       [n for n, _ in kept] + list(columns))
 
 
+def _encoding(shared: Shared, text_col: str):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_of(shared)
+        for batch in chunks(batches, text_col):
+            ids, ends = encode_texts(pc.fill_null(batch.column(text_col), "").to_pylist(), vocabulary)
+            yield _with(batch, text_col, token_ids=pa.array(ids, pa.binary()), token_ends=pa.array(ends, pa.binary()))
+        vocabulary.clear()
+    return run
+
+
+def _decoding(shared: Shared):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_of(shared)
+        for batch in chunks(batches, "token_ids"):
+            pairs = zip(batch.column("token_ids").to_pylist(), batch.column("token_ends").to_pylist())
+            yield _with(batch, "token_ends", decoded=pa.array([decode_ids(*p, vocabulary) for p in pairs], pa.binary()))
+    return run
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
     """``docs`` with token_ids and token_ends in place of the text.
 
@@ -302,29 +321,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") ->
     columns hold; a NULL or empty text has no tokens. Columns of ``docs`` named
     like the new ones are replaced.
     """
-    shared = Shared(docs.sparkSession, ranks)
     docs = docs.drop("token_ids", "token_ends")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = vocabulary_of(shared)
-        for batch in chunks(batches, text_col):
-            ids, ends = encode_texts(pc.fill_null(batch.column(text_col), "").to_pylist(), vocabulary)
-            yield _with(batch, text_col, token_ids=pa.array(ids, pa.binary()), token_ends=pa.array(ends, pa.binary()))
-        vocabulary.clear()
-
     schema = docs.drop(text_col).withColumns({"token_ids": F.lit(b""), "token_ends": F.lit(b"")}).schema
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(_encoding(Shared(docs.sparkSession, ranks), text_col), schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the bytes of each text as ``decoded`` in place of token_ends."""
-    shared = Shared(encoded.sparkSession, ranks)
+    schema = encoded.drop("token_ends", "decoded").withColumn("decoded", F.lit(b"")).schema
+    return encoded.drop("decoded").mapInArrow(_decoding(Shared(encoded.sparkSession, ranks)), schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = vocabulary_of(shared)
-        for batch in chunks(batches, "token_ids"):
-            pairs = zip(batch.column("token_ids").to_pylist(), batch.column("token_ends").to_pylist())
-            yield _with(batch, "token_ends", decoded=pa.array([decode_ids(*p, vocabulary) for p in pairs], pa.binary()))
 
-    schema = encoded.drop("token_ends", "decoded").withColumn("decoded", F.lit(b"")).schema
-    return encoded.drop("decoded").mapInArrow(run, schema)
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """``docs`` encoded and decoded again, with token_ids and decoded in place of the text.
+
+    The same rows as from ``decode(encode(docs))``. There each task holds two Python
+    processes with a vocabulary and a batch of texts each; here both steps share one.
+    """
+    shared = Shared(docs.sparkSession, ranks)
+    encoding, decoding = _encoding(shared, text_col), _decoding(shared)
+    docs = docs.drop(*{"token_ids", "token_ends", "decoded"} - {text_col})
+    schema = docs.drop(text_col).withColumns({"token_ids": F.lit(b""), "decoded": F.lit(b"")}).schema
+    return docs.mapInArrow(lambda batches: decoding(encoding(batches)), schema)

@@ -34,8 +34,7 @@ def quality_rules_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_pairs.encode(texts_of(read_table(spark, root, "documents")), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    return byte_pairs.round_trip(texts_of(read_table(spark, root, "documents")), ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from crashlens.llm import byte_pairs as bp
 from crashlens.llm.edited_counts import apply_edits, count_all, count_tokens, leaves_of, recount, tree_of
 from tests.llm.conftest import ROWS, prose
@@ -50,6 +51,17 @@ def test_tables_round_trip(odd_docs, no_docs, ranks):
     assert bp.decode(bp.encode(no_docs, ranks), ranks).count() == 0
 
 
+def test_a_round_trip_takes_one_python_process_a_task(spark, odd_docs, no_docs, ranks):
+    once = corpus_pipeline.encode(spark, odd_docs, "")
+    assert once._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    apart = bp.decode(bp.encode(odd_docs, ranks), ranks)
+    assert once.schema == apart.schema
+    assert sorted(once.collect(), key=repr) == sorted(apart.collect(), key=repr)
+    renamed = bp.round_trip(odd_docs.withColumnRenamed("text", "decoded"), ranks, "decoded")
+    assert sorted(renamed.collect(), key=repr) == sorted(once.collect(), key=repr)
+    assert bp.round_trip(no_docs, ranks).count() == 0
+
+
 def _edits(draw, text):
     places = sorted(draw.sample(range(len(text) + 1), min(len(text) + 1, 2 * draw.randint(1, 4)) // 2 * 2))
     return [{"start": a, "length": b - a if draw.random() < 0.7 else 0, "replacement": "".join(
