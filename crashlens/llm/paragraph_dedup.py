repeated_passages: a text's words are split and hashed once

Symptom: repeated_passages spent most of its time in Python, reading the words of each text.
Evidence: Listing paragraphs and word runs split, numbered and hashed the same words twice, and turning distinct words into Python bytes one by one took over half of the numbering.
Fix: Paragraphs and word runs share one split of the texts, the distinct words are converted in one call, and only word runs inside the wanted areas are hashed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1973 -> 1341 s, shuffle 6.58 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.66 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 344 -> 338 MB; at 6 GB of input CPU 14606 -> 10154 s, shuffle 82.22 -> 78.48 GB, spill 4.10 -> 0.00 GB, read 76.12 -> 73.53 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 0.6 GB of input CPU 751 -> 953 s, shuffle 1.13 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.49 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import math
 import numpy as np
@@ -59,20 +60,40 @@ def bands_for(threshold: float, recall: float, rows: int = 1) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** rows) - 1e-9)
 
 
-def paragraphs(texts: pa.Array, keys: int) -> tuple[np.ndarray, ...]:
+class LineWords(NamedTuple):
+    """The words of some texts, split and hashed once for all that is looked for in them."""
+
+    hashes: np.ndarray
+    #: Whether a word ends a sentence.
+    final: np.ndarray
+    #: Where each line begins, and each line's text.
+    offsets: np.ndarray
+    line_owner: np.ndarray
+    #: Where each text begins.
+    text_offsets: np.ndarray
+
+
+def line_words(texts: pa.Array) -> LineWords:
+    lines = pc.split_pattern(texts, "\n")
+    per_text = pc.list_value_length(lines).to_numpy()
+    words, offsets = split_words(lines.flatten())
+    coded = words.dictionary_encode()
+    codes, hashes = numbered(coded)
+    final = pc.match_substring_regex(coded.dictionary, r"[.!?][\"')\]]*$").to_numpy(zero_copy_only=False)
+    return LineWords(hashes[codes], final[codes], offsets, np.repeat(np.arange(len(texts)), per_text),
+                     offsets[np.concatenate([[0], np.cumsum(per_text)])])
+
+
+def paragraphs(texts: pa.Array, keys: int, words: LineWords | None = None) -> tuple[np.ndarray, ...]:
     """Of each paragraph: its text's number, its first word there, its words, and a row of keys.
 
     The first key is a hash of all words, the others are MinHashes of the shingles.
+    ``words`` are those of the texts, if they are split already.
     """
-    lines = pc.split_pattern(texts, "\n")
-    line_owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lines).to_numpy())
-    words, offsets = split_words(lines.flatten())
-    codes, hashes = numbered(words)
-    if not len(codes):
+    w, final, offsets, line_owner, text_offsets = words or line_words(texts)
+    if not len(w):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, keys), np.uint64)
-    distinct = words.dictionary_encode().dictionary
-    final = pc.match_substring_regex(distinct, r"[.!?][\"')\]]*$").to_numpy(zero_copy_only=False)[codes]
-    line_ends = np.zeros(len(codes), bool)
+    line_ends = np.zeros(len(w), bool)
     line_ends[np.unique(offsets[1:][np.diff(offsets) > 0]) - 1] = True
     stops = np.flatnonzero(final | line_ends) + 1
     long = np.diff(stops, prepend=0) >= SHORT_SENTENCE
@@ -80,26 +101,22 @@ def paragraphs(texts: pa.Array, keys: int) -> tuple[np.ndarray, ...]:
     starts = np.concatenate([[0], stops[:-1]])
     owner = line_owner[np.searchsorted(offsets, starts, "right") - 1]
 
-    w = hashes[codes]
     place = np.arange(len(w)) - np.repeat(starts, stops - starts)
     rows = [np.add.reduceat(mix(w + mix(place.astype(np.uint64))), starts)]
     found, of = shingles(w, np.append(starts, len(w)), SHINGLE_WORDS)
     heads = np.searchsorted(of, np.arange(len(starts)))
     rows += [mix(np.minimum.reduceat(mix(found ^ mix(np.uint64([k]))), heads) + np.uint64(k)) for k in range(1, keys)]
-    text_starts = np.searchsorted(np.repeat(line_owner, np.diff(offsets)), owner)
-    return owner, starts - text_starts, stops - starts, np.stack(rows, 1)
+    return owner, starts - text_offsets[owner], stops - starts, np.stack(rows, 1)
 
 
-def word_runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of ``size`` words inside a text: its hash, its first word among all words, and where each text begins."""
-    words, offsets = split_words(texts)
-    codes, hashes = numbered(words)
-    w = hashes[codes]
-    at = np.flatnonzero(np.arange(len(w)) + size <= np.repeat(offsets[1:], np.diff(offsets)))
+def word_runs(hashes: np.ndarray, offsets: np.ndarray, size: int,
+              wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``size`` words inside a text that begins at a ``wanted`` word: its hash, and its first word among all words."""
+    at = np.flatnonzero((np.arange(len(hashes)) + size <= np.repeat(offsets[1:], np.diff(offsets))) & wanted)
     found = np.zeros(len(at), np.uint64)
     for k in range(size):
-        found = mix(found * np.uint64(31) + w[at + k] + np.uint64(k + 1))
-    return found, at, offsets
+        found = mix(found * np.uint64(31) + hashes[at + k] + np.uint64(k + 1))
+    return found, at
 
 
 def _over_neighbours(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -134,9 +151,11 @@ def _listed(keys: int, passage_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=LOOKUP_BYTES):
             ids = batch.column("doc_id").to_numpy()
-            owner, starts, sizes, found = paragraphs(batch.column("text"), keys)
+            words = line_words(batch.column("text"))
+            owner, starts, sizes, found = paragraphs(batch.column("text"), keys, words)
             found[:, 1:] &= SHORT_KEY
-            runs, at, offsets = word_runs(batch.column("text"), size)
+            offsets = words.text_offsets
+            runs, at = word_runs(words.hashes, offsets, size)
             chosen = anchors(runs, passage_words - size + 1)
             runs, at = runs[chosen], at[chosen]
             of = np.searchsorted(offsets, at, "right") - 1
@@ -152,6 +171,14 @@ def _with_columns(columns: list[pa.Array], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([given.get(f.name, pa.nulls(len(columns[0]), f.type)) for f in _PARTS], schema=_PARTS)
 
 
+def _joined(words: pa.Array, first: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words from each ``first`` one to before each ``end`` as one text, as far as there are words."""
+    first, end = np.minimum(first, len(words)), np.minimum(end, len(words))
+    ends = np.concatenate([[0], np.cumsum(end - first)])
+    places = np.arange(ends[-1]) + np.repeat(first - ends[:-1], end - first)
+    return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), words.take(pa.array(places))), " ")
+
+
 def _read_parts(size: int):
     """Of texts with their ``parts``: the word runs inside those without a hash, and the words of those with one."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +188,19 @@ def _read_parts(size: int):
             text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(parts).to_numpy())
             hashes = parts.flatten().field(2)
             named = hashes.is_valid().to_numpy(zero_copy_only=False)
+            words, offsets = split_words(batch.column("text"))
             if named.any():
-                words, begins = split_words(batch.column("text"))
-                begins = begins[text[named]]
-                written = [" ".join(words.slice(a, n).to_pylist()) for a, n in zip(
-                    (begins + first[named]).tolist(), (end - first)[named].tolist())]
-                yield _with_columns([pa.array([uuid.uuid4().hex] * len(written)), hashes.drop_null(),
-                                     pa.array(written, pa.string())], ["chunk", "hash", "words"])
+                written = _joined(words, *(offsets[text[named]] + x[named] for x in (first, end)))
+                yield _with_columns([pa.array([uuid.uuid4().hex] * len(written)), hashes.drop_null(), written],
+                                    ["chunk", "hash", "words"])
             first, end, text = (x[~named] for x in (first, end, text))
             if not len(text):
                 continue
-            found, at, offsets = word_runs(batch.column("text"), size)
             change = np.zeros(offsets[-1] + 1, np.int64)
             np.add.at(change, np.minimum(offsets[text] + first, offsets[text + 1]), 1)
             np.add.at(change, np.minimum(offsets[text] + end, offsets[text + 1]), -1)
-            inside = np.cumsum(change)[at] > 0
-            found, at = found[inside], at[inside]
+            codes, distinct = numbered(words)
+            found, at = word_runs(distinct[codes], offsets, size, np.cumsum(change)[:-1] > 0)
             of = np.searchsorted(offsets, at, "right") - 1
             runs = _places(0, batch.column("doc_id").to_numpy()[of], at - offsets[of], np.full(len(at), size), found)
             yield _with_columns(runs.columns, runs.schema.names)
@@ -184,7 +208,7 @@ def _read_parts(size: int):
 
 
 def _distinct_keys(row: dict) -> tuple[np.ndarray, ...]:
-    """A chunk's distinct keys, whether each occurs in two of its documents, the least of these, and every key's place."""
+    """A chunk's distinct keys, whether each occurs in two of its documents, and the least of these."""
     ids, keys = from_planes(row["doc_ids"], np.int64), from_planes(row["keys"], np.uint64)
     distinct, places = np.unique(keys, return_inverse=True)
     n = row["n"]
@@ -193,7 +217,7 @@ def _distinct_keys(row: dict) -> tuple[np.ndarray, ...]:
     np.minimum.at(least, places, ids)
     several = np.zeros(len(distinct), bool)
     several[places[least[places] != ids]] = True
-    return distinct, several, least, places
+    return distinct, several, least
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -205,7 +229,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def _questions(ranges: int, named: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            distinct, several, least, _ = _distinct_keys(row)
+            distinct, several, least = _distinct_keys(row)
             parts = cuts(distinct, ranges)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i for i, _, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts)),
@@ -254,7 +278,7 @@ def _answered(listed: DataFrame, named: bool) -> DataFrame:
 
 def _told(row: dict) -> tuple[np.ndarray, ...]:
     """Of every place: document, first word and words; of every key: whether it is shared, and its least document if known."""
-    _, _, _, places = _distinct_keys(row)
+    _, places = np.unique(from_planes(row["keys"], np.uint64), return_inverse=True)
     answers = sorted(row["answers"], key=lambda a: a["part"])
     shared = np.concatenate([np.unpackbits(np.frombuffer(a["shared"], np.uint8), count=a["n"]).astype(bool) for a in answers])
     first = np.concatenate([from_planes(a["first"], np.int64) for a in answers])

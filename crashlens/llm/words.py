@@ -57,7 +57,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def numbered(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's index among the distinct words, and the distinct words' 64-bit hashes."""
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return coded.indices.to_numpy(), hashes
 

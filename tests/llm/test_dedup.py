@@ -8,6 +8,7 @@ import pyarrow as pa
 from crashlens.operators.components import connected_components
 from crashlens.llm import paragraph_dedup
 from crashlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from crashlens.llm.key_ranges import from_planes
 from crashlens.llm.near_dedup import band_keys, drop_near_duplicates, near_duplicates, pairs_across_classes, signatures
 from crashlens.llm.paragraph_dedup import RECALL, alike_paragraphs, bands_for, paragraph_pairs, paragraphs, repeated_passages
 from crashlens.llm.words import mix
@@ -207,3 +208,19 @@ def test_paragraphs_cover_every_word_once():
     assert keys.shape == (5, 3)
     assert (1 - 0.8) ** bands_for(0.8, RECALL) < 1e-4  # hardly any alike pair is missed
     assert bands_for(0.8, 0.95) == 2 and bands_for(0.8, 0.99, 5) == 12
+
+
+def test_words_are_split_once_for_all_that_is_looked_for(monkeypatch):
+    split, calls = paragraph_dedup.split_words, []
+    monkeypatch.setattr(paragraph_dedup, "split_words", lambda texts: calls.append(1) or split(texts))
+    texts = ["One two three four five. Six seven\n\neight nine ten eleven twelve", "", "a b"]
+    docs = pa.record_batch({"doc_id": pa.array([1, 2, 3]), "text": pa.array(texts)})
+    assert len(list(paragraph_dedup._listed(3, 5)([docs]))) == len(calls) == 1
+    # The last part reaches beyond the text, as where two rows with different texts share an id.
+    parts = [[(0, 5, 8), (2, 9, None)], [], [(1, 4, 9)]]
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())]))
+    parts = pa.array([[dict(zip(("start", "end", "hash"), x)) for x in row] for row in parts], kind)
+    calls.clear()
+    named, runs = paragraph_dedup._read_parts(3)([docs.append_column("parts", parts)])
+    assert len(calls) == 1 and named.column("words").to_pylist() == ["One two three four five.", "b"]
+    assert from_planes(runs.column("starts")[0].as_py(), np.int32).tolist() == [2, 3, 4, 5, 6, 7, 8]
