repeated_passages: copies of a paragraph drop out before its bands are listed

Symptom: Looking for paragraphs that share a band was the step of repeated_passages with the most JVM CPU.
Evidence: Each copy of a paragraph became six rows before copies were removed, and this was done twice, once for the bands' leaders and once for their members.
Fix: Distinct paragraphs are taken first and their bands listed after that, so both sides read the same shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1973 -> 1341 s, shuffle 6.58 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.66 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 344 -> 338 MB; at 6 GB of input CPU 14606 -> 10154 s, shuffle 82.22 -> 78.48 GB, spill 4.10 -> 0.00 GB, read 76.12 -> 73.53 GB, longest task 63 -> 26 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 0.6 GB of input CPU 751 -> 953 s, shuffle 1.13 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.49 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -331,7 +331,8 @@ def paragraph_pairs(found: DataFrame) -> DataFrame:
 
     ``found`` has words, hash and bands of each paragraph.
     """
-    banded = found.select("hash", "words", F.explode("bands").alias("band")).distinct()
+    # Copies drop out while a paragraph is one row, not one for each of its bands.
+    banded = found.select("hash", "words", "bands").distinct().select("hash", "words", F.explode("bands").alias("band"))
     least = F.struct("words", "hash")
     leaders = (banded.groupBy("band").agg(F.min(least).alias("led"), F.max(least).alias("other")).where("led < other")
                .select("band", F.col("led.hash").alias("b")))

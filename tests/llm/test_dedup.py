@@ -224,3 +224,14 @@ def test_words_are_split_once_for_all_that_is_looked_for(monkeypatch):
     named, runs = paragraph_dedup._read_parts(3)([docs.append_column("parts", parts)])
     assert len(calls) == 1 and named.column("words").to_pylist() == ["One two three four five.", "b"]
     assert from_planes(runs.column("starts")[0].as_py(), np.int32).tolist() == [2, 3, 4, 5, 6, 7, 8]
+
+
+def test_copies_of_a_paragraph_drop_out_before_its_bands_are_listed(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(paragraph_dedup, "stored", lambda df, purpose: plans.append(df) or df)
+    rows = [(1, 5, [7, 7]), (1, 5, [7, 7]), (2, 6, [8, 7]), (2, 6, [8, 7]), (3, 6, [8]), (4, 5, [9]), (5, 5, None), (6, 5, [])]
+    found = spark.createDataFrame(rows, "hash long, words int, bands array<long>")
+    assert sorted(map(tuple, paragraph_pairs(found).collect())) == [(2, 1), (3, 2)]
+    lines = plans[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    listed = [i for i, line in enumerate(lines) if "Generate explode" in line]
+    assert len(listed) == 2 and all("Aggregate" in "".join(lines[i + 1:i + 3]) for i in listed)
