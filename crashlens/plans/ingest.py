@@ -68,7 +68,7 @@ def ingest_csv_tables(spark: SparkSession, folder_by_table: dict[str, str],
         if out_root is not None:
             path = f"{out_root}/{table}.parquet"
             load.flagged.write.mode("errorifexists").parquet(path)
-            load = CsvLoad(table, spark.read.parquet(path))
+            load = CsvLoad(table, spark.read.schema(load.flagged.schema).parquet(path))
         return IngestedTable(load.typed, load.quarantine)
 
     items = list(folder_by_table.items())

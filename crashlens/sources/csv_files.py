@@ -168,23 +168,26 @@ def bind_text_columns(raw: DataFrame, table: str, columns: list[str] | None = No
             file = source if isinstance(source, str) else source[0]
             raise MissingColumnError(table, f.name, f"is missing in {file}" if file else "is missing")
     typed_cols: list[Column] = []
+    texts: list[Column] = []
     failed: list[Column] = []
+    entries: list[Column] = []
     for f in fields:
         src = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             typed_cols.append(src.alias(f.name))
             continue
-        blank = F.trim(src) == ""
-        conv = F.when(~blank, _convert(src, f.dataType))
-        typed_cols.append(conv.alias(f.name))
-        entry = F.struct(F.lit(f.name).alias("key"), src.alias("value"))
-        failed.append(F.when(src.isNotNull() & ~blank & conv.isNull(), entry))
+        typed_cols.append(F.when(F.trim(src) != "", _convert(src, f.dataType)).alias(f.name))
+        texts.append(src.alias(f"{f.name} text"))
+        text = F.col(f"{f.name} text")
+        failed.append(src.isNull() & text.isNotNull() & (F.trim(text) != ""))
+        entries.append(F.when(failed[-1], F.struct(F.lit(f.name).alias("key"), text.alias("value"))))
+    # Fields are converted in a step of their own, so that what is rejected looks at the
+    # results; the map is made only for rows that need one.
+    rejected = F.lit(None).cast("map<string,string>")
     if failed:
-        entries = F.map_from_entries(F.array_compact(F.array(*failed)))
-        rejected = F.when(F.size(entries) > 0, entries)
-    else:
-        rejected = F.lit(None).cast("map<string,string>")
-    return CsvLoad(table=table, flagged=raw.select(*typed_cols, rejected.alias("rejected")))
+        rejected = F.when(reduce(Column.__or__, failed), F.map_from_entries(F.array_compact(F.array(*entries))))
+    converted = raw.select(*typed_cols, *texts)
+    return CsvLoad(table=table, flagged=converted.select(*(f.name for f in fields), rejected.alias("rejected")))
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:

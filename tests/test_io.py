@@ -6,12 +6,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.plans import jobs as J
 from crashlens.plans.ingest import export_table_csv, load_crash_tables
-from crashlens.schema import MissingColumnError
-from crashlens.sources.csv_files import read_csv_table, read_csv_text, write_csv
+from crashlens.schema import MissingColumnError, schema_of
+from crashlens.sources.csv_files import bind_text_columns, read_csv_table, read_csv_text, write_csv
 from tests.conftest import rows_of, sf_dir, table
 
 UTC = dt.timezone.utc
@@ -216,3 +217,16 @@ def test_csv_round_trip_keeps_generated_texts(spark, scratch):
         assert back.quarantine.count() == 0
 
     round_trip()
+
+
+def test_each_field_is_converted_once(spark):
+    names = schema_of("unit_charges").fieldNames()
+    # Made up for the test, with numbers and times that are none.
+    rows = [("7", "x1", " ", "theft", "", "soon"), (None, "2", "", None, "x", "2024-05-01 10:00:00"), (" 8 ", None, "3", "x", None, None)]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))
+    flagged = bind_text_columns(raw, "unit_charges").flagged
+    got = flagged.withColumn("LOAD_TS", F.col("LOAD_TS").cast("string")).collect()
+    assert [tuple(r) for r in got] == [(7, None, None, "theft", "", None, {"UNIT_NBR": "x1", "LOAD_TS": "soon"}),
+                                       (None, 2, None, None, "x", "2024-05-01 10:00:00", None), (8, None, 3, "x", None, None, None)]
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 4  # one for each column that isn't text
